@@ -79,10 +79,13 @@ def decode_events(messages: DataFrame, value_col: str = "value", nan: str = "nul
     (for example the topic position) are carried through in front.
     """
     text = F.col(value_col).cast("string")
-    parsed, kept = decode_text(text, nan)
+    parsed, _ = decode_text(text, nan)
+    # Exploding a one-element array filtered on "is an object" keeps the parse
+    # in a single expression evaluation per message; a filter would be pushed
+    # below the projection and parse the text once per reference.
+    objects = F.filter(F.array(parsed), lambda p: p.isNotNull() & p[CORRUPT].isNull())
     return (
-        messages.select(*keep, parsed.alias("_m"), kept.alias("_kept"))
-        .where("_kept")
+        messages.select(*keep, F.explode(objects).alias("_m"))
         .select(*keep, *typed_snapshot(F.col("_m")))
     )
 

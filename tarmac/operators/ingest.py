@@ -84,9 +84,12 @@ def arrival_elements(polls: DataFrame, payload=POLL_PAYLOAD) -> DataFrame:
 
     ``position`` is the element's 0-based index in its array; repeats stay.
     """
-    good, _ = split_polls(polls, payload)
-    keep = [c for c in ("poll_id", "airport_icao", "polled_at", "interval_s") if c in polls.columns]
-    return good.select(*keep, F.posexplode(F.col("_payload.arrivals")).alias("position", "e"))
+    c = classify_polls(polls, payload)
+    keep = [n for n in ("poll_id", "airport_icao", "polled_at", "interval_s") if n in polls.columns]
+    # A bad poll explodes a NULL array and yields nothing, so no filter (which
+    # Catalyst would push below the parse) is needed.
+    arrivals = F.when(F.col("good"), F.col("_payload.arrivals"))
+    return c.select(*keep, F.posexplode(arrivals).alias("position", "e"))
 
 
 def exploded_arrivals(polls: DataFrame) -> DataFrame:

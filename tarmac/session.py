@@ -8,6 +8,7 @@ tables put them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -28,10 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "their intermediate tables and streaming checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for "
+                "their intermediate tables and streaming checkpoints"
+            )
+        # A single-machine session has no shared storage beyond its own disk.
+        configured = tempfile.mkdtemp(prefix="tarmac-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

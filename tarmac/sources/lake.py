@@ -24,6 +24,7 @@ from tarmac.sources import tables
 
 RAW_PARTITION = "ingested_date"
 RAW_CLUSTER = ("origin_icao", "status_bucket")
+_BAD_LINE = "lake line is not a snapshot object or holds an unconvertible value"
 
 
 def file_name(path_col: Column) -> Column:
@@ -68,10 +69,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line", extra_text: tuple[str,
             bad = bad | (p[k].isNotNull() & typed[k].isNull())
         else:
             typed[k] = p[k]
+    out = df.select(*keep, *[typed[k].alias(k) for k in SNAPSHOT_COLUMNS + tuple(extra_text)],
+                    *([F.assert_true(~bad, F.lit(_BAD_LINE)).alias("_check")] if strict else []))
+    day = F.to_date("ingested_at")
     if strict:
-        df = df.where(F.assert_true(~bad, F.lit("lake line is not a snapshot object or holds an unconvertible value")).isNull())
-    out = df.select(*keep, *[typed[k].alias(k) for k in SNAPSHOT_COLUMNS + tuple(extra_text)])
-    return out.withColumn(RAW_PARTITION, F.to_date("ingested_at"))
+        # The check is part of the day column that every load writes, so it runs
+        # in the same projection as the parse instead of a filter that Catalyst
+        # would push below it (re-parsing each line once per reference).
+        day = F.coalesce(F.col("_check").cast("date"), day)
+    return out.withColumn(RAW_PARTITION, day).drop("_check")
 
 
 def load_lake_lines(lake_lines: DataFrame, extra_text: tuple[str, ...] = (), strict: bool = True,
