@@ -68,9 +68,60 @@ def _newest_first(keys=FLIGHT_KEY, order=LATEST_ORDER):
     return Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
 
 
-def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER) -> DataFrame:
-    """Number each flight's snapshots 1, 2, ... from newest to oldest."""
-    return staged.withColumn("row_num", F.row_number().over(_newest_first(keys, order)).cast("long"))
+# Copies of one row above this multiplicity are numbered in chunks spread
+# over many tasks instead of being expanded by one task.
+RANK_CHUNK = 100_000
+
+
+def _null_safe_key(keys) -> tuple[list, list]:
+    """Non-null columns equivalent to ``keys`` with NULL equal to NULL, and their names.
+
+    Plain equality on them partitions, groups and joins like null-safe
+    equality on the keys, so later steps can reuse one hash partitioning.
+    """
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        c = F.col(k)
+        cols += [c.isNull().alias(f"_k{i}n"), F.coalesce(c.cast("string"), F.lit("")).alias(f"_k{i}")]
+        names += [f"_k{i}n", f"_k{i}"]
+    return cols, names
+
+
+def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER, chunk: int = RANK_CHUNK) -> DataFrame:
+    """Number each flight's snapshots 1, 2, ... from newest to oldest.
+
+    A flight may hold a large share of all rows, so it is never numbered by a
+    single task: exact copies are first collapsed map-side into one row with
+    its multiplicity; a range-partitioned sort on (flight, newest first)
+    splits even the largest flight into contiguous ranges; each range numbers
+    its rows, and the rows of the same flight in earlier ranges (a table with
+    at most one row per range for any flight) give the offset. Copies get
+    consecutive numbers.
+    """
+    cols = staged.columns
+    kcols, knames = _null_safe_key(keys)
+    newest_first = [F.col(c).desc_nulls_last() for c in order]
+    distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).select("*", *kcols)
+    ranged = (distinct.repartitionByRange(*knames, *newest_first)
+              .withColumn("_b", F.spark_partition_id()))
+    local = Window.partitionBy(*knames, "_b").orderBy(*newest_first) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_upto", F.sum("_m").over(local))
+    per_range = ranged.groupBy(*knames, "_b").agg(F.sum("_m").alias("_n"))
+    earlier = Window.partitionBy(*knames).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = per_range.select(*knames, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = ranged.join(per_range, [*knames, "_b"]).select(
+        *cols, "_m", (F.col("_before") + F.col("_upto") - F.col("_m")).alias("_start"))
+    one = F.lit(1).cast("long")
+    small = placed.where(F.col("_m") <= chunk).select(
+        *cols, F.explode(F.sequence(F.col("_start") + one, F.col("_start") + F.col("_m"))).alias("row_num"))
+    pieces = placed.where(F.col("_m") > chunk).select(
+        *cols, "_m", "_start",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_m") / chunk).cast("long") - one)).alias("_piece"))
+    lo = F.col("_start") + F.col("_piece") * chunk + one
+    hi = F.least(F.col("_start") + F.col("_m"), F.col("_start") + (F.col("_piece") + one) * chunk)
+    big = pieces.repartition("_piece", *keys).select(*cols, F.explode(F.sequence(lo, hi)).alias("row_num"))
+    return small.unionByName(big)
 
 
 def latest_per_key(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER) -> DataFrame:

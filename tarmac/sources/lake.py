@@ -100,10 +100,14 @@ def clustered(raw: DataFrame) -> DataFrame:
     """Range-partition by day, origin and bucket and sort within partitions.
 
     Range boundaries come from a sample, so a day holding a third of all rows
-    is split across many writers instead of landing in one task.
+    is split across many writers instead of landing in one task. A hash of
+    the flight key ends the range key, so even one (day, origin, bucket)
+    combination holding most rows is split, while every file stays ordered
+    by origin then bucket.
     """
+    spread = F.xxhash64("flight_number", "scheduled_arrival_utc")
     order = (RAW_PARTITION, *RAW_CLUSTER)
-    return raw.repartitionByRange(*order).sortWithinPartitions(*order)
+    return raw.repartitionByRange(*order, spread).sortWithinPartitions(*order)
 
 
 def write_raw(spark: SparkSession, raw: DataFrame, root: str) -> str:

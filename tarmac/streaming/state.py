@@ -104,11 +104,15 @@ def _rank_key(row: tuple) -> tuple:
 
 def _advance(key, frames, state):
     """Pick a flight's newest row among its new rows and its stored row; emit changes."""
-    candidates = []
+    best, best_key = None, None
     for pdf in frames:
+        # Only the running best row is kept, so a flight with many rows in one
+        # micro-batch streams through in bounded memory.
         for r in pdf[list(STAGED_COLUMNS)].itertuples(index=False, name=None):
-            candidates.append(tuple(_py(v) for v in r))
-    best = max(candidates, key=_rank_key)
+            row = tuple(_py(v) for v in r)
+            k = _rank_key(row)
+            if best_key is None or k > best_key:
+                best, best_key = row, k
     old = tuple(state.get) if state.exists else None
     if old is not None and _rank_key(old) >= _rank_key(best):
         return

@@ -72,3 +72,20 @@ def test_totals_sum_to_latest_rows(spark, sf001):
     n = latest.count()
     for mart in (marts.delay_distribution, marts.delay_trend, marts.delay_by_origin, marts.delay_by_hour, marts.delay_by_day):
         assert mart(latest).groupBy().sum("total_flights").first()[0] == n
+
+
+def test_rank_of_a_hot_flight_equals_a_single_window(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER
+
+    staged = staging.stage(spark.read.parquet(f"{sf001}/arrivals_raw.parquet"))
+    one = staged.where("flight_number IS NOT NULL").limit(1)
+    copies = one.crossJoin(spark.range(1200)).drop("id")
+    versions = one.crossJoin(spark.range(900)).withColumn(
+        "ingested_at", F.col("ingested_at") + F.make_dt_interval(secs=F.col("id"))).drop("id")
+    data = staged.unionByName(copies).unionByName(versions)
+    order = [F.col(c).desc_nulls_last() for c in LATEST_ORDER]
+    single = data.withColumn("row_num", F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*order)).cast("long"))
+    assert bag(staging.rank_snapshots(data, chunk=250).collect()) == bag(single.collect())
