@@ -29,9 +29,11 @@ def test_no_python_evaluation(spark, sf001, name):
 
 
 def test_latest_limits_each_flight_before_the_shuffle(spark, sf001):
+    spark.catalog.clearCache()
     p = plan(jobs.latest_arrivals(spark, sf001))
     assert p.count("WindowGroupLimit") == 2
-    assert p.index("WindowGroupLimit") < p.rindex("Exchange hashpartitioning") or "Partial" in p
+    below_shuffle = p[p.index("Exchange hashpartitioning"):]
+    assert "WindowGroupLimit" in below_shuffle
 
 
 def test_marts_aggregate_partially(spark, sf001):
