@@ -204,3 +204,23 @@ c AS (
 SELECT CAST(check_id AS BIGINT) AS check_id, model, column_name, "check", CAST(failures AS BIGINT) AS failures,
        failures = 0 AS passed FROM c
 """
+
+DEDUPE_RAW_SNAPSHOTS_SQL = """
+SELECT DISTINCT flight_number, status, airline_name, origin_name,
+  CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
+  CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
+  delay_minutes, status_bucket, CAST(ingested_at AS TIMESTAMP) AS ingested_at
+FROM arrivals_raw
+"""
+
+MART_TOTALS_RECONCILIATION_SQL = f"""
+WITH l AS ({LATEST_ARRIVALS_SQL}), n AS (SELECT count(*) AS c FROM l),
+m AS (
+  SELECT 'recent_arrivals' AS mart, count(*) AS total FROM l
+  UNION ALL SELECT 'delay_distribution', count(*) FROM l
+  UNION ALL SELECT 'delay_trend', count(*) FROM l
+  UNION ALL SELECT 'delay_by_origin', count(*) FROM l
+  UNION ALL SELECT 'delay_by_hour', count(*) FROM l)
+SELECT mart, CAST(total AS BIGINT) AS mart_total, CAST((SELECT c FROM n) AS BIGINT) AS latest_rows,
+  total = (SELECT c FROM n) AS consistent FROM m
+"""

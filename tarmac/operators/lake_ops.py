@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import is_json_object
 from tarmac.sources import tables
-from tarmac.sources.lake import committed_lines, folder_date, is_committed, parse_lines
+from tarmac.sources.lake import COMMITTED_LINES_SQL, committed_lines, folder_date, is_committed, parse_lines
 
 # Target size of one compacted file.
 COMPACT_FILE_BYTES = 256 * 1024 * 1024
@@ -84,3 +84,31 @@ def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     path = tables.current_version(spark, root)
     return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line")))
+
+
+
+
+_SQL_DAY = "CAST(CAST(CAST(json_extract_string(CASE WHEN json_valid(line) THEN line END, '$.ingested_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS DATE)"
+_SQL_DT = r"TRY_CAST(regexp_extract(lake_file, 'dt=(\d{4}-\d{2}-\d{2})(/|$)', 1) AS DATE)"
+
+# Reference SQL (DuckDB) of the lake upkeep reports over a table named lake_lines.
+LATE_LAKE_DAYS_SQL = f"""
+SELECT written_date, ingested_date, CAST(count(*) AS BIGINT) AS lines FROM (
+  SELECT {_SQL_DT} AS written_date, {_SQL_DAY} AS ingested_date FROM ({COMMITTED_LINES_SQL}))
+WHERE ingested_date < written_date GROUP BY 1, 2
+"""
+
+LAKE_DUPLICATE_LINES_BY_DAY_SQL = f"""
+SELECT ingested_date, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
+  CAST(count(*) - count(DISTINCT line) AS BIGINT) AS duplicate_lines
+FROM (SELECT {_SQL_DAY} AS ingested_date, line FROM ({COMMITTED_LINES_SQL})) GROUP BY 1
+"""
+
+UNCOMMITTED_LAKE_FILES_SQL = r"""
+SELECT lake_file, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', FALSE)) AS BIGINT) AS complete_lines,
+  max(file_modified_at) AS file_modified_at
+FROM lake_lines WHERE regexp_matches(regexp_extract(lake_file, '[^/]*$'), '^[._]') GROUP BY 1
+"""
+
+COMPACT_LAKE_FILES_SQL = f"SELECT {_SQL_DT} AS dt, line FROM ({COMMITTED_LINES_SQL})"

@@ -138,3 +138,57 @@ def load_days(spark: SparkSession, lake_rows: DataFrame, root: str, days: Iterab
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(RAW_PARTITION).parquet(path))
     return path
+
+
+_SQL_LINE = "CASE WHEN json_valid(line) THEN line END"
+
+
+def _sql_text(key: str) -> str:
+    return f"json_extract_string({_SQL_LINE}, '$.{key}')"
+
+
+def _sql_time(key: str) -> str:
+    return f"CAST(CAST({_sql_text(key)} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
+def _sql_typed(extra: tuple[str, ...] = ()) -> str:
+    cols = []
+    for k in SNAPSHOT_COLUMNS + tuple(extra):
+        if k in TIME_COLUMNS:
+            cols.append(f"{_sql_time(k)} AS {k}")
+        elif k == "delay_minutes":
+            cols.append(f"CAST(json_extract({_SQL_LINE}, '$.delay_minutes') AS DOUBLE) AS {k}")
+        else:
+            cols.append(f"{_sql_text(k)} AS {k}")
+    return ", ".join(cols)
+
+
+# Reference SQL (DuckDB) of committed lake lines of a table named lake_lines.
+COMMITTED_LINES_SQL = r"""
+SELECT * FROM lake_lines
+WHERE NOT regexp_matches(regexp_extract(lake_file, '[^/]*$'), '^[._]')
+"""
+
+RELOAD_RAW_FROM_LAKE_SQL = f"""
+SELECT *, CAST(ingested_at AS DATE) AS ingested_date FROM (
+  SELECT {_sql_typed()} FROM ({COMMITTED_LINES_SQL}))
+"""
+
+LOAD_LAKE_WITH_IATA_SQL = f"""
+SELECT *, CAST(ingested_at AS DATE) AS ingested_date FROM (
+  SELECT {_sql_typed(("origin_iata", "airline_iata"))} FROM ({COMMITTED_LINES_SQL}))
+"""
+
+INCREMENTAL_RAW_LOAD_SQL = f"""
+SELECT * FROM (
+  SELECT flight_number, status, airline_name, origin_name,
+    CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
+    CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
+    delay_minutes, status_bucket, CAST(ingested_at AS TIMESTAMP) AS ingested_at,
+    CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) AS ingested_date
+  FROM arrivals_raw)
+WHERE ingested_date IS NULL OR ingested_date NOT IN (DATE '2026-02-01', DATE '2026-02-02', DATE '2026-03-10')
+UNION ALL
+SELECT * FROM ({RELOAD_RAW_FROM_LAKE_SQL})
+WHERE ingested_date IN (DATE '2026-02-01', DATE '2026-02-02', DATE '2026-03-10')
+"""

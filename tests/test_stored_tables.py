@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag
-from tarmac.operators import checks, marts, staging
+from tarmac.operators import checks, lake_ops, marts, staging
+from tarmac.sources import lake
 from tarmac.plans import jobs, stream_jobs
 
 SQL = {
@@ -33,6 +34,15 @@ SQL = {
     "check_accepted_values": checks.CHECK_ACCEPTED_VALUES_SQL,
     "check_failing_rows": checks.CHECK_FAILING_ROWS_SQL,
     "check_snapshot_key_unique": checks.CHECK_SNAPSHOT_KEY_UNIQUE_SQL,
+    "dedupe_raw_snapshots": checks.DEDUPE_RAW_SNAPSHOTS_SQL,
+    "mart_totals_reconciliation": checks.MART_TOTALS_RECONCILIATION_SQL,
+    "reload_raw_from_lake": lake.RELOAD_RAW_FROM_LAKE_SQL,
+    "load_lake_with_iata": lake.LOAD_LAKE_WITH_IATA_SQL,
+    "incremental_raw_load": lake.INCREMENTAL_RAW_LOAD_SQL,
+    "late_lake_days": lake_ops.LATE_LAKE_DAYS_SQL,
+    "lake_duplicate_lines_by_day": lake_ops.LAKE_DUPLICATE_LINES_BY_DAY_SQL,
+    "uncommitted_lake_files": lake_ops.UNCOMMITTED_LAKE_FILES_SQL,
+    "compact_lake_files": lake_ops.COMPACT_LAKE_FILES_SQL,
 }
 
 
