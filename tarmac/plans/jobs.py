@@ -19,7 +19,7 @@ from tarmac.functions.expressions import DOCUMENTED_THRESHOLD
 from tarmac.operators import checks, ingest, lake_ops, marts, staging
 from tarmac.plans import refresh as refresh_plan
 from tarmac.schemas import IATA_COLUMNS, SNAPSHOT_COLUMNS, STAGED_COLUMNS
-from tarmac.session import ensure_utc, read_table, run_dir
+from tarmac.session import ensure_utc, read_table, run_dir, spread_splits
 from tarmac.sources import lake, tables, topic
 
 DEFAULT_DAYS = (date(2026, 2, 1), date(2026, 2, 2), date(2026, 3, 10))
@@ -29,16 +29,19 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "arrivals_raw")
 
 
+# Tables holding JSON text are spread over all cores before parsing when
+# their scan yields fewer splits than cores.
+
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "poll_responses")
+    return spread_splits(spark, read_table(spark, tables_dir, "poll_responses"))
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+    return spread_splits(spark, read_table(spark, tables_dir, "topic_messages"))
 
 
 def _lake_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "lake_lines")
+    return spread_splits(spark, read_table(spark, tables_dir, "lake_lines"))
 
 
 def _staged(spark, tables_dir):
