@@ -82,7 +82,7 @@ def decode_events(messages: DataFrame, value_col: str = "value", nan: str = "nul
     parsed, _ = decode_text(text, nan)
     # Exploding a one-element array filtered on "is an object" keeps the parse
     # in a single expression evaluation per message; a filter would be pushed
-    # below the projection and parse the text once per reference.
+    # below the projection and parse the text once for every use of the parsed value.
     objects = F.filter(F.array(parsed), lambda p: p.isNotNull() & p[CORRUPT].isNull())
     return (
         messages.select(*keep, F.explode(objects).alias("_m"))

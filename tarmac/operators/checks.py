@@ -149,7 +149,7 @@ def totals_reconciliation(latest_rows: DataFrame, mart_totals: dict[str, DataFra
     )
 
 
-# Reference SQL (DuckDB) of the profiles over a table named arrivals_raw.
+# DuckDB SQL stating the result of the profiles over a table named arrivals_raw.
 CHECK_NOT_NULL_SQL = (
     f"WITH s AS ({STAGE_SNAPSHOTS_SQL}) "
     + " UNION ALL ".join(

@@ -91,7 +91,7 @@ def read_compacted(spark: SparkSession, root: str) -> DataFrame:
 _SQL_DAY = "CAST(CAST(CAST(json_extract_string(CASE WHEN json_valid(line) THEN line END, '$.ingested_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS DATE)"
 _SQL_DT = r"TRY_CAST(regexp_extract(lake_file, 'dt=(\d{4}-\d{2}-\d{2})(/|$)', 1) AS DATE)"
 
-# Reference SQL (DuckDB) of the lake upkeep reports over a table named lake_lines.
+# DuckDB SQL stating the result of the lake upkeep reports over a table named lake_lines.
 LATE_LAKE_DAYS_SQL = f"""
 SELECT written_date, ingested_date, CAST(count(*) AS BIGINT) AS lines FROM (
   SELECT {_SQL_DT} AS written_date, {_SQL_DAY} AS ingested_date FROM ({COMMITTED_LINES_SQL}))

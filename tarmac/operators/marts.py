@@ -170,7 +170,7 @@ def _sql_round(x: str) -> str:
 _BUCKET = "status_bucket = 'delayed'"
 _OVER_15 = "delay_minutes > 15"
 
-# Reference SQL (DuckDB) of the marts, over the latest state of arrivals_raw.
+# DuckDB SQL stating the result of the marts, over the latest state of arrivals_raw.
 DELAY_DISTRIBUTION_SQL = f"""
 SELECT scheduled_arrival_utc, origin_icao, origin_name, {_sql_counts(_BUCKET)},
   {_sql_round('avg(delay_minutes)')} AS avg_delay_minutes,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.expressions import clean_key, nan_to_null
 from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER, RECENT_COLUMNS, STAGED_COLUMNS
 
-# Reference SQL (DuckDB) of staging over a table named arrivals_raw.
+# DuckDB SQL stating the result of staging over a table named arrivals_raw.
 STAGE_SNAPSHOTS_SQL = r"""
 SELECT
   regexp_replace(flight_number, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS flight_number,
@@ -34,7 +34,7 @@ SELECT
 FROM arrivals_raw
 """
 
-# Reference SQL (DuckDB) of the latest state, over staging.
+# DuckDB SQL stating the result of the latest state, over staging.
 LATEST_ARRIVALS_SQL = f"""
 WITH staged AS ({STAGE_SNAPSHOTS_SQL}),
 ranked AS (

@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", extra_text: tuple[str,
     if strict:
         # The check is part of the day column that every load writes, so it runs
         # in the same projection as the parse instead of a filter that Catalyst
-        # would push below it (re-parsing each line once per reference).
+        # would push below it (re-parsing each line for every use of the parsed value).
         day = F.coalesce(F.col("_check").cast("date"), day)
     return out.withColumn(RAW_PARTITION, day).drop("_check")
 
@@ -163,7 +163,7 @@ def _sql_typed(extra: tuple[str, ...] = ()) -> str:
     return ", ".join(cols)
 
 
-# Reference SQL (DuckDB) of committed lake lines of a table named lake_lines.
+# DuckDB SQL stating the result of committed lake lines of a table named lake_lines.
 COMMITTED_LINES_SQL = r"""
 SELECT * FROM lake_lines
 WHERE NOT regexp_matches(regexp_extract(lake_file, '[^/]*$'), '^[._]')

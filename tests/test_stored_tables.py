@@ -61,7 +61,7 @@ def duck(tables_dir, sql):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, tables_dir, name):
+def test_matches_duckdb_sql(spark, tables_dir, name):
     df = getattr(jobs, name)(spark, tables_dir)
     cols, rows = duck(tables_dir, SQL[name])
     assert df.columns == cols
