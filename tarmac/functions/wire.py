@@ -21,6 +21,11 @@ from tarmac.schemas import CORRUPT, SNAPSHOT_COLUMNS, TIME_COLUMNS, WIRE_KEYS, W
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def to_wire(df: DataFrame) -> DataFrame:
+    """The eleven snapshot columns in wire order, values unchanged."""
+    return df.select(*WIRE_KEYS)
+
+
 def encode_value(df: DataFrame) -> Column:
     """JSON text of the snapshot columns of ``df``, keys in wire order."""
     fields = []

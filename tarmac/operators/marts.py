@@ -60,13 +60,30 @@ def delay_trend(latest: DataFrame, threshold: float | None = None) -> DataFrame:
 
 
 def delay_by_origin(latest: DataFrame, threshold: float | None = None) -> DataFrame:
-    """Per origin airport: greatest name, flights, delayed flights, mean and largest delay."""
+    """Per origin airport: greatest name, flights, delayed flights, mean and largest delay.
+
+    The greatest name is a string maximum, which Spark can only aggregate by
+    sorting. So the latest rows are first reduced with hash aggregation per
+    (origin, name), carrying counts, delay sums and maxima; the small result
+    is then folded per origin, where the name maximum is cheap. Counts, sums
+    and maxima re-aggregate exactly, and the mean is the folded sum over the
+    folded count.
+    """
     d = _delayed(threshold)
-    return latest.groupBy("origin_icao").agg(
+    per_name = latest.groupBy("origin_icao", "origin_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(d).alias("_late"),
+        F.sum("delay_minutes").alias("_sum"),
+        F.count("delay_minutes").alias("_cnt"),
+        F.max("delay_minutes").alias("_max"),
+    )
+    total, count = F.sum("_sum"), F.sum("_cnt")
+    return per_name.groupBy("origin_icao").agg(
         F.max("origin_name").alias("origin_name"),
-        *_counts(d),
-        round2(F.avg("delay_minutes")).alias("avg_delay_minutes"),
-        round2(F.max("delay_minutes")).alias("max_delay_minutes"),
+        F.sum("_n").cast("long").alias("total_flights"),
+        F.sum("_late").cast("long").alias("delayed_flights"),
+        round2(F.when(count > 0, total / count)).alias("avg_delay_minutes"),
+        round2(F.max("_max")).alias("max_delay_minutes"),
     )
 
 

@@ -42,15 +42,22 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_views(raw: DataFrame) -> dict[str, DataFrame]:
+    """Define staging and latest as session views over ``raw`` (evaluated on read)."""
+    staged = staging.stage(raw)
+    latest = staging.latest_per_key(staged).select(*staging.STAGED_COLUMNS)
+    staged.createOrReplaceTempView("staging")
+    latest.createOrReplaceTempView("latest_arrivals")
+    return {"staging": staged, "latest_arrivals": latest}
+
+
 def refresh(spark: SparkSession, raw: DataFrame, root: str, threshold: float | None = None,
             raise_on_failure: bool = False) -> RefreshResult:
     """Rebuild views and marts from ``raw`` under ``root`` and check them."""
     ensure_utc(spark)
-    staged = staging.stage(raw)
-    staged.createOrReplaceTempView("staging")
-    latest_view = staging.latest_per_key(staged).select(*staging.STAGED_COLUMNS)
-    latest_view.createOrReplaceTempView("latest_arrivals")
-    latest = materialize(spark, latest_view, "latest")
+    views = register_views(raw)
+    staged = views["staging"]
+    latest = materialize(spark, views["latest_arrivals"], "latest")
 
     built = {
         "recent_arrivals": staging.recent_arrivals(latest),

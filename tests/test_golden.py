@@ -110,3 +110,10 @@ def test_refresh_writes_marts_and_reports(spark, scratch):
     assert spark.read.parquet(result.marts["delay_distribution"]).agg(F.sum("total_flights")).first()[0] == 6
     with pytest.raises(refresh.ChecksFailed):
         refresh.refresh(spark, raw, scratch, raise_on_failure=True)
+
+
+def test_views_are_registered(spark):
+    polls = polls_frame(spark, [POLL_1, POLL_2, POLL_3])
+    refresh.register_views(ingest.normalize(polls).select(*SNAPSHOT_COLUMNS))
+    assert spark.sql("SELECT count(*) FROM latest_arrivals").first()[0] == 6
+    assert spark.sql("SELECT count(*) FROM staging").first()[0] == 7
