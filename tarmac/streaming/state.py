@@ -135,7 +135,8 @@ def _signed(c):
 
 
 def _delayed():
-    return (F.col("status_bucket") == F.lit("delayed")).cast("int")
+    """1 for a delayed row, else 0 (a NULL bucket is not delayed)."""
+    return F.coalesce(F.col("status_bucket") == F.lit("delayed"), F.lit(False)).cast("int")
 
 
 def _fold(spark: SparkSession, base: DataFrame | None, delta: DataFrame, keys, sums) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
-from helpers import bag
+import pytest
+
+from helpers import bag, json_bag
 from tarmac.functions import wire
 from tarmac.operators import marts, staging
+from tarmac.plans import jobs, stream_jobs
 from tarmac.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from tarmac.sources import lake, topic
 from tarmac.streaming import landing, state
@@ -29,6 +32,9 @@ BATCHES = [
     [snap("QX 1", "QBBB", "delayed", 30.0, at(6), name="Bton"), snap("QX 2", "QAAA", "on_time", -3.0, at(1))],
     # A late, older snapshot of QX 1 must not replace the newer one.
     [snap("QX 1", "QAAA", "on_time", 0.0, at(0)), snap("QX 3", "QAAA", "delayed", 5.0, at(7), name="Aton")],
+    # A flight alone in its hour with no bucket at all.
+    [("QX 4", "expected", "Qair", "Qton", dt.datetime(2026, 3, 2, 3, 0, tzinfo=UTC), None, "QCCC", "QQQ",
+      None, None, at(8))],
 ]
 
 
@@ -93,3 +99,29 @@ def test_landing_restart_lands_each_message_once(spark, scratch):
     assert bag(got.collect()) == bag(expected.collect()) and got.count() == 3
     bad = {r.msg_offset: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()}
     assert bad == {1: "not_object", 2: "empty", 4: "not_object"}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("stream_name,batch", [
+    ("stream_latest_arrivals", lambda s, d: jobs.latest_arrivals(s, d)),
+    ("stream_delay_by_origin", lambda s, d: jobs.delay_by_origin(s, d)),
+    ("stream_delay_by_hour", lambda s, d: jobs.delay_by_hour(s, d)),
+    ("land_topic_to_lake", lambda s, d: jobs.decode_wire_messages(s, d).select(*SNAPSHOT_COLUMNS)),
+    ("stream_polls_to_lake", lambda s, d: jobs.normalize_polls(s, d).select(*SNAPSHOT_COLUMNS)),
+    ("stream_poll_counts", lambda s, d: jobs.poll_arrival_counts(s, d)),
+    ("stream_latest_from_topic", lambda s, d: staging.latest_per_key(staging.stage(
+        wire.decode_events(s.read.parquet(f"{d}/topic_messages.parquet"), "msg_value"))).select(*staging.STAGED_COLUMNS)),
+])
+def test_stream_equals_batch_on_stored_tables(spark, tables_dir, stream_name, batch):
+    expected = batch(spark, tables_dir)
+    got = getattr(stream_jobs, stream_name)(spark, tables_dir).select(*expected.columns)
+    assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_stream_publish_equals_batch_publish(spark, tables_dir):
+    assert json_bag(r.value for r in stream_jobs.stream_publish_polls(spark, tables_dir).collect()) == \
+        json_bag(r.value for r in jobs.publish_poll_snapshots(spark, tables_dir).collect())
