@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import math
 import re
 
 import duckdb
@@ -205,3 +206,120 @@ def test_refresh_reports_match_check_sql(spark, tables_dir):
     assert bag(jobs.scheduled_refresh_from_lake(spark, tables_dir).collect()) == bag(from_lake)
     _, from_raw = duck(tables_dir, checks.CHECK_SUITE_SQL)
     assert bag(jobs.refresh_warehouse(spark, tables_dir).collect()) == bag(from_raw)
+
+
+def good_elements(tables_dir):
+    rows = duckdb.sql(
+        f"SELECT poll_id, polled_at, interval_s, http_status, body FROM '{tables_dir}/poll_responses.parquet'").fetchall()
+    for pid, polled, interval, status, body in rows:
+        ok, obj = good_body(status, body)
+        if ok:
+            for pos, e in enumerate(obj.get("arrivals") or []):
+                yield pid, pos, polled.astimezone(dt.timezone.utc).replace(tzinfo=None), interval, e
+
+
+def _get(e, *path):
+    for p in path:
+        e = e.get(p) if isinstance(e, dict) else None
+    return e
+
+
+def test_explode_matches_brute_force(spark, tables_dir):
+    got = collections.Counter((r.poll_id, r.position, json.dumps(json.loads(r.element), sort_keys=True))
+                              for r in jobs.explode_poll_arrivals(spark, tables_dir).collect())
+    want = collections.Counter((p, i, json.dumps(e, sort_keys=True)) for p, i, _, _, e in good_elements(tables_dir))
+    assert got == want
+
+
+def test_flatten_and_times_match_brute_force(spark, tables_dir):
+    els = list(good_elements(tables_dir))
+    flat = [(p, i, _get(e, "number"), _get(e, "status"), _get(e, "airline", "name"), _get(e, "departure", "airport", "name"),
+             _get(e, "arrival", "scheduledTime", "utc"), _get(e, "arrival", "revisedTime", "utc"),
+             _get(e, "departure", "airport", "icao"), _get(e, "airline", "icao")) for p, i, _, _, e in els]
+    assert bag(jobs.flatten_poll_arrivals(spark, tables_dir).collect()) == bag(flat)
+    iata = [(p, i, _get(e, "number"), _get(e, "departure", "airport", "icao"), _get(e, "departure", "airport", "iata"),
+             _get(e, "airline", "icao"), _get(e, "airline", "iata")) for p, i, _, _, e in els]
+    assert bag(jobs.flatten_with_iata(spark, tables_dir).collect()) == bag(iata)
+    times = []
+    for p, i, _, _, e in els:
+        s, r = _get(e, "arrival", "scheduledTime", "utc"), _get(e, "arrival", "revisedTime", "utc")
+        times.append((p, i, s, parse_time(s), r, parse_time(r)))
+    assert bag(jobs.parse_poll_times(spark, tables_dir).collect()) == bag(times)
+
+
+def test_request_filters_match_brute_force(spark, tables_dir):
+    snaps = {(r[0], r[1]): r for r in brute_normalize(tables_dir)}
+    window, classes = [], []
+    for p, i, polled, interval, e in good_elements(tables_dir):
+        row = snaps[(p, i)]
+        at = row[7] or row[6]
+        w = dt.timedelta(minutes=max(5, math.ceil(interval / 60)))
+        if at is not None and polled - w <= at <= polled + w:
+            window.append(row)
+        if _get(e, "codeshareStatus") != "IsCodeshared":
+            classes.append(row)
+    assert bag(jobs.poll_window_filter(spark, tables_dir).collect()) == bag(window)
+    assert bag(jobs.flight_class_filter(spark, tables_dir).collect()) == bag(classes)
+
+
+def iso(t):
+    if t is None:
+        return None
+    t = t.replace(tzinfo=None)
+    return t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{t.microsecond:06d}" if t.microsecond else "") + "+00:00"
+
+
+def test_encode_matches_brute_force(spark, tables_dir):
+    from tarmac.schemas import WIRE_KEYS
+
+    raw = duckdb.sql(f"SELECT * FROM '{tables_dir}/arrivals_raw.parquet'")
+    cols = raw.columns
+    want = collections.Counter()
+    for r in raw.fetchall():
+        rec = dict(zip(cols, r))
+        obj = {}
+        for k in WIRE_KEYS:
+            v = rec[k]
+            if k in ("scheduled_arrival_utc", "revised_arrival_utc", "ingested_at"):
+                v = iso(v.astimezone(dt.timezone.utc) if v is not None else None)
+            elif k == "delay_minutes" and v is not None and math.isnan(v):
+                v = None
+            obj[k] = v
+        want[json.dumps(obj)] += 1
+    got = collections.Counter()
+    for r in jobs.encode_wire_messages(spark, tables_dir).collect():
+        obj = json.loads(r.value)
+        assert list(obj) == list(WIRE_KEYS)
+        got[json.dumps(obj)] += 1
+    assert got == want
+
+
+def test_decoded_values_match_brute_force(spark, tables_dir):
+    from tarmac.schemas import SNAPSHOT_COLUMNS
+
+    rows = duckdb.sql(f"SELECT topic_partition, msg_offset, msg_value FROM '{tables_dir}/topic_messages.parquet'").fetchall()
+    want = []
+    for part, off, value in rows:
+        text = None if value is None else bytes(value).decode("utf-8", "replace")
+        try:
+            obj = json.loads(text) if text is not None else None
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        out = [part, off]
+        for k in SNAPSHOT_COLUMNS:
+            v = obj.get(k)
+            if k in ("scheduled_arrival_utc", "revised_arrival_utc", "ingested_at"):
+                v = parse_time(v) if isinstance(v, str) else None
+            elif k == "delay_minutes":
+                try:
+                    v = None if v is None or isinstance(v, bool) else float(v)
+                except (TypeError, ValueError):
+                    v = None
+                v = None if v is not None and (math.isnan(v) or math.isinf(v)) else v
+            elif v is not None and not isinstance(v, str):
+                v = json.dumps(v)
+            out.append(v)
+        want.append(tuple(out))
+    assert bag(jobs.decode_wire_messages(spark, tables_dir).collect()) == bag(want)
