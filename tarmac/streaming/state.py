@@ -102,14 +102,17 @@ def _rank_key(row: tuple) -> tuple:
     return tuple((row[i] is not None, row[i] if row[i] is not None else 0) for i in _ORDER_IDX)
 
 
+_COLUMNS = list(STAGED_COLUMNS)
+
+
 def _advance(key, frames, state):
     """Pick a flight's newest row among its new rows and its stored row; emit changes."""
     best, best_key = None, None
     for pdf in frames:
         # Only the running best row is kept, so a flight with many rows in one
         # micro-batch streams through in bounded memory.
-        for r in pdf[list(STAGED_COLUMNS)].itertuples(index=False, name=None):
-            row = tuple(_py(v) for v in r)
+        for values in pdf[_COLUMNS].to_numpy(dtype=object).tolist():
+            row = tuple(_py(v) for v in values)
             k = _rank_key(row)
             if best_key is None or k > best_key:
                 best, best_key = row, k
@@ -117,8 +120,11 @@ def _advance(key, frames, state):
     if old is not None and _rank_key(old) >= _rank_key(best):
         return
     state.update(best)
-    out = [(1, *best)] + ([(-1, *old)] if old is not None else [])
-    yield pd.DataFrame(out, columns=["sign", *STAGED_COLUMNS])
+    rows = [best] if old is None else [best, old]
+    out = {"sign": [1] if old is None else [1, -1]}
+    for i, c in enumerate(_COLUMNS):
+        out[c] = [r[i] for r in rows]
+    yield pd.DataFrame(out)
 
 
 def latest_changes(staged: DataFrame) -> DataFrame:
