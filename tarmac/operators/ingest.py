@@ -67,11 +67,18 @@ def split_polls(polls: DataFrame, payload=POLL_PAYLOAD) -> tuple[DataFrame, Data
     return c.where("good"), quarantine_rows(c)
 
 
+QUARANTINE_COLUMNS = ("poll_id", "airport_icao", "polled_at", "http_status", "reason", "body")
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Bad polls with the reason, in quarantine-table form."""
-    return classified.where(~F.col("good")).select(
-        "poll_id", "airport_icao", "polled_at", "http_status", "reason", "body"
-    )
+    """Bad polls with the reason, in quarantine-table form.
+
+    Selected through a generator rather than a filter, so the body is parsed
+    once per poll instead of once per use of the parsed value.
+    """
+    row = F.struct(*QUARANTINE_COLUMNS)
+    bad = F.filter(F.array(row), lambda r: r["reason"].isNotNull())
+    return classified.select(F.inline(bad))
 
 
 def bad_polls(polls: DataFrame) -> DataFrame:
