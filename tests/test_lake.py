@@ -69,6 +69,10 @@ def test_incremental_load_replaces_only_chosen_days(spark, scratch):
         lake.load_days(spark, lake.load_lake_lines(late), root, [dt.date(2026, 3, 1)])
         got = sorted((str(r.ingested_date), r.status) for r in lake.read_raw(spark, root).collect())
         assert got == [("2026-03-01", "arrived"), ("2026-03-01", "arrived"), ("2026-03-02", "expected")]
+    # A chosen day without lake rows is emptied; other days stay.
+    lake.load_days(spark, lake.load_lake_lines(late), root, [dt.date(2026, 3, 2)])
+    got = sorted((str(r.ingested_date), r.status) for r in lake.read_raw(spark, root).collect())
+    assert got == [("2026-03-01", "arrived"), ("2026-03-01", "arrived")]
 
 
 def test_compaction_keeps_every_line_in_its_folder(spark, scratch):
