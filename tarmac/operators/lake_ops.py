@@ -14,10 +14,6 @@ from tarmac.functions.expressions import is_json_object
 from tarmac.sources import tables
 from tarmac.sources.lake import COMMITTED_LINES_SQL, committed_lines, folder_date, is_committed, parse_lines
 
-# Target size of one compacted file.
-COMPACT_FILE_BYTES = 256 * 1024 * 1024
-
-
 def late_days(lake_lines: DataFrame) -> DataFrame:
     """Ingestion days that received lines in later ``dt`` folders, with line counts."""
     rows = parse_lines(
@@ -58,22 +54,18 @@ def uncommitted_files(lake_lines: DataFrame) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, lake_lines: DataFrame, root: str,
-            file_bytes: int = COMPACT_FILE_BYTES) -> str:
+def compact(spark: SparkSession, lake_lines: DataFrame, root: str) -> str:
     """Rewrite committed lines into few large files per ``dt`` folder.
 
-    Lines are written unchanged as text. The number of files follows the data
-    volume; rows are range-partitioned on (dt, hash of the line) so a large
-    folder is spread over several writers and each writer touches few folders.
+    Lines are written unchanged as text. A rebalance on the folder lets
+    adaptive execution size the writers from the shuffle's statistics
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): small folders are
+    merged into one file, and a large folder is split over several writers.
     The result is a new published version of the lake at ``root``; readers of
     the current version never see a half-compacted folder.
     """
-    lines = committed_lines(lake_lines).select(folder_date(F.col("lake_file")).alias("dt"), "line")
-    total = lines.agg(F.sum(F.length("line") + F.lit(1))).first()[0] or 0
-    n = max(1, int(total // file_bytes) + 1)
-    out = (lines.repartitionByRange(n, "dt", F.xxhash64("line"))
-           .sortWithinPartitions("dt")
-           .select("line", "dt"))
+    lines = committed_lines(lake_lines).select("line", folder_date(F.col("lake_file")).alias("dt"))
+    out = lines.hint("rebalance", "dt").sortWithinPartitions("dt")
     path = tables.new_version(root)
     out.write.partitionBy("dt").option("lineSep", "\n").text(path)
     return tables.publish(spark, root, path)

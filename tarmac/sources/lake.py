@@ -99,17 +99,15 @@ def read_lake(spark: SparkSession, path: str, extra_text: tuple[str, ...] = (),
 
 
 def clustered(raw: DataFrame) -> DataFrame:
-    """Range-partition by day, origin and bucket and sort within partitions.
+    """Group rows by day for writing, and sort each file by origin then bucket.
 
-    Range boundaries come from a sample, so a day holding a third of all rows
-    is split across many writers instead of landing in one task. A hash of
-    the flight key ends the range key, so even one (day, origin, bucket)
-    combination holding most rows is split, while every file stays ordered
-    by origin then bucket.
+    A rebalance on the day lets adaptive execution split a day holding a third
+    of all rows into many similar-sized writers and merge small days, from
+    the shuffle's own statistics; unlike a range repartition it needs no
+    sampling pass, which would parse the whole input twice.
     """
-    spread = F.xxhash64("flight_number", "scheduled_arrival_utc")
     order = (RAW_PARTITION, *RAW_CLUSTER)
-    return raw.repartitionByRange(*order, spread).sortWithinPartitions(*order)
+    return raw.hint("rebalance", RAW_PARTITION).sortWithinPartitions(*order)
 
 
 def write_raw(spark: SparkSession, raw: DataFrame, root: str) -> str:
