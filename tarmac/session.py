@@ -65,7 +65,9 @@ def spread_splits(spark: SparkSession, df):
     that already arrive in many splits (any large table) are left alone, so
     this adds no shuffle at scale.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave as is
+        return df
+    return df.repartition(cores) if splits < cores else df
