@@ -89,3 +89,16 @@ def test_rank_of_a_hot_flight_equals_a_single_window(spark, sf001):
     order = [F.col(c).desc_nulls_last() for c in LATEST_ORDER]
     single = data.withColumn("row_num", F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*order)).cast("long"))
     assert bag(staging.rank_snapshots(data, chunk=250).collect()) == bag(single.collect())
+
+
+def test_accepted_values_after_staging(spark):
+    from tarmac.operators import checks
+
+    rows = [snap("QX 1", "arrived", "DELAYED", 1.0, at(1)), snap("QX 2", "arrived", "late", 1.0, at(1)),
+            snap("QX 3", "arrived", None, 1.0, at(1))]
+    staged = staging.stage(raw(spark, rows))
+    report = {r.check_id: r.failures for r in checks.run_checks(
+        {"staging": staged}, [c for c in checks.SUITE if c[1] == "staging"]).collect()}
+    assert report == {1: 0, 2: 0, 3: 1}
+    assert [(r.column_name, r.bad_value, r.rows) for r in checks.unaccepted_values(staged).collect()] == [
+        ("status_bucket", "late", 1)]
