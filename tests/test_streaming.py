@@ -1,6 +1,7 @@
 """Streaming jobs over several micro-batches: equal to batch, restarts add nothing."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -125,3 +126,30 @@ def test_stream_equals_batch_on_stored_tables(spark, tables_dir, stream_name, ba
 def test_stream_publish_equals_batch_publish(spark, tables_dir):
     assert json_bag(r.value for r in stream_jobs.stream_publish_polls(spark, tables_dir).collect()) == \
         json_bag(r.value for r in jobs.publish_poll_snapshots(spark, tables_dir).collect())
+
+
+def test_publisher_restart_publishes_no_poll_twice_and_reports_counts(spark, scratch):
+    from helpers import polls_frame
+    from tarmac.sources import polls as poll_source
+    from tarmac.streaming import publish
+
+    element = '{"number": "QX %d", "status": "Arrived", "arrival": {"scheduledTime": {"utc": "2026-03-01 10:05Z"}}}'
+    bodies = ['{"arrivals": [%s, %s]}' % (element % 1, element % 2), '{"arrivals": [', '{"arrivals": [%s]}' % (element % 3)]
+    frame = polls_frame(spark, bodies)
+    src, out, ck = f"{scratch}/polls", f"{scratch}/topic", f"{scratch}/ck"
+
+    def run():
+        stream = spark.readStream.schema(poll_source.POLL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        queries = publish.publish_stream(stream, out, f"{scratch}/bad", ck, AVAILABLE_NOW)
+        run_to_end(*queries)
+        return queries[0]
+
+    frame.where("poll_id <= 2").coalesce(1).write.mode("append").parquet(src)
+    first = run()
+    assert first.lastProgress["observedMetrics"]["published"]["snapshots"] == 2
+    frame.where("poll_id = 3").coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    values = [json.loads(r.value)["flight_number"] for r in topic.read_topic_values(spark, out).collect()]
+    assert sorted(values) == ["QX 1", "QX 2", "QX 3"]
+    assert [r.poll_id for r in spark.read.parquet(f"{scratch}/bad").collect()] == [2]
