@@ -25,7 +25,8 @@ from tarmac.functions.expressions import (
     status_bucket,
 )
 from tarmac.functions.wire import encode_value
-from tarmac.schemas import CORRUPT, POLL_PAYLOAD, POLL_PAYLOAD_TEXT
+from tarmac.operators.staging import recent_arrivals_sql
+from tarmac.schemas import CORRUPT, POLL_PAYLOAD, POLL_PAYLOAD_TEXT, SNAPSHOT_COLUMNS
 
 GOOD_STATUSES = (200, 204)
 
@@ -261,3 +262,127 @@ def snapshot_messages(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
         F.lit(None).cast("binary").alias("key"),
         encode_value(snaps).alias("value"),
     )
+
+
+# DuckDB SQL stating the result of the poll queries over a table named
+# poll_responses. Time text is checked by the same rule, then parsed with an
+# explicit offset; an impossible date gives NULL.
+_SQL_TIME_RULE = (r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
+                  r"(Z|[+-]\d{2}:\d{2})$")
+
+
+def _sql_time(text: str) -> str:
+    norm = f"replace(regexp_replace({text}, 'Z$', '+00:00'), 'T', ' ')"
+    formats = "['%Y-%m-%d %H:%M%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%n%z']"
+    # A date that does not survive a round trip (2026-02-30) is impossible.
+    real_date = f"strftime(try_strptime(substr({text}, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr({text}, 1, 10)"
+    return (f"CAST(CASE WHEN regexp_matches({text}, '{_SQL_TIME_RULE}') AND {real_date} "
+            f"THEN try_strptime({norm}, {formats}) AT TIME ZONE 'UTC' END AS TIMESTAMP)")
+
+
+GOOD_POLLS_SQL = r"""
+SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM poll_responses
+WHERE http_status IN (200, 204)
+  AND (body IS NULL OR regexp_matches(body, '^\s*$')
+       OR coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE))
+"""
+
+ARRIVAL_ELEMENTS_SQL = f"""
+SELECT poll_id, airport_icao, polled_at, interval_s, CAST(position AS INTEGER) AS position,
+  json_extract(doc, '$.arrivals[' || position || ']') AS e
+FROM (SELECT *, unnest(range(CASE WHEN json_type(doc, '$.arrivals') = 'ARRAY'
+                                  THEN CAST(json_array_length(doc, '$.arrivals') AS BIGINT) ELSE 0 END)) AS position
+      FROM ({GOOD_POLLS_SQL}))
+"""
+
+
+def _sql_snapshots(threshold: float) -> str:
+    sched = _sql_time("json_extract_string(e, '$.arrival.scheduledTime.utc')")
+    rev = _sql_time("json_extract_string(e, '$.arrival.revisedTime.utc')")
+    return f"""
+SELECT poll_id, position, json_extract_string(e, '$.number') AS flight_number,
+  CASE json_extract_string(e, '$.status') WHEN 'Arrived' THEN 'arrived' WHEN 'Expected' THEN 'expected'
+    WHEN 'Cancelled' THEN 'cancelled' WHEN 'Delayed' THEN 'delayed' ELSE 'unknown' END AS status,
+  json_extract_string(e, '$.airline.name') AS airline_name,
+  json_extract_string(e, '$.departure.airport.name') AS origin_name,
+  scheduled_arrival_utc, revised_arrival_utc,
+  json_extract_string(e, '$.departure.airport.icao') AS origin_icao,
+  json_extract_string(e, '$.airline.icao') AS airline_icao,
+  delay_minutes,
+  CASE WHEN delay_minutes IS NULL THEN 'unknown' WHEN delay_minutes > {float(threshold)} THEN 'delayed'
+       ELSE 'on_time' END AS status_bucket,
+  CAST(polled_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at
+FROM (SELECT *, {sched} AS scheduled_arrival_utc, {rev} AS revised_arrival_utc,
+        (epoch_us({rev}) - epoch_us({sched})) / 60000000.0 AS delay_minutes
+      FROM ({ARRIVAL_ELEMENTS_SQL}))
+"""
+
+
+NORMALIZE_POLLS_SQL = _sql_snapshots(0.0)
+NORMALIZE_POLLS_15_SQL = _sql_snapshots(15.0)
+
+_SQL_GOOD = ("http_status IN (200, 204) AND (body IS NULL OR regexp_matches(body, '^\\s*$') "
+             "OR coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE))")
+
+FLATTEN_POLL_ARRIVALS_SQL = f"""
+SELECT poll_id, position, json_extract_string(e, '$.number') AS flight_number,
+  json_extract_string(e, '$.status') AS status, json_extract_string(e, '$.airline.name') AS airline_name,
+  json_extract_string(e, '$.departure.airport.name') AS origin_name,
+  json_extract_string(e, '$.arrival.scheduledTime.utc') AS scheduled_text,
+  json_extract_string(e, '$.arrival.revisedTime.utc') AS revised_text,
+  json_extract_string(e, '$.departure.airport.icao') AS origin_icao,
+  json_extract_string(e, '$.airline.icao') AS airline_icao
+FROM ({ARRIVAL_ELEMENTS_SQL})
+"""
+
+FLATTEN_WITH_IATA_SQL = f"""
+SELECT poll_id, position, json_extract_string(e, '$.number') AS flight_number,
+  json_extract_string(e, '$.departure.airport.icao') AS origin_icao,
+  json_extract_string(e, '$.departure.airport.iata') AS origin_iata,
+  json_extract_string(e, '$.airline.icao') AS airline_icao,
+  json_extract_string(e, '$.airline.iata') AS airline_iata
+FROM ({ARRIVAL_ELEMENTS_SQL})
+"""
+
+PARSE_POLL_TIMES_SQL = f"""
+SELECT poll_id, position, s AS scheduled_text, {_sql_time('s')} AS scheduled_utc,
+  r AS revised_text, {_sql_time('r')} AS revised_utc
+FROM (SELECT *, json_extract_string(e, '$.arrival.scheduledTime.utc') AS s,
+        json_extract_string(e, '$.arrival.revisedTime.utc') AS r FROM ({ARRIVAL_ELEMENTS_SQL}))
+"""
+
+POLL_ARRIVAL_COUNTS_SQL = f"""
+SELECT poll_id, airport_icao, CAST(polled_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS polled_at, http_status,
+  {_SQL_GOOD} AS good,
+  CAST(CASE WHEN {_SQL_GOOD} AND json_type(CASE WHEN json_valid(body) THEN body END, '$.arrivals') = 'ARRAY'
+       THEN json_array_length(body, '$.arrivals') ELSE 0 END AS BIGINT) AS arrivals
+FROM poll_responses
+"""
+
+QUARANTINE_BAD_POLLS_SQL = f"""
+SELECT poll_id, airport_icao, CAST(polled_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS polled_at, http_status,
+  CASE WHEN http_status NOT IN (200, 204) THEN 'http_error' ELSE 'unparseable' END AS reason, body
+FROM poll_responses WHERE NOT ({_SQL_GOOD})
+"""
+
+STATUS_MAPPING_COUNTS_SQL = f"""
+SELECT raw_status,
+  CASE raw_status WHEN 'Arrived' THEN 'arrived' WHEN 'Expected' THEN 'expected'
+    WHEN 'Cancelled' THEN 'cancelled' WHEN 'Delayed' THEN 'delayed' ELSE 'unknown' END AS status,
+  CAST(count(*) AS BIGINT) AS elements
+FROM (SELECT json_extract_string(e, '$.status') AS raw_status FROM ({ARRIVAL_ELEMENTS_SQL})) GROUP BY 1
+"""
+
+POLL_WINDOW_FILTER_SQL = f"""
+SELECT n.* FROM ({NORMALIZE_POLLS_SQL}) n JOIN poll_responses p USING (poll_id)
+WHERE coalesce(n.revised_arrival_utc, n.scheduled_arrival_utc) BETWEEN
+  n.ingested_at - to_minutes(CAST(greatest(5, ceil(p.interval_s / 60.0)) AS BIGINT))
+  AND n.ingested_at + to_minutes(CAST(greatest(5, ceil(p.interval_s / 60.0)) AS BIGINT))
+"""
+
+FLIGHT_CLASS_FILTER_SQL = f"""
+SELECT n.* FROM ({NORMALIZE_POLLS_SQL}) n JOIN ({ARRIVAL_ELEMENTS_SQL}) a USING (poll_id, position)
+WHERE coalesce(json_extract_string(a.e, '$.codeshareStatus') <> 'IsCodeshared', TRUE)
+"""
+
+POLLS_TO_RECENT_ARRIVALS_SQL = recent_arrivals_sql(f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ({NORMALIZE_POLLS_SQL})")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag
-from tarmac.operators import checks, lake_ops, marts, staging
+from tarmac.operators import checks, ingest, lake_ops, marts, staging
 from tarmac.sources import lake
 from tarmac.plans import jobs, stream_jobs
 
@@ -44,6 +44,17 @@ SQL = {
     "lake_duplicate_lines_by_day": lake_ops.LAKE_DUPLICATE_LINES_BY_DAY_SQL,
     "uncommitted_lake_files": lake_ops.UNCOMMITTED_LAKE_FILES_SQL,
     "compact_lake_files": lake_ops.COMPACT_LAKE_FILES_SQL,
+    "normalize_polls": ingest.NORMALIZE_POLLS_SQL,
+    "normalize_polls_15": ingest.NORMALIZE_POLLS_15_SQL,
+    "flatten_poll_arrivals": ingest.FLATTEN_POLL_ARRIVALS_SQL,
+    "flatten_with_iata": ingest.FLATTEN_WITH_IATA_SQL,
+    "parse_poll_times": ingest.PARSE_POLL_TIMES_SQL,
+    "poll_arrival_counts": ingest.POLL_ARRIVAL_COUNTS_SQL,
+    "quarantine_bad_polls": ingest.QUARANTINE_BAD_POLLS_SQL,
+    "status_mapping_counts": ingest.STATUS_MAPPING_COUNTS_SQL,
+    "poll_window_filter": ingest.POLL_WINDOW_FILTER_SQL,
+    "flight_class_filter": ingest.FLIGHT_CLASS_FILTER_SQL,
+    "polls_to_recent_arrivals": ingest.POLLS_TO_RECENT_ARRIVALS_SQL,
 }
 
 
