@@ -118,3 +118,19 @@ def is_blank(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object."""
     return F.from_json(_col(text), "MAP<STRING,STRING>").isNotNull()
+
+
+# DuckDB twin of parse_utc, for SQL statements of expected results: the same
+# text rule, hours, minutes and seconds in range, a date that survives a round
+# trip (2026-02-30 does not), then parsing with the explicit offset.
+_SQL_TIME_RULE = (r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
+                  r"(Z|[+-]\d{2}:\d{2})$")
+
+
+def sql_parse_utc(text: str) -> str:
+    """DuckDB expression parsing ``text`` like ``parse_utc``, as a UTC TIMESTAMP."""
+    norm = f"replace(regexp_replace({text}, 'Z$', '+00:00'), 'T', ' ')"
+    formats = "['%Y-%m-%d %H:%M%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%n%z']"
+    real_date = f"strftime(try_strptime(substr({text}, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr({text}, 1, 10)"
+    return (f"CAST(CASE WHEN regexp_matches({text}, '{_SQL_TIME_RULE}') AND {real_date} "
+            f"THEN try_strptime({norm}, {formats}) AT TIME ZONE 'UTC' END AS TIMESTAMP)")

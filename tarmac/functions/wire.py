@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.expressions import iso_utc, nan_to_null, parse_utc
+from tarmac.functions.expressions import iso_utc, nan_to_null, parse_utc, sql_parse_utc
 from tarmac.schemas import CORRUPT, SNAPSHOT_COLUMNS, TIME_COLUMNS, WIRE_KEYS, WIRE_TEXT
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -101,3 +101,61 @@ def rejected_reason(value_col: str = "msg_value") -> Column:
     _, kept = decode_text(text)
     blank = text.isNull() | text.rlike(r"(?U)^\s*$")
     return F.when(blank, F.lit("empty")).when(~kept, F.lit("not_object"))
+
+
+# DuckDB SQL stating the result of the round trip over a table named
+# arrivals_raw: every value back unchanged, except NaN delays as NULL.
+WIRE_ROUNDTRIP_SQL = """
+SELECT flight_number, status, airline_name, origin_name,
+  CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
+  CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
+  CASE WHEN isnan(delay_minutes) THEN NULL ELSE delay_minutes END AS delay_minutes, status_bucket,
+  CAST(ingested_at AS TIMESTAMP) AS ingested_at
+FROM arrivals_raw
+"""
+
+
+def _decode_sql(nan: str) -> str:
+    text = "decode(msg_value)"
+    bare = r"(:\s*)-?(NaN|Infinity)\b"
+    # Lenient: a bare NaN number reads as null. Strict: such a message is dropped.
+    keep = "TRUE" if nan == "null" else f"NOT regexp_matches({text}, '{bare}')"
+    if nan == "null":
+        text = rf"regexp_replace({text}, '{bare}', '\1null', 'g')"
+    doc = "CASE WHEN json_valid(t) THEN t END"
+    cols = []
+    for k in SNAPSHOT_COLUMNS:
+        v = f"json_extract_string(d, '$.{k}')"
+        if k in TIME_COLUMNS:
+            cols.append(f"{sql_parse_utc(v)} AS {k}")
+        elif k == "delay_minutes":
+            cols.append(f"CASE WHEN isnan(TRY_CAST({v} AS DOUBLE)) THEN NULL ELSE TRY_CAST({v} AS DOUBLE) END AS {k}")
+        else:
+            cols.append(f"{v} AS {k}")
+    return f"""
+SELECT topic_partition, msg_offset, {", ".join(cols)}
+FROM (SELECT *, {doc} AS d FROM (SELECT *, {text} AS t FROM topic_messages))
+WHERE coalesce(json_type(d) = 'OBJECT', FALSE) AND {keep}
+"""
+
+
+DECODE_WIRE_MESSAGES_SQL = _decode_sql("null")
+DECODE_WIRE_DROP_NAN_SQL = _decode_sql("drop")
+
+
+def _decoded_rows_sql() -> str:
+    return f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ({DECODE_WIRE_MESSAGES_SQL})"
+
+
+# Lake contents after landing the topic: the decoded rows without positions.
+LANDED_ROWS_SQL = _decoded_rows_sql()
+
+QUARANTINED_MESSAGES_SQL = r"""
+SELECT topic_partition, msg_offset, CAST(msg_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS msg_ts,
+  CASE WHEN msg_value IS NULL OR regexp_matches(decode(msg_value), '^\s*$') THEN 'empty' ELSE 'not_object' END AS reason,
+  msg_value
+FROM (SELECT *, CASE WHEN json_valid(regexp_replace(decode(msg_value), '(:\s*)-?(NaN|Infinity)\b', '\1null', 'g'))
+                     THEN regexp_replace(decode(msg_value), '(:\s*)-?(NaN|Infinity)\b', '\1null', 'g') END AS d
+      FROM topic_messages)
+WHERE NOT coalesce(json_type(d) = 'OBJECT', FALSE)
+"""

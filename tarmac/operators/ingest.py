@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import (
+    sql_parse_utc,
     DEFAULT_THRESHOLD,
     STATUS_MAP,
     delay_minutes,
@@ -265,19 +266,8 @@ def snapshot_messages(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 
 # DuckDB SQL stating the result of the poll queries over a table named
-# poll_responses. Time text is checked by the same rule, then parsed with an
-# explicit offset; an impossible date gives NULL.
-_SQL_TIME_RULE = (r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
-                  r"(Z|[+-]\d{2}:\d{2})$")
-
-
-def _sql_time(text: str) -> str:
-    norm = f"replace(regexp_replace({text}, 'Z$', '+00:00'), 'T', ' ')"
-    formats = "['%Y-%m-%d %H:%M%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%n%z']"
-    # A date that does not survive a round trip (2026-02-30) is impossible.
-    real_date = f"strftime(try_strptime(substr({text}, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr({text}, 1, 10)"
-    return (f"CAST(CASE WHEN regexp_matches({text}, '{_SQL_TIME_RULE}') AND {real_date} "
-            f"THEN try_strptime({norm}, {formats}) AT TIME ZONE 'UTC' END AS TIMESTAMP)")
+# poll_responses.
+_sql_time = sql_parse_utc
 
 
 GOOD_POLLS_SQL = r"""

@@ -48,6 +48,11 @@ SELECT {", ".join(STAGED_COLUMNS)} FROM ranked WHERE row_num = 1
 RECENT_ARRIVALS_SQL = f"SELECT {', '.join(RECENT_COLUMNS)} FROM ({LATEST_ARRIVALS_SQL})"
 
 
+def latest_arrivals_sql(raw_sql: str) -> str:
+    """Latest-state SQL over the snapshot rows of another SQL statement."""
+    return LATEST_ARRIVALS_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")
+
+
 def recent_arrivals_sql(raw_sql: str) -> str:
     """Recent-arrivals SQL over the snapshot rows of another SQL statement."""
     return RECENT_ARRIVALS_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")

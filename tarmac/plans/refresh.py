@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import checks, marts, staging
+from tarmac.schemas import SNAPSHOT_COLUMNS
 from tarmac.session import ensure_utc, run_dir
 from tarmac.sources import lake, tables
 
@@ -95,3 +96,17 @@ def scheduled_refresh(spark: SparkSession, lake_lines: DataFrame, root: str,
     reload_raw(spark, lake_lines, raw_root)
     raw = lake.read_raw(spark, raw_root).drop(lake.RAW_PARTITION)
     return refresh(spark, raw, root, raise_on_failure=raise_on_failure)
+
+
+def _check_suite_over(raw_sql: str) -> str:
+    return checks.CHECK_SUITE_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")
+
+
+def _lake_raw_sql() -> str:
+    return f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ({lake.RELOAD_RAW_FROM_LAKE_SQL})"
+
+
+# DuckDB SQL stating the refresh reports: the check suite over arrivals_raw,
+# and over the raw table reloaded from lake_lines.
+REFRESH_WAREHOUSE_SQL = _check_suite_over("SELECT * FROM arrivals_raw")
+SCHEDULED_REFRESH_FROM_LAKE_SQL = _check_suite_over(_lake_raw_sql())

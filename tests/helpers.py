@@ -13,6 +13,8 @@ def norm(v):
         return "NaN" if math.isnan(v) else round(v, 6) + 0.0
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from helpers import bag
 from tarmac.operators import checks, ingest, lake_ops, marts, staging
 from tarmac.sources import lake
-from tarmac.plans import jobs, stream_jobs
+from tarmac.functions import wire
+from tarmac.plans import jobs, refresh, stream_jobs
 
 SQL = {
     "stage_snapshots": staging.STAGE_SNAPSHOTS_SQL,
@@ -55,6 +56,14 @@ SQL = {
     "poll_window_filter": ingest.POLL_WINDOW_FILTER_SQL,
     "flight_class_filter": ingest.FLIGHT_CLASS_FILTER_SQL,
     "polls_to_recent_arrivals": ingest.POLLS_TO_RECENT_ARRIVALS_SQL,
+    "wire_roundtrip": wire.WIRE_ROUNDTRIP_SQL,
+    "refresh_warehouse": refresh.REFRESH_WAREHOUSE_SQL,
+    "scheduled_refresh_from_lake": refresh.SCHEDULED_REFRESH_FROM_LAKE_SQL,
+    "decode_wire_messages": wire.DECODE_WIRE_MESSAGES_SQL,
+    "decode_wire_drop_nan": wire.DECODE_WIRE_DROP_NAN_SQL,
+    "land_topic_to_lake": wire.LANDED_ROWS_SQL,
+    "stream_quarantine_bad_messages": wire.QUARANTINED_MESSAGES_SQL,
+    "stream_latest_from_topic": staging.latest_arrivals_sql(wire.LANDED_ROWS_SQL),
 }
 
 
@@ -74,7 +83,7 @@ def duck(tables_dir, sql):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_duckdb_sql(spark, tables_dir, name):
-    df = getattr(jobs, name)(spark, tables_dir)
+    df = getattr(jobs if hasattr(jobs, name) else stream_jobs, name)(spark, tables_dir)
     cols, rows = duck(tables_dir, SQL[name])
     assert df.columns == cols
     assert bag(df.collect()) == bag(rows)
