@@ -45,6 +45,14 @@ ranked AS (
 SELECT {", ".join(STAGED_COLUMNS)} FROM ranked WHERE row_num = 1
 """
 
+RANK_SNAPSHOTS_SQL = f"""
+WITH staged AS ({STAGE_SNAPSHOTS_SQL})
+SELECT {", ".join(STAGED_COLUMNS)}, CAST(row_number() OVER (
+    PARTITION BY flight_number, scheduled_arrival_utc
+    ORDER BY {", ".join(c + " DESC NULLS LAST" for c in LATEST_ORDER)}) AS BIGINT) AS row_num
+FROM staged
+"""
+
 RECENT_ARRIVALS_SQL = f"SELECT {', '.join(RECENT_COLUMNS)} FROM ({LATEST_ARRIVALS_SQL})"
 
 

@@ -64,6 +64,7 @@ SQL = {
     "land_topic_to_lake": wire.LANDED_ROWS_SQL,
     "stream_quarantine_bad_messages": wire.QUARANTINED_MESSAGES_SQL,
     "stream_latest_from_topic": staging.latest_arrivals_sql(wire.LANDED_ROWS_SQL),
+    "rank_snapshots": staging.RANK_SNAPSHOTS_SQL,
 }
 
 
