@@ -95,6 +95,8 @@ def _py(v):
 
 
 _ORDER_IDX = tuple(STAGED_COLUMNS.index(c) for c in LATEST_ORDER)
+# Integer columns arrive as floats in pandas when a batch holds NULLs.
+_LONG_IDX = tuple(i for i, f in enumerate(STAGED.fields) if isinstance(f.dataType, LongType))
 
 
 def _rank_key(row: tuple) -> tuple:
@@ -112,7 +114,11 @@ def _advance(key, frames, state):
         # Only the running best row is kept, so a flight with many rows in one
         # micro-batch streams through in bounded memory.
         for values in pdf[_COLUMNS].to_numpy(dtype=object).tolist():
-            row = tuple(_py(v) for v in values)
+            row = [_py(v) for v in values]
+            for i in _LONG_IDX:
+                if row[i] is not None:
+                    row[i] = int(row[i])
+            row = tuple(row)
             k = _rank_key(row)
             if best_key is None or k > best_key:
                 best, best_key = row, k
