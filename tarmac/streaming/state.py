@@ -68,10 +68,34 @@ def maintain_latest(staged: DataFrame, changelog_path: str, checkpoint: str,
     )
 
 
-def read_latest_state(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """Current latest state: the newest changelog row per flight."""
+def _resolve(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, FLIGHT_KEY, ("batch_id", *LATEST_ORDER))
+
+
+def read_latest_state(spark: SparkSession, changelog_path: str, base_root: str | None = None) -> DataFrame:
+    """Current latest state: the newest row per flight of the base and newer changes.
+
+    Without a base, the whole changelog is resolved. With a base published by
+    ``compact_latest_state``, only changelog rows of later batches are read
+    beside it; each changelog file holds one batch id, so Parquet statistics
+    skip the older files.
+    """
+    log = spark.read.parquet(changelog_path)
+    base_path = tables.current_version(spark, base_root) if base_root else None
+    if base_path is None:
+        return _resolve(log).select(*STAGED_COLUMNS)
+    base = spark.read.parquet(base_path)
+    upto = base.agg(F.max("batch_id")).first()[0]
+    newer = log.where(F.col("batch_id") > F.lit(upto)) if upto is not None else log
+    return _resolve(base.unionByName(newer)).select(*STAGED_COLUMNS)
+
+
+def compact_latest_state(spark: SparkSession, changelog_path: str, base_root: str) -> str:
+    """Publish the resolved latest state, with its batch ids, as a new base version."""
     log = spark.read.parquet(changelog_path)
-    return latest_per_key(log, FLIGHT_KEY, ("batch_id", *LATEST_ORDER)).select(*STAGED_COLUMNS)
+    previous = tables.current_version(spark, base_root)
+    rows = log if previous is None else spark.read.parquet(previous).unionByName(log)
+    return tables.replace_table(spark, _resolve(rows), base_root)
 
 
 # --- signed changes of the latest state -----------------------------------

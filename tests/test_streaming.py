@@ -59,8 +59,16 @@ def test_latest_state_stream_equals_batch_and_survives_restart(spark, scratch):
     drop_files(spark, src, BATCHES[2:])
     run_to_end(state.maintain_latest(staged_stream(spark, src), log, ck, AVAILABLE_NOW))
     run_to_end(state.maintain_latest(staged_stream(spark, src), log, ck, AVAILABLE_NOW))
-    got = bag(state.read_latest_state(spark, log).collect())
-    assert got == bag(staging.latest_arrivals(all_rows(spark)).collect())
+    expected = bag(staging.latest_arrivals(all_rows(spark)).collect())
+    assert bag(state.read_latest_state(spark, log).collect()) == expected
+    # A compacted base plus newer changes reads the same state.
+    state.compact_latest_state(spark, log, f"{scratch}/base")
+    assert bag(state.read_latest_state(spark, log, f"{scratch}/base").collect()) == expected
+    drop_files(spark, src, [[snap("QX 9", "QAAA", "delayed", 9.0, at(9))]])
+    run_to_end(state.maintain_latest(staged_stream(spark, src), log, ck, AVAILABLE_NOW))
+    more = [r for b in BATCHES for r in b] + [snap("QX 9", "QAAA", "delayed", 9.0, at(9))]
+    assert bag(state.read_latest_state(spark, log, f"{scratch}/base").collect()) == bag(
+        staging.latest_arrivals(spark.createDataFrame(more, SNAPSHOT)).collect())
 
 
 def test_origin_and_hour_marts_follow_moving_flights(spark, scratch):
