@@ -10,7 +10,6 @@ five-second trigger against a Kafka topic or a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators import staging
 from tarmac.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
