@@ -107,10 +107,10 @@ def rejected_reason(value_col: str = "msg_value") -> Column:
 # arrivals_raw: every value back unchanged, except NaN delays as NULL.
 WIRE_ROUNDTRIP_SQL = """
 SELECT flight_number, status, airline_name, origin_name,
-  CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
-  CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
+  scheduled_arrival_utc AT TIME ZONE 'UTC' AS scheduled_arrival_utc,
+  revised_arrival_utc AT TIME ZONE 'UTC' AS revised_arrival_utc, origin_icao, airline_icao,
   CASE WHEN isnan(delay_minutes) THEN NULL ELSE delay_minutes END AS delay_minutes, status_bucket,
-  CAST(ingested_at AS TIMESTAMP) AS ingested_at
+  ingested_at AT TIME ZONE 'UTC' AS ingested_at
 FROM arrivals_raw
 """
 

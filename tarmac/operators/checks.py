@@ -207,9 +207,9 @@ SELECT CAST(check_id AS BIGINT) AS check_id, model, column_name, "check", CAST(f
 
 DEDUPE_RAW_SNAPSHOTS_SQL = """
 SELECT DISTINCT flight_number, status, airline_name, origin_name,
-  CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
-  CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
-  delay_minutes, status_bucket, CAST(ingested_at AS TIMESTAMP) AS ingested_at
+  scheduled_arrival_utc AT TIME ZONE 'UTC' AS scheduled_arrival_utc,
+  revised_arrival_utc AT TIME ZONE 'UTC' AS revised_arrival_utc, origin_icao, airline_icao,
+  delay_minutes, status_bucket, ingested_at AT TIME ZONE 'UTC' AS ingested_at
 FROM arrivals_raw
 """
 

@@ -99,7 +99,7 @@ FROM (SELECT {_SQL_DAY} AS ingested_date, line FROM ({COMMITTED_LINES_SQL})) GRO
 UNCOMMITTED_LAKE_FILES_SQL = r"""
 SELECT lake_file, CAST(count(*) AS BIGINT) AS lines,
   CAST(count(*) FILTER (WHERE coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', FALSE)) AS BIGINT) AS complete_lines,
-  max(file_modified_at) AS file_modified_at
+  max(file_modified_at) AT TIME ZONE 'UTC' AS file_modified_at
 FROM lake_lines WHERE regexp_matches(regexp_extract(lake_file, '[^/]*$'), '^[._]') GROUP BY 1
 """
 

@@ -243,6 +243,6 @@ CURRENTLY_DELAYED_SQL = f"""
 SELECT {", ".join(RECENT_COLUMNS)} FROM ({LATEST_ARRIVALS_SQL})
 WHERE status_bucket = 'delayed' AND coalesce(status NOT IN ('arrived', 'cancelled'), TRUE)
   AND scheduled_arrival_utc BETWEEN
-      (SELECT max(CAST(ingested_at AS TIMESTAMP)) FROM arrivals_raw) - INTERVAL 2 HOUR
-  AND (SELECT max(CAST(ingested_at AS TIMESTAMP)) FROM arrivals_raw) + INTERVAL 2 HOUR
+      (SELECT max(ingested_at AT TIME ZONE 'UTC') FROM arrivals_raw) - INTERVAL 2 HOUR
+  AND (SELECT max(ingested_at AT TIME ZONE 'UTC') FROM arrivals_raw) + INTERVAL 2 HOUR
 """

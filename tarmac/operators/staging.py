@@ -24,13 +24,13 @@ SELECT
   lower(status) AS status,
   lower(status_bucket) AS status_bucket,
   airline_name, airline_icao, origin_name, origin_icao,
-  CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
-  CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc,
+  scheduled_arrival_utc AT TIME ZONE 'UTC' AS scheduled_arrival_utc,
+  revised_arrival_utc AT TIME ZONE 'UTC' AS revised_arrival_utc,
   CASE WHEN isnan(delay_minutes) THEN NULL ELSE CAST(delay_minutes AS DOUBLE) END AS delay_minutes,
-  CAST(ingested_at AS TIMESTAMP) AS ingested_at,
-  CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) AS ingested_date,
-  CAST(CAST(scheduled_arrival_utc AS TIMESTAMP) AS DATE) AS scheduled_arrival_date,
-  CAST(hour(CAST(scheduled_arrival_utc AS TIMESTAMP)) AS BIGINT) AS scheduled_arrival_hour
+  ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+  CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingested_date,
+  CAST(scheduled_arrival_utc AT TIME ZONE 'UTC' AS DATE) AS scheduled_arrival_date,
+  CAST(hour(scheduled_arrival_utc AT TIME ZONE 'UTC') AS BIGINT) AS scheduled_arrival_hour
 FROM arrivals_raw
 """
 
@@ -56,14 +56,26 @@ FROM staged
 RECENT_ARRIVALS_SQL = f"SELECT {', '.join(RECENT_COLUMNS)} FROM ({LATEST_ARRIVALS_SQL})"
 
 
-def latest_arrivals_sql(raw_sql: str) -> str:
+def as_raw_sql(rows_sql: str) -> str:
+    """Snapshot rows with naive UTC times, shaped like arrivals_raw (UTC instants)."""
+    times = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}"
+                      for c in ("scheduled_arrival_utc", "revised_arrival_utc", "ingested_at"))
+    return f"SELECT * REPLACE ({times}) FROM ({rows_sql})"
+
+
+def over_rows_sql(sql: str, rows_sql: str) -> str:
+    """``sql`` written over arrivals_raw, evaluated over the rows of ``rows_sql``."""
+    return sql.replace("FROM arrivals_raw", f"FROM ({as_raw_sql(rows_sql)}) AS arrivals_raw")
+
+
+def latest_arrivals_sql(rows_sql: str) -> str:
     """Latest-state SQL over the snapshot rows of another SQL statement."""
-    return LATEST_ARRIVALS_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")
+    return over_rows_sql(LATEST_ARRIVALS_SQL, rows_sql)
 
 
-def recent_arrivals_sql(raw_sql: str) -> str:
+def recent_arrivals_sql(rows_sql: str) -> str:
     """Recent-arrivals SQL over the snapshot rows of another SQL statement."""
-    return RECENT_ARRIVALS_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")
+    return over_rows_sql(RECENT_ARRIVALS_SQL, rows_sql)
 
 
 def stage(raw: DataFrame) -> DataFrame:

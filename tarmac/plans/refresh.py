@@ -98,8 +98,8 @@ def scheduled_refresh(spark: SparkSession, lake_lines: DataFrame, root: str,
     return refresh(spark, raw, root, raise_on_failure=raise_on_failure)
 
 
-def _check_suite_over(raw_sql: str) -> str:
-    return checks.CHECK_SUITE_SQL.replace("FROM arrivals_raw", f"FROM ({raw_sql}) AS arrivals_raw")
+def _check_suite_over(rows_sql: str) -> str:
+    return staging.over_rows_sql(checks.CHECK_SUITE_SQL, rows_sql)
 
 
 def _lake_raw_sql() -> str:
@@ -108,5 +108,5 @@ def _lake_raw_sql() -> str:
 
 # DuckDB SQL stating the refresh reports: the check suite over arrivals_raw,
 # and over the raw table reloaded from lake_lines.
-REFRESH_WAREHOUSE_SQL = _check_suite_over("SELECT * FROM arrivals_raw")
+REFRESH_WAREHOUSE_SQL = checks.CHECK_SUITE_SQL
 SCHEDULED_REFRESH_FROM_LAKE_SQL = _check_suite_over(_lake_raw_sql())

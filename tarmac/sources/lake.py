@@ -213,10 +213,10 @@ SELECT *, CAST(ingested_at AS DATE) AS ingested_date FROM (
 INCREMENTAL_RAW_LOAD_SQL = f"""
 SELECT * FROM (
   SELECT flight_number, status, airline_name, origin_name,
-    CAST(scheduled_arrival_utc AS TIMESTAMP) AS scheduled_arrival_utc,
-    CAST(revised_arrival_utc AS TIMESTAMP) AS revised_arrival_utc, origin_icao, airline_icao,
-    delay_minutes, status_bucket, CAST(ingested_at AS TIMESTAMP) AS ingested_at,
-    CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) AS ingested_date
+    scheduled_arrival_utc AT TIME ZONE 'UTC' AS scheduled_arrival_utc,
+    revised_arrival_utc AT TIME ZONE 'UTC' AS revised_arrival_utc, origin_icao, airline_icao,
+    delay_minutes, status_bucket, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+    CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingested_date
   FROM arrivals_raw)
 WHERE ingested_date IS NULL OR ingested_date NOT IN (DATE '2026-02-01', DATE '2026-02-02', DATE '2026-03-10')
 UNION ALL

@@ -219,11 +219,7 @@ def test_polls_to_recent_arrivals_ignores_double_stored_polls(spark, tables_dir)
 
 
 def test_refresh_reports_match_check_sql(spark, tables_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE VIEW lake_lines AS SELECT * FROM '{tables_dir}/lake_lines.parquet'")
-    con.execute(f"CREATE TABLE arrivals_raw AS SELECT * EXCLUDE (ingested_date) FROM ({lake.RELOAD_RAW_FROM_LAKE_SQL})")
-    from_lake = con.sql(checks.CHECK_SUITE_SQL).fetchall()
+    _, from_lake = duck(tables_dir, refresh.SCHEDULED_REFRESH_FROM_LAKE_SQL)
     assert bag(jobs.scheduled_refresh_from_lake(spark, tables_dir).collect()) == bag(from_lake)
     _, from_raw = duck(tables_dir, checks.CHECK_SUITE_SQL)
     assert bag(jobs.refresh_warehouse(spark, tables_dir).collect()) == bag(from_raw)
