@@ -117,3 +117,26 @@ def test_views_are_registered(spark):
     refresh.register_views(ingest.normalize(polls).select(*SNAPSHOT_COLUMNS))
     assert spark.sql("SELECT count(*) FROM latest_arrivals").first()[0] == 6
     assert spark.sql("SELECT count(*) FROM staging").first()[0] == 7
+
+
+def test_command_line_refresh(spark, scratch, sf001):
+    from tarmac import cli
+
+    assert cli.main(["refresh", "--raw", f"{sf001}/arrivals_raw.parquet", "--root", f"{scratch}/marts"], spark) == 0
+    assert cli.main(["scheduled-refresh", "--lake-lines", f"{sf001}/lake_lines.parquet", "--root",
+                     f"{scratch}/marts2", "--fail-on-checks"], spark) == 1
+    assert cli.main(["publish", "--polls", f"{sf001}/poll_responses.parquet", "--topic-folder", f"{scratch}/topic",
+                     "--quarantine", f"{scratch}/bad"], spark) == 0
+    assert spark.read.parquet(f"{scratch}/topic").count() == jobs_normalized_count(spark, sf001)
+    assert cli.main(["land", "--topic-folder", f"{sf001}/topic_messages.parquet", "--lake", f"{scratch}/lake",
+                     "--checkpoint", f"{scratch}/ck", "--once"], spark) == 0
+    from tarmac.plans import jobs
+    from tarmac.sources import lake
+
+    assert lake.read_lake(spark, f"{scratch}/lake").count() == jobs.decode_wire_messages(spark, sf001).count()
+
+
+def jobs_normalized_count(spark, tables_dir):
+    from tarmac.plans import jobs
+
+    return jobs.normalize_polls(spark, tables_dir).count()
