@@ -161,3 +161,16 @@ def test_publisher_restart_publishes_no_poll_twice_and_reports_counts(spark, scr
     values = [json.loads(r.value)["flight_number"] for r in topic.read_topic_values(spark, out).collect()]
     assert sorted(values) == ["QX 1", "QX 2", "QX 3"]
     assert [r.poll_id for r in spark.read.parquet(f"{scratch}/bad").collect()] == [2]
+
+
+def test_landing_runs_on_its_production_trigger(spark, scratch, sf001):
+    from tarmac.sources import polls as poll_source
+
+    stream = poll_source.stream_table(spark, f"{sf001}/topic_messages.parquet", topic.DUMP_SCHEMA)
+    query = landing.land(stream, f"{scratch}/lake", f"{scratch}/ck")
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
+    assert lake.read_lake(spark, f"{scratch}/lake").count() == jobs.decode_wire_messages(spark, sf001).count()
