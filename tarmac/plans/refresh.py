@@ -10,6 +10,7 @@ The latest state feeds all three marts and three checks, so it is computed
 once and written to the run's folder under the shared checkpoint directory
 instead of being recomputed (and reshuffled) per mart. A lost executor then
 costs a re-read, not a recomputation of the window over the whole raw table.
+The run removes that copy once the marts and the report are done.
 """
 
 from __future__ import annotations
@@ -36,13 +37,20 @@ class RefreshResult:
     marts: dict[str, str]
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint dir and read it back."""
-    path = run_dir(spark, label)
+    path = path or run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one passed in by a caller)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def register_views(raw: DataFrame) -> dict[str, DataFrame]:
     """Define staging and latest as session views over ``raw`` (evaluated on read)."""
     staged = staging.stage(raw)
@@ -58,7 +66,8 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, threshold: float | N
     ensure_utc(spark)
     views = register_views(raw)
     staged = views["staging"]
-    latest = materialize(spark, views["latest_arrivals"], "latest")
+    latest_path = run_dir(spark, "latest")
+    latest = materialize(spark, views["latest_arrivals"], "latest", latest_path)
 
     built = {
         "recent_arrivals": staging.recent_arrivals(latest),
@@ -73,7 +82,11 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, threshold: float | N
         "latest_arrivals": latest,
         **{name: spark.read.parquet(path) for name, path in written.items()},
     }
-    report = checks.run_checks(models)
+    checked = checks.run_checks(models)
+    # The report has one row per check; holding it lets the run remove its copy
+    # of the latest state, so scheduled refreshes do not pile copies up.
+    report = spark.createDataFrame(checked.collect(), checked.schema)
+    remove_own_folder(spark, latest_path)
     if raise_on_failure:
         failed = [r["check_id"] for r in report.where("NOT passed").select("check_id").collect()]
         if failed:

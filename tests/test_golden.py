@@ -140,3 +140,16 @@ def jobs_normalized_count(spark, tables_dir):
     from tarmac.plans import jobs
 
     return jobs.normalize_polls(spark, tables_dir).count()
+
+
+def test_refresh_removes_its_copy_of_the_latest_state(spark, scratch):
+    import os
+
+    polls = polls_frame(spark, [POLL_1, POLL_2, POLL_3])
+    raw = ingest.normalize(polls).select(*SNAPSHOT_COLUMNS)
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    before = set(os.listdir(f"{root}/tarmac/latest")) if os.path.isdir(f"{root}/tarmac/latest") else set()
+    result = refresh.refresh(spark, raw, scratch)
+    after = set(os.listdir(f"{root}/tarmac/latest"))
+    assert after == before
+    assert result.report.count() == 8
