@@ -17,6 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 CUT = "\x1f"
 SLICE_CHARS = 200_000
 _SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
@@ -25,11 +28,12 @@ _SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
 class Encoder:
     """Encodes texts to little-endian unsigned ids with a tokenizer file.
 
-    ``known_words`` bounds the pieces kept with their ids; beyond it the memory
-    starts afresh, which costs time but never changes an id.
+    ``known_words`` bounds the pieces kept with their ids: when it is reached,
+    those not seen since the last time are forgotten, which costs time but never
+    changes an id.
     """
 
-    def __init__(self, path: str, known_words: int = 700_000):
+    def __init__(self, path: str, known_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -38,6 +42,12 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known_words = known_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # What a space before a word adds to it in the vocabulary; None if words of letters are cut up.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        probe, plain = split(" ab"), split("ab")
+        whole = len(probe) == len(plain) == 1 and plain[0][0] == "ab" and probe[0][0].endswith("ab")
+        self.space = probe[0][0][:-2] if whole and split("é")[0][0] == "Ã©" else None
 
     def _whole(self, text: str) -> bytes:
         """Ids of one text without the word memory, in slices of bounded size."""
@@ -50,7 +60,24 @@ class Encoder:
         return b"".join(x.tobytes() for x in ids)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together, separated by line breaks, and split the ids by position."""
+        """Encode new pieces: words of letters by the vocabulary's merges alone, the others in full."""
+        others = words
+        if self.space is not None:
+            letters = [w for w in words if w.lstrip(" ").isalpha()]
+            joined = "\n".join(w.lstrip(" ") for w in letters)
+            normal = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
+            merge = self.tokenizer.model.tokenize
+            for word, form in zip(letters, normal, strict=True):
+                if form.isalpha():
+                    if not form.isascii():
+                        form = form.encode().decode("latin-1").translate(_BYTE_CHARS)
+                    ids = [t.id for t in merge(self.space + form if word[0] == " " else form)]
+                    self.known[word] = np.array(ids, self.dtype).tobytes()
+            others = [w for w in words if w not in self.known]
+        self._learn_together(others)
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode pieces as one text, separated by line breaks, and split the ids by position."""
         for first in range(0, len(words), 20_000):
             part = words[first : first + 20_000]
             encoding = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
@@ -80,10 +107,11 @@ class Encoder:
         coded = pieces.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > self.known_words:
-            self.known = {}
-        if "\n" not in self.known:
-            self.known["\n"] = self._whole("\n")
-        self._learn([w for w in words if w not in self.known])
+            self.known, self.older = {}, self.known
+        self.known["\n"] = self._whole("\n")
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.known])
         ids = pa.array(map(self.known.__getitem__, words), pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset :][np.asarray(pieces.offsets)]
         data = memoryview(ids.buffers()[2]) if ids.buffers()[2] else b""
