@@ -122,5 +122,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
                 first = last
 
-    spread = bases.repartition(F.col("part"))
+    spread = bases.repartition(max(1, manifest.count()), "part")  # a task for each part, though its row is small
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
