@@ -172,7 +172,7 @@ def draw(scored: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Colu
     ratios = known["log_ratio"].to_numpy()
     cut = (ratios[max(at - 1, 0)] + ratios[min(at, len(ratios) - 1)]) / 2
     sizes = has.agg(F.count("*").alias("n"), F.count_if(F.col("log_ratio") >= cut).alias("k")).first()
-    key = F.col("log_ratio") + NOISE * gumbel("doc_id", "log_ratio")
+    key = F.col("log_ratio") + NOISE * gumbel("doc_id")
     lowest = has.agg(F.percentile_approx(key, 1 - sizes["k"] / sizes["n"], 1_000_000)).first()[0]
     return F.coalesce(key >= lowest, F.lit(False))
 

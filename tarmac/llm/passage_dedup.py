@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents.
 
-A passage is a run of 24 words that starts at an anchor: the word run with the
-smallest hash among 24 neighbouring ones. Anchors depend on the words alone, so a
+A passage is a run of 20 words that starts at an anchor: the word run with the
+smallest hash among 30 neighbouring ones. Anchors depend on the words alone, so a
 text copied into another document brings its passages along wherever it stands,
 and any copied stretch of 50 words holds at least one. Passages whose MinHash
 values agree in a band are candidates; each is verified against the first one of
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.graph import connected_components, stored
 from tarmac.llm.minhash import SHINGLE, hash_parameters, shingles, word_hashes
 
-WORDS = 24
-NEIGHBOURS = 24
-BANDS, ROWS = 3, 2  # finds a pair at the threshold in 95 of 100 cases, an exact copy always
+WORDS = 20
+NEIGHBOURS = 30
+BANDS, ROWS = 2, 2  # finds an exact copy always, a pair at the threshold in 87 of 100 cases
 THRESHOLD = 0.8
 
 

@@ -33,7 +33,7 @@ class Encoder:
     changes an id.
     """
 
-    def __init__(self, path: str, known_words: int = 500_000):
+    def __init__(self, path: str, known_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -126,7 +126,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, chars: int = 6_000_000):
+def text_slices(batch: pa.RecordBatch, column: str, chars: int = 4_000_000):
     """Consecutive row slices of about ``chars`` characters in a text column, NULL counting as none."""
     sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -134,4 +134,5 @@ def text_slices(batch: pa.RecordBatch, column: str, chars: int = 6_000_000):
         limit = (sizes[start - 1] if start else 0) + chars
         end = max(start + 1, int(np.searchsorted(sizes, limit, "right")))
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # workers live on between stages
         start = end
