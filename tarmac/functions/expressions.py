@@ -11,6 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
+
+from tarmac.schemas import CORRUPT
 
 # Provider statuses that map to a normalised status; matching is exact, and
 # any other text (or NULL) becomes "unknown".
@@ -115,9 +118,32 @@ def is_blank(text: Column | str) -> Column:
     return t.isNull() | t.rlike(r"(?U)^\s*$")
 
 
+def parse_json_object(text: Column | str, schema: StructType | MapType, options: dict[str, str] | None = None) -> Column:
+    """Parse a text that should be exactly one JSON object.
+
+    The text is read as a member of a wrapping object that ends in a marker, so
+    anything after the object, or a second one, hides the marker. The result
+    has the object in ``value`` and is to be used where :func:`is_object` holds;
+    ``_corrupt_record`` is set where any member did not fit the schema.
+    """
+    wrapped = StructType([StructField("value", schema), StructField("end", IntegerType()), StructField(CORRUPT, StringType())])
+    rules = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", **(options or {})}
+    return F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')), wrapped, rules)
+
+
+def is_object(parsed: Column) -> Column:
+    """Whether :func:`parse_json_object` found one object and nothing else."""
+    return F.coalesce(parsed["value"].isNotNull() & (parsed["end"] == 1), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object."""
-    return F.from_json(_col(text), "MAP<STRING,STRING>").isNotNull()
+    return is_object(parse_json_object(text, MapType(StringType(), StringType())))
+
+
+def number(text: Column) -> Column:
+    """The double that a decimal number's text stands for; NULL for any other text."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 # DuckDB twin of parse_utc, for SQL statements of expected results: the same

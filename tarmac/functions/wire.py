@@ -15,8 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.expressions import iso_utc, nan_to_null, parse_utc, sql_parse_utc
-from tarmac.schemas import CORRUPT, SNAPSHOT_COLUMNS, TIME_COLUMNS, WIRE_KEYS, WIRE_TEXT
+from tarmac.functions.expressions import (
+    is_object,
+    iso_utc,
+    nan_to_null,
+    number,
+    parse_json_object,
+    parse_utc,
+    sql_parse_utc,
+)
+from tarmac.schemas import SNAPSHOT_COLUMNS, TIME_COLUMNS, WIRE_KEYS, WIRE_TEXT
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -44,22 +52,15 @@ def encode_events(df: DataFrame) -> DataFrame:
     return df.select(encode_value(df).alias("value"))
 
 
-def decode_text(text: Column, nan: str = "null") -> tuple[Column, Column]:
-    """Parse message text leniently.
+def decode_text(text: Column, nan: str = "null") -> Column:
+    """Parse message text leniently (see ``parse_json_object``), every key as text.
 
-    Returns ``(parsed, kept)``: ``parsed`` is a struct with the eleven keys as
-    text, ``kept`` is true when the text is one JSON object. With
-    ``nan="drop"`` a bare ``NaN``/``Infinity`` number makes the text malformed,
+    With ``nan="drop"`` a bare ``NaN``/``Infinity`` number makes the text malformed,
     as a strict JSON consumer would see it.
     """
     if nan not in ("null", "drop"):
         raise ValueError("nan must be 'null' or 'drop'")
-    options = {"columnNameOfCorruptRecord": CORRUPT}
-    if nan == "drop":
-        options["allowNonNumericNumbers"] = "false"
-    parsed = F.from_json(text, WIRE_TEXT, options)
-    kept = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return parsed, kept
+    return parse_json_object(text, WIRE_TEXT, {"allowNonNumericNumbers": "false"} if nan == "drop" else None)
 
 
 def typed_snapshot(parsed: Column) -> list[Column]:
@@ -70,7 +71,7 @@ def typed_snapshot(parsed: Column) -> list[Column]:
         if k in TIME_COLUMNS:
             out.append(parse_utc(v).alias(k))
         elif k == "delay_minutes":
-            out.append(nan_to_null(v.try_cast("double")).alias(k))
+            out.append(number(v).alias(k))
         else:
             out.append(v.alias(k))
     return out
@@ -84,23 +85,21 @@ def decode_events(messages: DataFrame, value_col: str = "value", nan: str = "nul
     (for example the topic position) are carried through in front.
     """
     text = F.col(value_col).cast("string")
-    parsed, _ = decode_text(text, nan)
     # Exploding a one-element array filtered on "is an object" keeps the parse
     # in a single expression evaluation per message; a filter would be pushed
     # below the projection and parse the text once for every use of the parsed value.
-    objects = F.filter(F.array(parsed), lambda p: p.isNotNull() & p[CORRUPT].isNull())
+    objects = F.filter(F.array(decode_text(text, nan)), lambda p: is_object(p))
     return (
         messages.select(*keep, F.explode(objects).alias("_m"))
-        .select(*keep, *typed_snapshot(F.col("_m")))
+        .select(*keep, *typed_snapshot(F.col("_m.value")))
     )
 
 
 def rejected_reason(value_col: str = "msg_value") -> Column:
     """Why the decoder drops a message: ``empty`` or ``not_object``; NULL if kept."""
     text = F.col(value_col).cast("string")
-    _, kept = decode_text(text)
     blank = text.isNull() | text.rlike(r"(?U)^\s*$")
-    return F.when(blank, F.lit("empty")).when(~kept, F.lit("not_object"))
+    return F.when(blank, F.lit("empty")).when(~is_object(decode_text(text)), F.lit("not_object"))
 
 
 # DuckDB SQL stating the result of the round trip over a table named

@@ -21,13 +21,15 @@ from tarmac.functions.expressions import (
     STATUS_MAP,
     delay_minutes,
     is_blank,
+    is_object,
     normalize_status,
+    parse_json_object,
     parse_utc,
     status_bucket,
 )
 from tarmac.functions.wire import encode_value
 from tarmac.operators.staging import recent_arrivals_sql
-from tarmac.schemas import CORRUPT, POLL_PAYLOAD, POLL_PAYLOAD_TEXT, SNAPSHOT_COLUMNS
+from tarmac.schemas import ARRIVAL_ELEMENT, POLL_PAYLOAD, SNAPSHOT_COLUMNS
 
 GOOD_STATUSES = (200, 204)
 
@@ -42,16 +44,15 @@ def _status_ok() -> Column:
     return F.col("http_status").isin(*GOOD_STATUSES)
 
 
-def classify_polls(polls: DataFrame, payload=POLL_PAYLOAD) -> DataFrame:
+def classify_polls(polls: DataFrame) -> DataFrame:
     """Add ``_payload`` (parsed body), ``good`` and ``reason`` to every poll.
 
     ``reason`` is ``http_error`` for a status other than 200/204 and
     ``unparseable`` for a body that is neither blank nor one JSON object.
     """
-    parsed = F.from_json(F.col("body"), payload, {"columnNameOfCorruptRecord": CORRUPT})
     return (
-        polls.withColumn("_payload", parsed)
-        .withColumn("_object", F.col("_payload").isNotNull() & F.col(f"_payload.{CORRUPT}").isNull())
+        polls.withColumn("_payload", parse_json_object("body", POLL_PAYLOAD))
+        .withColumn("_object", is_object(F.col("_payload")))
         .withColumn("_usable_body", is_blank("body") | F.col("_object"))
         .withColumn("good", _status_ok() & F.col("_usable_body"))
         .withColumn(
@@ -63,9 +64,9 @@ def classify_polls(polls: DataFrame, payload=POLL_PAYLOAD) -> DataFrame:
     )
 
 
-def split_polls(polls: DataFrame, payload=POLL_PAYLOAD) -> tuple[DataFrame, DataFrame]:
+def split_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: good polls with ``_payload``; bad polls for the quarantine."""
-    c = classify_polls(polls, payload)
+    c = classify_polls(polls)
     return c.where("good"), quarantine_rows(c)
 
 
@@ -85,25 +86,30 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def bad_polls(polls: DataFrame) -> DataFrame:
     """The quarantine rows of a poll table (see ``classify_polls``)."""
-    return quarantine_rows(classify_polls(polls, _COUNT_PAYLOAD))
+    return quarantine_rows(classify_polls(polls))
 
 
-def arrival_elements(polls: DataFrame, payload=POLL_PAYLOAD) -> DataFrame:
-    """One row per element of every good poll: poll columns, ``position`` and ``e``.
+def element_texts(polls: DataFrame) -> DataFrame:
+    """One row per element of every good poll: poll columns, ``position`` and its JSON text ``e``.
 
     ``position`` is the element's 0-based index in its array; repeats stay.
     """
-    c = classify_polls(polls, payload)
+    c = classify_polls(polls)
     keep = [n for n in ("poll_id", "airport_icao", "polled_at", "interval_s") if n in polls.columns]
     # A bad poll explodes a NULL array and yields nothing, so no filter (which
     # Catalyst would push below the parse) is needed.
-    arrivals = F.when(F.col("good"), F.col("_payload.arrivals"))
+    arrivals = F.when(F.col("good"), F.col("_payload.value.arrivals"))
     return c.select(*keep, F.posexplode(arrivals).alias("position", "e"))
 
 
+def arrival_elements(polls: DataFrame) -> DataFrame:
+    """The rows of ``element_texts`` with ``e`` parsed; what does not fit is NULL in it."""
+    return element_texts(polls).withColumn("e", F.from_json("e", ARRIVAL_ELEMENT))
+
+
 def exploded_arrivals(polls: DataFrame) -> DataFrame:
     """Every listed element of good polls as its JSON text."""
-    return arrival_elements(polls, POLL_PAYLOAD_TEXT).select(
+    return element_texts(polls).select(
         "poll_id", "position", "airport_icao", "polled_at", F.col("e").alias("element")
     )
 
@@ -229,15 +235,10 @@ def select_flight_classes(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD
     return normalize_elements(elements, threshold)
 
 
-# Counting elements needs no field of them: an empty element struct lets the
-# JSON reader skip each element's contents.
-_COUNT_PAYLOAD = "STRUCT<arrivals: ARRAY<STRUCT<>>, _corrupt_record: STRING>"
-
-
 def poll_counts(polls: DataFrame) -> DataFrame:
     """Per poll: usable or not, and how many snapshots it produced (0 included)."""
-    c = classify_polls(polls, _COUNT_PAYLOAD)
-    n = F.when(F.col("good") & F.col("_payload.arrivals").isNotNull(), F.size("_payload.arrivals"))
+    c = classify_polls(polls)
+    n = F.when(F.col("good") & F.col("_payload.value.arrivals").isNotNull(), F.size("_payload.value.arrivals"))
     return c.select(
         "poll_id", "airport_icao", "polled_at", "http_status", "good",
         F.coalesce(n, F.lit(0)).cast("long").alias("arrivals"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import clean_key, nan_to_null
 from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER, RECENT_COLUMNS, STAGED_COLUMNS
+from tarmac.session import shared_dir
 
 # DuckDB SQL stating the result of staging over a table named arrivals_raw.
 STAGE_SNAPSHOTS_SQL = r"""
@@ -98,9 +99,8 @@ def _newest_first(keys=FLIGHT_KEY, order=LATEST_ORDER):
     return Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
 
 
-# Copies of one row above this multiplicity are numbered in chunks spread
-# over many tasks instead of being expanded by one task.
-RANK_CHUNK = 100_000
+# Copies of a row are numbered in runs of this many, so that no long array is built.
+_RUN = 1000
 
 
 def _null_safe_key(keys) -> tuple[list, list]:
@@ -117,7 +117,7 @@ def _null_safe_key(keys) -> tuple[list, list]:
     return cols, names
 
 
-def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER, chunk: int = RANK_CHUNK) -> DataFrame:
+def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER) -> DataFrame:
     """Number each flight's snapshots 1, 2, ... from newest to oldest.
 
     A flight may hold a large share of all rows, so it is never numbered by a
@@ -126,32 +126,26 @@ def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER, chunk
     splits even the largest flight into contiguous ranges; each range numbers
     its rows, and the rows of the same flight in earlier ranges (a table with
     at most one row per range for any flight) give the offset. Copies get
-    consecutive numbers.
+    consecutive numbers. The rows are stored with the number of their range,
+    since planning the range shuffle again could draw other borders.
     """
     cols = staged.columns
+    shared_dir(staged.sparkSession)
     kcols, knames = _null_safe_key(keys)
     newest_first = [F.col(c).desc_nulls_last() for c in order]
     distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).select("*", *kcols)
     ranged = (distinct.repartitionByRange(*knames, *newest_first)
-              .withColumn("_b", F.spark_partition_id()))
+              .withColumn("_b", F.spark_partition_id()).checkpoint())
     local = Window.partitionBy(*knames, "_b").orderBy(*newest_first) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_upto", F.sum("_m").over(local))
     per_range = ranged.groupBy(*knames, "_b").agg(F.sum("_m").alias("_n"))
     earlier = Window.partitionBy(*knames).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.select(*knames, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    placed = ranged.join(per_range, [*knames, "_b"]).select(
-        *cols, "_m", (F.col("_before") + F.col("_upto") - F.col("_m")).alias("_start"))
-    one = F.lit(1).cast("long")
-    small = placed.where(F.col("_m") <= chunk).select(
-        *cols, F.explode(F.sequence(F.col("_start") + one, F.col("_start") + F.col("_m"))).alias("row_num"))
-    pieces = placed.where(F.col("_m") > chunk).select(
-        *cols, "_m", "_start",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_m") / chunk).cast("long") - one)).alias("_piece"))
-    lo = F.col("_start") + F.col("_piece") * chunk + one
-    hi = F.least(F.col("_start") + F.col("_m"), F.col("_start") + (F.col("_piece") + one) * chunk)
-    big = pieces.repartition("_piece", *keys).select(*cols, F.explode(F.sequence(lo, hi)).alias("row_num"))
-    return small.unionByName(big)
+    last = F.col("_before") + F.col("_upto")
+    placed = ranged.withColumn("_upto", F.sum("_m").over(local)).join(per_range, [*knames, "_b"]).select(
+        *cols, last.alias("_last"), F.explode(F.sequence(last - F.col("_m") + 1, last, F.lit(_RUN).cast("long"))).alias("_first"))
+    run = F.sequence(F.col("_first"), F.least(F.col("_first") + _RUN - 1, F.col("_last")))
+    return placed.select(*cols, F.explode(run).alias("row_num"))
 
 
 def latest_per_key(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER) -> DataFrame:

@@ -101,24 +101,13 @@ ARRIVAL_ELEMENT = StructType([
 
 CORRUPT = "_corrupt_record"
 
-# A whole poll body, typed down to the fields above.
-POLL_PAYLOAD = StructType([
-    StructField("arrivals", ArrayType(ARRIVAL_ELEMENT, True), True),
-    StructField(CORRUPT, StringType(), True),
-])
-
-# A poll body whose array elements are kept as their own JSON text.
-POLL_PAYLOAD_TEXT = StructType([
-    StructField("arrivals", ArrayType(StringType(), True), True),
-    StructField(CORRUPT, StringType(), True),
-])
+# A poll body. Elements are kept as their own JSON text, so that one odd element
+# cannot make the others unreadable.
+POLL_PAYLOAD = StructType([StructField("arrivals", ArrayType(StringType(), True), True)])
 
 # A message read with every key as text, so that no single field can make a
 # well-formed object unreadable; values are converted one by one afterwards.
-WIRE_TEXT = StructType(
-    [StructField(k, StringType(), True) for k in WIRE_KEYS]
-    + [StructField(CORRUPT, StringType(), True)]
-)
+WIRE_TEXT = StructType([StructField(k, StringType(), True) for k in WIRE_KEYS])
 
 
 def lake_line_schema(extra_text: tuple[str, ...] = ()) -> StructType:
@@ -127,4 +116,4 @@ def lake_line_schema(extra_text: tuple[str, ...] = ()) -> StructType:
     for k in WIRE_KEYS + tuple(extra_text):
         dtype = DoubleType() if k == "delay_minutes" else StringType()
         fields.append(StructField(k, dtype, True))
-    return StructType(fields + [StructField(CORRUPT, StringType(), True)])
+    return StructType(fields)

@@ -55,19 +55,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one stored Parquet table with the session pinned to UTC."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_splits(spark: SparkSession, df):
-    """Spread a batch input over all cores when its scan has fewer splits.
-
-    JSON parsing is CPU-bound and runs where the scan runs; a table stored as
-    one unsplittable file would otherwise be parsed by a single task. Inputs
-    that already arrive in many splits (any large table) are left alone, so
-    this adds no shuffle at scale.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave as is
-        return df
-    return df.repartition(cores) if splits < cores else df

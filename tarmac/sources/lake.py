@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.expressions import parse_utc
+from tarmac.functions.expressions import is_object, parse_json_object, parse_utc
 from tarmac.schemas import CORRUPT, RAW_TABLE, SNAPSHOT, SNAPSHOT_COLUMNS, TIME_COLUMNS, lake_line_schema
 from tarmac.sources import tables
 
@@ -59,12 +59,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", extra_text: tuple[str,
     a line that is not a JSON object, or a non-null value that does not
     convert, fails the job.
     """
-    parsed = F.from_json(F.col(line_col), lake_line_schema(extra_text),
-                         {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = parse_json_object(line_col, lake_line_schema(extra_text), {"allowNonNumericNumbers": "false"})
     df = lines.select(*keep, parsed.alias("_p"))
-    p = F.col("_p")
+    p = F.col("_p.value")
     typed = {}
-    bad = ~(p.isNotNull() & p[CORRUPT].isNull())
+    bad = ~is_object(F.col("_p")) | F.col(f"_p.{CORRUPT}").isNotNull()
     for k in SNAPSHOT_COLUMNS + tuple(extra_text):
         if k in TIME_COLUMNS:
             typed[k] = parse_utc(p[k])

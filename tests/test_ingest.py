@@ -80,3 +80,15 @@ def test_flatten_with_iata(spark):
     rows = ingest.flatten_with_iata(polls_frame(spark, [body])).orderBy("position").collect()
     assert (rows[0].origin_iata, rows[0].airline_iata) == ("QTN", "QX")
     assert (rows[1].origin_iata, rows[1].airline_iata, rows[1].airline_icao) == (None, None, "QQQ")
+
+
+def test_odd_elements_cost_neither_the_poll_nor_each_other(spark):
+    # Made-up odd bodies: a parent of the wrong type, elements that are no objects, arrivals that are no array.
+    bodies = ['{"arrivals": [%s, {"number": "QX 2", "airline": "LOT"}]}' % element(), '{"arrivals": [%s, "x", 3]}' % element(),
+              '{"arrivals": "none"}', '{"arrivals": {}}', '{"arrivals": []} junk', "{'arrivals': []}", '{"arrivals": []}{}']
+    polls = polls_frame(spark, bodies)
+    got = [(r.poll_id, r.position, r.flight_number, r.airline_name) for r in ingest.normalize(polls).orderBy("poll_id", "position").collect()]
+    assert got == [(1, 0, "QX 1", "Qair"), (1, 1, "QX 2", None), (2, 0, "QX 1", "Qair"), (2, 1, None, None), (2, 2, None, None)]
+    counts = {r.poll_id: (r.good, r.arrivals) for r in ingest.poll_counts(polls).collect()}
+    assert counts == {1: (True, 2), 2: (True, 3), 3: (True, 0), 4: (True, 0), 5: (False, 0), 6: (False, 0), 7: (False, 0)}
+    assert {(r.poll_id, r.reason) for r in ingest.bad_polls(polls).collect()} == {(5, "unparseable"), (6, "unparseable"), (7, "unparseable")}

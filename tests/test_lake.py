@@ -93,3 +93,11 @@ def test_late_days_and_duplicates(spark):
     assert late == [(dt.date(2026, 3, 3), dt.date(2026, 3, 1), 1)]
     dup = {r.ingested_date: (r.lines, r.distinct_lines, r.duplicate_lines) for r in lake_ops.duplicate_lines_by_day(df).collect()}
     assert dup == {dt.date(2026, 3, 1): (2, 1, 1), None: (1, 1, 0)}
+
+
+@pytest.mark.parametrize("line", ['{"flight_number": "A", "delay_minutes": NaN} junk', '{"flight_number": "A"} junk', "{'flight_number': 'A'}", '{"delay_minutes": "x"}'])
+def test_text_after_an_object_or_a_bad_value_fails_the_load(spark, line):
+    # The broken lines are made up for the test.
+    lines = spark.createDataFrame([("lake/arrivals/dt=2026-03-01/part-a.json", 1, line)], "lake_file string, line_no int, line string")
+    with pytest.raises(Exception):
+        lake.load_lake_lines(lines).collect()

@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from helpers import bag
 from tarmac.operators import marts, staging
-from tarmac.schemas import SNAPSHOT, STAGED_COLUMNS
+from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER, SNAPSHOT, STAGED_COLUMNS
 
 UTC = dt.timezone.utc
 S = dt.datetime(2026, 3, 1, 10, 5, tzinfo=UTC)
@@ -75,11 +79,6 @@ def test_totals_sum_to_latest_rows(spark, sf001):
 
 
 def test_rank_of_a_hot_flight_equals_a_single_window(spark, sf001):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER
-
     staged = staging.stage(spark.read.parquet(f"{sf001}/arrivals_raw.parquet"))
     one = staged.where("flight_number IS NOT NULL").limit(1)
     copies = one.crossJoin(spark.range(1200)).drop("id")
@@ -88,7 +87,25 @@ def test_rank_of_a_hot_flight_equals_a_single_window(spark, sf001):
     data = staged.unionByName(copies).unionByName(versions)
     order = [F.col(c).desc_nulls_last() for c in LATEST_ORDER]
     single = data.withColumn("row_num", F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*order)).cast("long"))
-    assert bag(staging.rank_snapshots(data, chunk=250).collect()) == bag(single.collect())
+    assert bag(staging.rank_snapshots(data).collect()) == bag(single.collect())
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}])
+def test_rank_is_complete_over_many_ranges(spark, data_root, settings):
+    staged = staging.stage(spark.read.parquet(f"{data_root}/sf0.1/arrivals_raw.parquet"))
+    order = [F.col(c).desc_nulls_last() for c in LATEST_ORDER]
+    single = staged.withColumn("row_num", F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*order)).cast("long"))
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        key = [*FLIGHT_KEY, *LATEST_ORDER, "row_num"]
+        ranked = staging.rank_snapshots(staged).select(*key)
+        assert ranked.count() == staged.count()
+        assert ranked.exceptAll(single.select(*key)).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_accepted_values_after_staging(spark):

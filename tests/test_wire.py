@@ -65,3 +65,20 @@ def test_roundtrip_is_exact_except_nan(spark):
                             for c in SNAPSHOT_COLUMNS])
     assert bag(back.collect()) == bag(expected.collect())
     assert not any(r.delay_minutes is not None and math.isnan(r.delay_minutes) for r in back.collect())
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    # Made-up broken messages: text after the object, a second object, single quotes.
+    good = ['{}', ' {"flight_number": "A"} ', '{"flight_number": "B", "delay_minutes": NaN}']
+    bad = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}", "[]", "null", "1", '"x"', "", None]
+    frame = spark.createDataFrame([(v,) for v in good + bad], "msg_value string")
+    assert wire.decode_events(frame, "msg_value").count() == len(good)
+    reasons = [r[0] for r in frame.select(wire.rejected_reason("msg_value")).collect()]
+    assert [r is None for r in reasons] == [True] * len(good) + [False] * len(bad)
+
+
+def test_delay_is_a_decimal_number_or_null(spark):
+    texts = ['12.5', '"12.5"', '-3', '"1e1"', '"inf"', '"12d"', '"NaN"', 'NaN', '"0x1"', 'true', 'null']
+    frame = spark.createDataFrame([(i, '{"delay_minutes": %s}' % t) for i, t in enumerate(texts)], "i int, value string")
+    got = [r.delay_minutes for r in wire.decode_events(frame, keep=("i",)).orderBy("i").collect()]
+    assert got == [12.5, 12.5, -3.0, 10.0] + [None] * 7
