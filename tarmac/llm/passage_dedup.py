@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents.
 
 A passage is a run of 20 words that starts at an anchor: the word run with the
-smallest hash among 30 neighbouring ones. Anchors depend on the words alone, so a
+smallest hash among 32 neighbouring ones. Anchors depend on the words alone, so a
 text copied into another document brings its passages along wherever it stands,
-and any copied stretch of 50 words holds at least one. Passages whose MinHash
+and any copied stretch of over 50 words holds at least one. Passages whose MinHash
 values agree in a band are candidates; each is verified against the first one of
 its band by the exact Jaccard similarity of their word shingles. Linked passages
 form clusters, of which the first document keeps its copy.
@@ -22,15 +22,15 @@ from tarmac.llm.graph import connected_components, stored
 from tarmac.llm.minhash import SHINGLE, hash_parameters, shingles, word_hashes
 
 WORDS = 20
-NEIGHBOURS = 30
+NEIGHBOURS = 32  # with WORDS, places an anchor in every copied stretch of 51 words
 BANDS, ROWS = 2, 2  # finds an exact copy always, a pair at the threshold in 87 of 100 cases
 THRESHOLD = 0.8
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (in words), ``content``, ``bands`` and ``shingles`` of every passage.
+    """``doc_id``, ``start`` (in words), ``bands`` and ``shingles`` of every passage.
 
-    ``content`` is a hash of the passage; texts shorter than one have none.
+    Texts shorter than a passage have none.
     """
     factor, offset = hash_parameters(BANDS * ROWS)
     inside = WORDS - SHINGLE + 1
@@ -56,15 +56,14 @@ def passages(docs: DataFrame) -> DataFrame:
             low = (part >> np.uint64(32)).astype(np.uint32)
             signature = np.stack([(low * f + o).min(axis=1) for f, o in zip(factor, offset, strict=True)], axis=1)
             bands = np.stack([_band(signature, k) for k in range(BANDS)], axis=1)
-            content = np.bitwise_xor.reduce(part * (2 * np.arange(inside, dtype=np.uint64) + np.uint64(1)), axis=1)
             lists = lambda x: pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(at)), pa.array(start), pa.array(content.view(np.int64)), lists(bands), lists(low.view(np.int32))],
-                names=["doc_id", "start", "content", "bands", "shingles"],
+                [batch.column("doc_id").take(pa.array(at)), pa.array(start), lists(bands), lists(low.view(np.int32))],
+                names=["doc_id", "start", "bands", "shingles"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), word_hashes(F.col("text")).alias("words")).where(F.size("words") >= WORDS).mapInArrow(
-        cut, "doc_id long, start long, content long, bands array<long>, shingles array<int>"
+        cut, "doc_id long, start long, bands array<long>, shingles array<int>"
     )
 
 
@@ -90,7 +89,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     keys = passages(docs).select(F.explode("bands").alias("band"), "doc_id").groupBy("band")
     shared = keys.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("band")
     colliding = passages(docs).select("*", F.explode("bands").alias("band")).drop("bands").join(shared, "band")
-    colliding = stored(colliding)
+    colliding = stored(colliding.withColumn("content", F.xxhash64("shingles")))
     first = colliding.groupBy("band").agg(F.min_by(F.struct("content", "shingles"), F.struct("doc_id", "start")).alias("first"))
     both = F.size(F.array_intersect("shingles", "first.shingles"))
     either = F.size(F.array_union("shingles", "first.shingles"))
@@ -100,9 +99,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = found.withColumn("cluster", F.coalesce("component", "content"))
     owners = found.groupBy("cluster").agg(F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last")).where("class_id <> last")
     found = found.join(owners, "cluster").select("doc_id", "start", "class_id")
-    # Overlapping and touching passages of a document form one stretch.
+    # Anchors of one copied stretch are at most NEIGHBOURS words apart: passages no further apart form one.
     earlier = Window.partitionBy("doc_id").orderBy("start")
-    reach = F.max(F.col("start") + WORDS).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max(F.col("start") + NEIGHBOURS).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = found.withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
     stretch = opens.withColumn("stretch", F.sum("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     return (
