@@ -1,7 +1,7 @@
 """Command-line entry points, for ``spark-submit tarmac/cli.py <command> ...``.
 
 - ``refresh``: rebuild views, marts and checks from a raw snapshot table.
-- ``scheduled-refresh``: reload the raw table from a lake-line table, then refresh.
+- ``scheduled-refresh``: reload the raw table from the landed lake folder (or a lake-line table), then refresh.
 - ``land``: run the landing stream from a Kafka topic (or a topic folder) into the lake.
 - ``publish``: publish stored poll responses as topic messages.
 
@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tarmac.plans import publish as batch_publish
 from tarmac.plans import refresh
 from tarmac.session import ensure_utc
-from tarmac.sources import polls, topic
+from tarmac.sources import lake, polls, topic
 from tarmac.streaming import landing
 from tarmac.streaming.common import AVAILABLE_NOW, LANDING_TRIGGER, run_to_end
 
@@ -32,7 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--root", required=True, help="output folder of the marts")
     r.add_argument("--fail-on-checks", action="store_true")
     s = sub.add_parser("scheduled-refresh", help="reload raw from the lake, then refresh")
-    s.add_argument("--lake-lines", required=True, help="Parquet table of lake lines")
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", help="lake folder that the landing stream writes")
+    source.add_argument("--lake-lines", help="Parquet table of lake lines")
     s.add_argument("--root", required=True)
     s.add_argument("--fail-on-checks", action="store_true")
     land = sub.add_parser("land", help="land topic messages into the lake")
@@ -48,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", default=topic.TOPIC)
     pub.add_argument("--topic-folder")
     pub.add_argument("--quarantine", required=True)
+    pub.add_argument("--report", required=True, help="table of snapshot counts per poll")
     return p
 
 
@@ -60,7 +63,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 result = refresh.refresh(spark, spark.read.parquet(args.raw), args.root,
                                          raise_on_failure=args.fail_on_checks)
             else:
-                result = refresh.scheduled_refresh(spark, spark.read.parquet(args.lake_lines), args.root,
+                lines = lake.folder_lines(spark, args.lake) if args.lake else spark.read.parquet(args.lake_lines)
+                result = refresh.scheduled_refresh(spark, lines, args.root,
                                                    raise_on_failure=args.fail_on_checks)
         except refresh.ChecksFailed as exc:
             print(exc, file=sys.stderr)
@@ -79,7 +83,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             query.awaitTermination()
         return 0
     counts = batch_publish.publish_polls(spark, polls.read_polls(spark, args.polls), args.topic_folder,
-                                         args.quarantine, servers=args.servers, topic_name=args.topic)
+                                         args.quarantine, args.report, servers=args.servers, topic_name=args.topic)
     counts.groupBy("good").sum("arrivals").show()
     return 0
 

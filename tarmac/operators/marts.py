@@ -60,17 +60,27 @@ def delay_trend(latest: DataFrame, threshold: float | None = None) -> DataFrame:
 
 
 def delay_by_origin(latest: DataFrame, threshold: float | None = None) -> DataFrame:
-    """Per origin airport: greatest name, flights, delayed flights, mean and largest delay.
+    """Per origin airport: greatest name, flights, delayed flights, mean and largest delay."""
+    return _delay_by(latest, "origin_icao", "origin_name", threshold)
+
+
+def delay_by_airline(latest: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Per operating airline: greatest name, flights, delayed flights, mean and largest delay."""
+    return _delay_by(latest, "airline_icao", "airline_name", threshold)
+
+
+def _delay_by(latest: DataFrame, code: str, name: str, threshold: float | None) -> DataFrame:
+    """Delay summary per code with the greatest of its names; a NULL code is one group.
 
     The greatest name is a string maximum, which Spark can only aggregate by
     sorting. So the latest rows are first reduced with hash aggregation per
-    (origin, name), carrying counts, delay sums and maxima; the small result
-    is then folded per origin, where the name maximum is cheap. Counts, sums
+    (code, name), carrying counts, delay sums and maxima; the small result
+    is then folded per code, where the name maximum is cheap. Counts, sums
     and maxima re-aggregate exactly, and the mean is the folded sum over the
     folded count.
     """
     d = _delayed(threshold)
-    per_name = latest.groupBy("origin_icao", "origin_name").agg(
+    per_name = latest.groupBy(code, name).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(d).alias("_late"),
         F.sum("delay_minutes").alias("_sum"),
@@ -78,8 +88,8 @@ def delay_by_origin(latest: DataFrame, threshold: float | None = None) -> DataFr
         F.max("delay_minutes").alias("_max"),
     )
     total, count = F.sum("_sum"), F.sum("_cnt")
-    return per_name.groupBy("origin_icao").agg(
-        F.max("origin_name").alias("origin_name"),
+    return per_name.groupBy(code).agg(
+        F.max(name).alias(name),
         F.sum("_n").cast("long").alias("total_flights"),
         F.sum("_late").cast("long").alias("delayed_flights"),
         round2(F.when(count > 0, total / count)).alias("avg_delay_minutes"),
@@ -212,6 +222,13 @@ FROM ({LATEST_ARRIVALS_SQL}) GROUP BY origin_icao
 """
 DELAY_BY_ORIGIN_15_SQL = DELAY_BY_ORIGIN_SQL.replace(_BUCKET, _OVER_15)
 
+DELAY_BY_AIRLINE_SQL = f"""
+SELECT airline_icao, max(airline_name) AS airline_name, {_sql_counts(_BUCKET)},
+  {_sql_round('avg(delay_minutes)')} AS avg_delay_minutes,
+  {_sql_round('max(delay_minutes)')} AS max_delay_minutes
+FROM ({LATEST_ARRIVALS_SQL}) GROUP BY airline_icao
+"""
+
 DELAY_BY_HOUR_SQL = f"""
 SELECT scheduled_arrival_date, scheduled_arrival_hour, {_sql_counts(_BUCKET)},
   {_sql_round('avg(delay_minutes)')} AS avg_delay_minutes,

@@ -11,7 +11,7 @@ send to a single reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import clean_key, nan_to_null
@@ -89,10 +89,21 @@ def stage(raw: DataFrame) -> DataFrame:
         "scheduled_arrival_utc", "revised_arrival_utc",
         nan_to_null("delay_minutes").alias("delay_minutes"),
         "ingested_at",
+        *_dates(),
+    )
+
+
+def _dates() -> list[Column]:
+    return [
         F.to_date("ingested_at").alias("ingested_date"),
         F.to_date("scheduled_arrival_utc").alias("scheduled_arrival_date"),
         F.hour("scheduled_arrival_utc").cast("long").alias("scheduled_arrival_hour"),
-    )
+    ]
+
+
+def with_dates(recent: DataFrame) -> DataFrame:
+    """The latest state from its dashboard table, which leaves out the UTC dates and hour."""
+    return recent.select("*", *_dates()).select(*STAGED_COLUMNS)
 
 
 def _newest_first(keys=FLIGHT_KEY, order=LATEST_ORDER):

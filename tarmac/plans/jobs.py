@@ -103,7 +103,7 @@ def publish_poll_snapshots(spark, tables_dir):
     from tarmac.plans.publish import publish_polls
 
     run = run_dir(spark, "publish")
-    publish_polls(spark, _polls(spark, tables_dir), f"{run}/topic", f"{run}/quarantine")
+    publish_polls(spark, _polls(spark, tables_dir), f"{run}/topic", f"{run}/quarantine", f"{run}/report")
     return topic.read_topic_values(spark, f"{run}/topic")
 
 
@@ -163,6 +163,10 @@ def delay_by_origin(spark, tables_dir):
     return marts.delay_by_origin(_latest(spark, tables_dir))
 
 
+def delay_by_airline(spark, tables_dir):
+    return marts.delay_by_airline(_latest(spark, tables_dir))
+
+
 def delay_by_hour(spark, tables_dir):
     return marts.delay_by_hour(_latest(spark, tables_dir))
 

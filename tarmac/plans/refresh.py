@@ -7,10 +7,10 @@ written even when a check fails; ``raise_on_failure`` turns a failed check
 into an error after the report is built.
 
 The latest state feeds all three marts and three checks, so it is computed
-once and written to the run's folder under the shared checkpoint directory
-instead of being recomputed (and reshuffled) per mart. A lost executor then
-costs a re-read, not a recomputation of the window over the whole raw table.
-The run removes that copy once the marts and the report are done.
+once: ``recent_arrivals`` holds it, is written first, and the rest is derived
+from what was written. A lost executor then costs a re-read, not a
+recomputation of the window over the whole raw table. After a refresh every
+mart can be queried in the session under its name.
 """
 
 from __future__ import annotations
@@ -37,20 +37,13 @@ class RefreshResult:
     marts: dict[str, str]
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint dir and read it back."""
-    path = path or run_dir(spark, label)
+    path = run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never one passed in by a caller)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def register_views(raw: DataFrame) -> dict[str, DataFrame]:
     """Define staging and latest as session views over ``raw`` (evaluated on read)."""
     staged = staging.stage(raw)
@@ -66,27 +59,25 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, threshold: float | N
     ensure_utc(spark)
     views = register_views(raw)
     staged = views["staging"]
-    latest_path = run_dir(spark, "latest")
-    latest = materialize(spark, views["latest_arrivals"], "latest", latest_path)
-
-    built = {
-        "recent_arrivals": staging.recent_arrivals(latest),
-        "delay_distribution": marts.delay_distribution(latest, threshold),
-        "delay_trend": marts.delay_trend(latest, threshold),
-    }
     written = {}
-    for name, df in built.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         written[name] = tables.replace_table(spark, df, f"{root.rstrip('/')}/{name}")
+        table = spark.read.parquet(written[name])
+        table.createOrReplaceTempView(name)
+        return table
+
+    recent = write("recent_arrivals", staging.recent_arrivals(views["latest_arrivals"]))
+    latest = staging.with_dates(recent)
     models = {
         "staging": staged,
         "latest_arrivals": latest,
-        **{name: spark.read.parquet(path) for name, path in written.items()},
+        "recent_arrivals": recent,
+        "delay_distribution": write("delay_distribution", marts.delay_distribution(latest, threshold)),
+        "delay_trend": write("delay_trend", marts.delay_trend(latest, threshold)),
     }
     checked = checks.run_checks(models)
-    # The report has one row per check; holding it lets the run remove its copy
-    # of the latest state, so scheduled refreshes do not pile copies up.
-    report = spark.createDataFrame(checked.collect(), checked.schema)
-    remove_own_folder(spark, latest_path)
+    report = spark.createDataFrame(checked.collect(), checked.schema)  # one row per check
     if raise_on_failure:
         failed = [r["check_id"] for r in report.where("NOT passed").select("check_id").collect()]
         if failed:

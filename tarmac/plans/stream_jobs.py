@@ -15,7 +15,7 @@ from tarmac.operators import staging
 from tarmac.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from tarmac.session import ensure_utc, run_dir, table_path
 from tarmac.sources import lake, polls, topic
-from tarmac.streaming import landing, publish, state
+from tarmac.streaming import daily_marts, landing, publish, state
 from tarmac.streaming.common import AVAILABLE_NOW, run_to_end
 
 
@@ -90,15 +90,20 @@ def stream_latest_from_topic(spark, tables_dir):
     return _latest_from(spark, staging.stage(decoded), "latest_from_topic")
 
 
-def stream_delay_by_origin(spark, tables_dir):
-    run = run_dir(spark, "origin_mart")
+def _marts_from_raw(spark, tables_dir) -> str:
+    run = run_dir(spark, "streamed_marts")
     staged = staging.stage(_raw_stream(spark, tables_dir))
-    run_to_end(state.maintain_mart(staged, "origin", f"{run}/mart", f"{run}/checkpoint", AVAILABLE_NOW))
-    return state.read_origin_mart(spark, f"{run}/mart")
+    run_to_end(daily_marts.maintain_marts(staged, f"{run}/marts", f"{run}/checkpoint", AVAILABLE_NOW))
+    return f"{run}/marts"
+
+
+def stream_delay_by_origin(spark, tables_dir):
+    return daily_marts.read_origin_mart(spark, _marts_from_raw(spark, tables_dir))
 
 
 def stream_delay_by_hour(spark, tables_dir):
-    run = run_dir(spark, "hour_mart")
-    staged = staging.stage(_raw_stream(spark, tables_dir))
-    run_to_end(state.maintain_mart(staged, "hour", f"{run}/mart", f"{run}/checkpoint", AVAILABLE_NOW))
-    return state.read_hour_mart(spark, f"{run}/mart")
+    return daily_marts.read_hour_mart(spark, _marts_from_raw(spark, tables_dir))
+
+
+def stream_currently_delayed(spark, tables_dir):
+    return daily_marts.read_currently_delayed(spark, _marts_from_raw(spark, tables_dir))

@@ -87,14 +87,22 @@ def load_lake_lines(lake_lines: DataFrame, extra_text: tuple[str, ...] = (), str
     return parse_lines(committed_lines(lake_lines), extra_text=extra_text, strict=strict, keep=keep)
 
 
-def read_lake(spark: SparkSession, path: str, extra_text: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
-    """Typed rows of a lake folder written by the landing stream.
+def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a lake folder written by the landing stream, with their file.
 
     Reading the folder (not a glob) goes through the stream's commit log, so
     files still being written are not visible.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    return parse_lines(lines, extra_text=extra_text, strict=strict)
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("lake_file"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+    )
+
+
+def read_lake(spark: SparkSession, path: str, extra_text: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
+    """Typed rows of a lake folder written by the landing stream."""
+    return parse_lines(folder_lines(spark, path), extra_text=extra_text, strict=strict)
 
 
 def clustered(raw: DataFrame) -> DataFrame:

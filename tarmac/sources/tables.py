@@ -44,6 +44,23 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None if name is None else f"{root.rstrip('/')}/{name}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job created itself (never one passed in by a caller)."""
+    fs, target = _file_system(spark, path)
+    fs.delete(target, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root`` and publish it."""

@@ -1,6 +1,6 @@
-"""Continuously maintained latest state and marts.
+"""Continuously maintained latest state of every flight.
 
-**Latest state.** A streaming aggregation keeps, per flight, the greatest
+A streaming aggregation keeps, per flight, the greatest
 ``struct(ingested_at, status, ..., delay_minutes, ...)``: struct order is the
 newest-first order of the batch job with NULL lowest, so a late row with an
 older ``ingested_at`` never replaces a newer one, and a resent row changes
@@ -8,40 +8,22 @@ nothing. The aggregate runs in update mode; each micro-batch's changed
 flights are appended to a changelog table under the batch id, and the state
 table is the changelog's newest row per flight. State lives in Spark's
 checkpointed state store, so a restart keeps it.
-
-**Marts.** A flight whose newer snapshot arrives must leave its old figures,
-and maxima cannot be un-added. A stateful operator keeps each flight's
-current row and emits signed changes (-1 for the row it replaces, +1 for the
-new one). Each micro-batch folds those changes into small per-group tables:
-totals and sums per group, and per-value counts for the maximum delay and the
-greatest origin name. These tables are one small version per batch, built
-from the version of the previous batch, so a replayed batch rebuilds the same
-version rather than applying its changes twice.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tarmac.functions.expressions import round2
 from tarmac.operators.staging import latest_per_key
-from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER, STAGED, STAGED_COLUMNS
+from tarmac.schemas import FLIGHT_KEY, LATEST_ORDER, STAGED_COLUMNS
 from tarmac.sources import tables
 from tarmac.streaming.common import LANDING_TRIGGER
 
 _REST = tuple(c for c in STAGED_COLUMNS if c not in FLIGHT_KEY and c not in LATEST_ORDER)
 
 
-# --- latest state ---------------------------------------------------------
-
 def latest_state_updates(staged: DataFrame) -> DataFrame:
     """Streaming aggregate: the newest row per flight, emitted when it changes."""
     best = F.max(F.struct(*LATEST_ORDER, *_REST)).alias("_best")
@@ -96,210 +78,3 @@ def compact_latest_state(spark: SparkSession, changelog_path: str, base_root: st
     previous = tables.current_version(spark, base_root)
     rows = log if previous is None else spark.read.parquet(previous).unionByName(log)
     return tables.replace_table(spark, _resolve(rows), base_root)
-
-
-# --- signed changes of the latest state -----------------------------------
-
-SIGNED = StructType([StructField("sign", IntegerType(), False)] + list(STAGED.fields))
-
-
-def _py(v):
-    """A plain Python value for the state store (NULL for NaN/NaT)."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, np.floating):
-        return None if np.isnan(v) else float(v)
-    return v
-
-
-_ORDER_IDX = tuple(STAGED_COLUMNS.index(c) for c in LATEST_ORDER)
-# Integer columns arrive as floats in pandas when a batch holds NULLs.
-_LONG_IDX = tuple(i for i, f in enumerate(STAGED.fields) if isinstance(f.dataType, LongType))
-
-
-def _rank_key(row: tuple) -> tuple:
-    """Newest-first rank of a row: greater wins, NULL lowest in every column."""
-    return tuple((row[i] is not None, row[i] if row[i] is not None else 0) for i in _ORDER_IDX)
-
-
-_COLUMNS = list(STAGED_COLUMNS)
-
-
-def _advance(key, frames, state):
-    """Pick a flight's newest row among its new rows and its stored row; emit changes."""
-    best, best_key = None, None
-    for pdf in frames:
-        # Only the running best row is kept, so a flight with many rows in one
-        # micro-batch streams through in bounded memory.
-        for values in pdf[_COLUMNS].to_numpy(dtype=object).tolist():
-            row = [_py(v) for v in values]
-            for i in _LONG_IDX:
-                if row[i] is not None:
-                    row[i] = int(row[i])
-            row = tuple(row)
-            k = _rank_key(row)
-            if best_key is None or k > best_key:
-                best, best_key = row, k
-    old = tuple(state.get) if state.exists else None
-    if old is not None and _rank_key(old) >= _rank_key(best):
-        return
-    state.update(best)
-    rows = [best] if old is None else [best, old]
-    out = {"sign": [1] if old is None else [1, -1]}
-    for i, c in enumerate(_COLUMNS):
-        out[c] = [r[i] for r in rows]
-    yield pd.DataFrame(out)
-
-
-def latest_changes(staged: DataFrame) -> DataFrame:
-    """Signed changes of every flight's latest row (+1 new row, -1 the row it replaces)."""
-    return staged.groupBy(*FLIGHT_KEY).applyInPandasWithState(
-        _advance, SIGNED, STAGED, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-# --- marts maintained from signed changes ---------------------------------
-
-def _signed(c):
-    return F.col("sign") * c
-
-
-def _delayed():
-    """1 for a delayed row, else 0 (a NULL bucket is not delayed)."""
-    return F.coalesce(F.col("status_bucket") == F.lit("delayed"), F.lit(False)).cast("int")
-
-
-def _fold(spark: SparkSession, base: DataFrame | None, delta: DataFrame, keys, sums) -> DataFrame:
-    parts = delta if base is None else base.unionByName(delta)
-    return parts.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
-
-
-class _Versioned:
-    """Small per-batch tables: ``b<batch_id>`` versions under one root per table."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def base(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        log_path = f"{self.path(name)}/{tables.PUBLISHED}"
-        try:
-            log = spark.read.text(log_path)
-        except Exception:
-            return None
-        prev = log.where(F.col("value") < F.lit(f"b{batch_id:012d}")).agg(F.max("value")).first()[0]
-        return None if prev is None else spark.read.parquet(f"{self.path(name)}/{prev}")
-
-    def write(self, spark: SparkSession, name: str, batch_id: int, df: DataFrame) -> None:
-        version = f"b{batch_id:012d}-{datetime.now(timezone.utc).strftime('%H%M%S%f')}"
-        path = f"{self.path(name)}/{version}"
-        df.write.parquet(path)
-        tables.publish(spark, self.path(name), path)
-
-    def current(self, spark: SparkSession, name: str) -> DataFrame:
-        return tables.read_current(spark, self.path(name))
-
-
-_ORIGIN_SUMS = ("total_flights", "delayed_flights", "delay_sum", "delay_count")
-_HOUR_SUMS = ("total_flights", "delayed_flights", "delay_sum", "delay_count",
-              "delayed_delay_sum", "delayed_delay_count")
-
-
-def _origin_batch(store: _Versioned):
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.persist()
-        d = F.col("delay_minutes")
-        totals = changes.groupBy("origin_icao").agg(
-            F.sum("sign").alias("total_flights"),
-            F.sum(_signed(_delayed())).alias("delayed_flights"),
-            F.sum(F.when(d.isNotNull(), _signed(d)).otherwise(F.lit(0.0))).alias("delay_sum"),
-            F.sum(F.when(d.isNotNull(), F.col("sign")).otherwise(F.lit(0))).alias("delay_count"),
-        )
-        delays = changes.where(d.isNotNull()).groupBy("origin_icao", "delay_minutes").agg(F.sum("sign").alias("n"))
-        names = changes.where(F.col("origin_name").isNotNull()).groupBy("origin_icao", "origin_name") \
-            .agg(F.sum("sign").alias("n"))
-        for name, df, keys, sums in (
-            ("totals", totals, ("origin_icao",), _ORIGIN_SUMS),
-            ("delays", delays, ("origin_icao", "delay_minutes"), ("n",)),
-            ("names", names, ("origin_icao", "origin_name"), ("n",)),
-        ):
-            folded = _fold(spark, store.base(spark, name, batch_id), df, keys, sums)
-            keep = F.col("total_flights") != 0 if name == "totals" else F.col("n") != 0
-            store.write(spark, name, batch_id, folded.where(keep))
-        changes.unpersist()
-    return apply
-
-
-def read_origin_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-origin delay summary from the maintained tables."""
-    store = _Versioned(root)
-    totals = store.current(spark, "totals")
-    top = store.current(spark, "delays").groupBy("origin_icao").agg(F.max("delay_minutes").alias("_max"))
-    names = store.current(spark, "names").groupBy("origin_icao").agg(F.max("origin_name").alias("origin_name"))
-    joined = totals.join(top, totals.origin_icao.eqNullSafe(top.origin_icao), "left").drop(top.origin_icao) \
-        .join(names, totals.origin_icao.eqNullSafe(names.origin_icao), "left").drop(names.origin_icao)
-    return joined.select(
-        "origin_icao", "origin_name",
-        F.col("total_flights").cast("long").alias("total_flights"),
-        F.col("delayed_flights").cast("long").alias("delayed_flights"),
-        round2(F.when(F.col("delay_count") > 0, F.col("delay_sum") / F.col("delay_count"))).alias("avg_delay_minutes"),
-        round2(F.col("_max")).alias("max_delay_minutes"),
-    )
-
-
-def _hour_batch(store: _Versioned):
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        d = F.col("delay_minutes")
-        late = _delayed() == 1
-        delta = changes.groupBy("scheduled_arrival_date", "scheduled_arrival_hour").agg(
-            F.sum("sign").alias("total_flights"),
-            F.sum(_signed(_delayed())).alias("delayed_flights"),
-            F.sum(F.when(d.isNotNull(), _signed(d)).otherwise(F.lit(0.0))).alias("delay_sum"),
-            F.sum(F.when(d.isNotNull(), F.col("sign")).otherwise(F.lit(0))).alias("delay_count"),
-            F.sum(F.when(d.isNotNull() & late, _signed(d)).otherwise(F.lit(0.0))).alias("delayed_delay_sum"),
-            F.sum(F.when(d.isNotNull() & late, F.col("sign")).otherwise(F.lit(0))).alias("delayed_delay_count"),
-        )
-        keys = ("scheduled_arrival_date", "scheduled_arrival_hour")
-        folded = _fold(spark, store.base(spark, "totals", batch_id), delta, keys, _HOUR_SUMS)
-        store.write(spark, "totals", batch_id, folded.where(F.col("total_flights") != 0))
-    return apply
-
-
-def read_hour_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Current hourly delay trend from the maintained table."""
-    t = _Versioned(root).current(spark, "totals")
-
-    def mean(total: str, count: str):
-        return round2(F.when(F.col(count) > 0, F.col(total) / F.col(count)))
-
-    return t.select(
-        "scheduled_arrival_date", "scheduled_arrival_hour",
-        F.col("total_flights").cast("long").alias("total_flights"),
-        F.col("delayed_flights").cast("long").alias("delayed_flights"),
-        mean("delay_sum", "delay_count").alias("avg_delay_minutes"),
-        mean("delayed_delay_sum", "delayed_delay_count").alias("avg_delayed_flight_minutes"),
-    )
-
-
-def maintain_mart(staged: DataFrame, kind: str, root: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Start a query keeping the ``origin`` or ``hour`` mart current under ``root``."""
-    store = _Versioned(root)
-    fn = {"origin": _origin_batch, "hour": _hour_batch}[kind](store)
-    return (
-        latest_changes(staged).writeStream.outputMode("append")
-        .foreachBatch(fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or LANDING_TRIGGER))
-        .start()
-    )

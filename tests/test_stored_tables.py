@@ -26,6 +26,8 @@ SQL = {
     "delay_trend_15": marts.DELAY_TREND_15_SQL,
     "delay_by_origin": marts.DELAY_BY_ORIGIN_SQL,
     "delay_by_origin_15": marts.DELAY_BY_ORIGIN_15_SQL,
+    "delay_by_airline": marts.DELAY_BY_AIRLINE_SQL,
+    "stream_currently_delayed": marts.CURRENTLY_DELAYED_SQL,
     "delay_by_hour": marts.DELAY_BY_HOUR_SQL,
     "delay_by_day": marts.DELAY_BY_DAY_SQL,
     "latest_buckets_15": marts.LATEST_BUCKETS_15_SQL,

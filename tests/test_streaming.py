@@ -4,14 +4,16 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import bag, json_bag
+from tarmac import cli
 from tarmac.functions import wire
-from tarmac.operators import marts, staging
+from tarmac.operators import lake_ops, marts, staging
 from tarmac.plans import jobs, stream_jobs
 from tarmac.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from tarmac.sources import lake, topic
-from tarmac.streaming import landing, state
+from tarmac.streaming import daily_marts, landing, state
 from tarmac.streaming.common import AVAILABLE_NOW, run_to_end
 
 UTC = dt.timezone.utc
@@ -71,18 +73,56 @@ def test_latest_state_stream_equals_batch_and_survives_restart(spark, scratch):
         staging.latest_arrivals(spark.createDataFrame(more, SNAPSHOT)).collect())
 
 
-def test_origin_and_hour_marts_follow_moving_flights(spark, scratch):
-    for kind, batch_mart, reader in (("origin", marts.delay_by_origin, state.read_origin_mart),
-                                     ("hour", marts.delay_by_hour, state.read_hour_mart)):
-        src, root, ck = f"{scratch}/{kind}/in", f"{scratch}/{kind}/mart", f"{scratch}/{kind}/ck"
-        drop_files(spark, src, BATCHES[:1])
-        run_to_end(state.maintain_mart(staged_stream(spark, src), kind, root, ck, AVAILABLE_NOW))
-        drop_files(spark, src, BATCHES[1:])
-        run_to_end(state.maintain_mart(staged_stream(spark, src), kind, root, ck, AVAILABLE_NOW))
-        run_to_end(state.maintain_mart(staged_stream(spark, src), kind, root, ck, AVAILABLE_NOW))
-        expected = batch_mart(staging.latest_arrivals(all_rows(spark)))
-        got = reader(spark, root).select(*expected.columns)
-        assert bag(got.collect()) == bag(expected.collect()), kind
+def test_marts_follow_moving_flights_over_batches_and_restarts(spark, scratch):
+    src, root, ck = f"{scratch}/in", f"{scratch}/marts", f"{scratch}/ck"
+
+    def run():
+        run_to_end(daily_marts.maintain_marts(staged_stream(spark, src), root, ck, AVAILABLE_NOW))
+
+    def check(batches):
+        latest = staging.latest_arrivals(spark.createDataFrame([r for b in batches for r in b], SNAPSHOT))
+        for expected, got in ((marts.delay_by_origin(latest), daily_marts.read_origin_mart(spark, root)),
+                              (marts.delay_by_hour(latest), daily_marts.read_hour_mart(spark, root)),
+                              (marts.currently_delayed(latest, latest.agg(F.max("ingested_at")).scalar()),
+                               daily_marts.read_currently_delayed(spark, root))):
+            assert bag(got.select(*expected.columns).collect()) == bag(expected.collect())
+
+    drop_files(spark, src, BATCHES[:1])
+    run()
+    check(BATCHES[:1])
+    drop_files(spark, src, BATCHES[1:])
+    run()
+    check(BATCHES)
+    run()
+    check(BATCHES)
+    landed = [("QX 1", "arrived", "Qair", "Bton", S, S, "QBBB", "QQQ", 30.0, "delayed", at(9))]
+    merge = daily_marts._merge_into(root)
+    for _ in range(2):  # a micro-batch that runs again after a failure
+        merge(staging.stage(spark.createDataFrame(landed, SNAPSHOT)), 99)
+        check([*BATCHES, landed])
+    assert "QX 1" not in {r.flight_number for r in daily_marts.read_currently_delayed(spark, root).collect()}
+
+
+def test_from_topic_through_the_landed_lake_to_marts(spark, scratch, sf001):
+    from tarmac.sources import polls as poll_source
+
+    stream = poll_source.stream_table(spark, f"{sf001}/topic_messages.parquet", topic.DUMP_SCHEMA)
+    run_to_end(landing.land(stream, f"{scratch}/lake", f"{scratch}/ck", AVAILABLE_NOW))
+    assert cli.main(["scheduled-refresh", "--lake", f"{scratch}/lake", "--root", f"{scratch}/warehouse"], spark) == 0
+    latest = staging.latest_arrivals(jobs.decode_wire_messages(spark, sf001).select(*SNAPSHOT_COLUMNS))
+    assert bag(spark.sql("SELECT * FROM delay_trend").collect()) == bag(marts.delay_trend(latest).collect())
+    lake_ops.compact(spark, lake.folder_lines(spark, f"{scratch}/lake"), f"{scratch}/compacted")
+    assert lake_ops.read_compacted(spark, f"{scratch}/compacted").count() == lake.read_lake(spark, f"{scratch}/lake").count()
+
+
+def test_batch_publisher_keeps_its_report(spark, scratch):
+    from helpers import polls_frame
+    from tarmac.plans.publish import publish_polls
+    from tarmac.sources import tables
+
+    frame = polls_frame(spark, ['{"arrivals": [{"number": "QX 1"}, {"number": "QX 2"}]}', '{"arrivals": []}', "{"])
+    publish_polls(spark, frame, f"{scratch}/topic", f"{scratch}/bad", f"{scratch}/report")
+    assert {r.poll_id: r.arrivals for r in tables.read_current(spark, f"{scratch}/report").collect()} == {1: 2, 2: 0, 3: 0}
 
 
 def test_landing_restart_lands_each_message_once(spark, scratch):
