@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import (
@@ -30,6 +30,7 @@ from tarmac.functions.expressions import (
 from tarmac.functions.wire import encode_value
 from tarmac.operators.staging import recent_arrivals_sql
 from tarmac.schemas import ARRIVAL_ELEMENT, POLL_PAYLOAD, SNAPSHOT_COLUMNS
+from tarmac.session import shared_dir
 
 GOOD_STATUSES = (200, 204)
 
@@ -221,7 +222,7 @@ def in_poll_window(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 
 
 def select_flight_classes(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                          drop_codeshares: bool = True) -> DataFrame:
+                          drop_codeshares: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Snapshots of the request's flight classes: codeshare listings are dropped.
 
     Cancelled, cargo, private and airline-less arrivals stay; a missing
@@ -232,19 +233,59 @@ def select_flight_classes(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD
         elements = elements.where(
             F.col("e.codeshareStatus").isNull() | (F.col("e.codeshareStatus") != F.lit("IsCodeshared"))
         )
-    return normalize_elements(elements, threshold)
+    return normalize_elements(elements, threshold, carry=carry)
 
 
-def poll_counts(polls: DataFrame) -> DataFrame:
+def poll_counts(polls: DataFrame, drop_codeshares: bool = False) -> DataFrame:
     """Per poll: usable or not, and how many snapshots it produced (0 included)."""
     c = classify_polls(polls)
-    n = F.when(F.col("good") & F.col("_payload.value.arrivals").isNotNull(), F.size("_payload.value.arrivals"))
+    arrivals = F.col("_payload.value.arrivals")
+    if drop_codeshares:
+        arrivals = F.filter(arrivals, lambda e: ~F.get_json_object(e, "$.codeshareStatus").eqNullSafe("IsCodeshared"))
+    n = F.when(F.col("good") & arrivals.isNotNull(), F.size(arrivals))
     return c.select(
         "poll_id", "airport_icao", "polled_at", "http_status", "good",
         F.coalesce(n, F.lit(0)).cast("long").alias("arrivals"),
     )
 
 
+def monitoring_gaps(polls: DataFrame) -> DataFrame:
+    """Stretches of time between an airport's polls that no request window covers.
+
+    A good poll covers its request window, bounds included. ``failed_polls``
+    counts the airport's bad polls within the gap. Polls are taken in order of
+    the time from which they cover; a gap opens where one starts after all earlier
+    windows have ended. A busy airport is split by day, and each day takes the
+    end of the earlier days' coverage from a table with one row per day.
+    """
+    shared_dir(polls.sparkSession)
+    half = F.make_dt_interval(mins=poll_window_half_width(F.col("interval_s")))
+    at = F.when(F.col("good"), F.col("polled_at") - half).otherwise(F.col("polled_at"))
+    # Stored once: these few columns are read twice, and parsing the bodies is the costly part.
+    events = (
+        classify_polls(polls)
+        .select("airport_icao", "good", at.alias("at"), F.when(F.col("good"), F.col("polled_at") + half).alias("until"))
+        .withColumn("day", F.to_date("at"))
+        .checkpoint()
+    )
+    days = Window.partitionBy("airport_icao").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy("airport_icao", "day").agg(F.max("until").alias("until"))
+    earlier = earlier.select("airport_icao", "day", F.max("until").over(days).alias("before"))
+    # A failed poll at the very end of a gap still belongs to it, so it goes before the good one.
+    within = Window.partitionBy("airport_icao", "day").orderBy("at", "good").rowsBetween(Window.unboundedPreceding, -1)
+    covered = events.withColumn("last", F.max("until").over(within)).join(earlier, ["airport_icao", "day"])
+    opened = covered.withColumn("gap_start", F.greatest("last", "before")).where(
+        (F.col("at") > F.col("gap_start")) | (~F.col("good") & (F.col("at") == F.col("gap_start")))
+    )
+    return (
+        opened.groupBy("airport_icao", "gap_start")
+        .agg(F.min(F.when(F.col("good"), F.col("at"))).alias("gap_end"), F.count_if(~F.col("good")).alias("failed_polls"))
+        .where(F.col("gap_end").isNotNull())
+        .select("airport_icao", "gap_start", "gap_end",
+                delay_minutes(F.col("gap_end"), F.col("gap_start")).alias("gap_minutes"), "failed_polls")
+    )
+
+
 def status_mapping_counts(polls: DataFrame, mapping: Mapping[str, str] = STATUS_MAP) -> DataFrame:
     """How many listed arrivals carry each raw status text, and what it maps to."""
     raw = F.col("e.status")
@@ -377,3 +418,18 @@ WHERE coalesce(json_extract_string(a.e, '$.codeshareStatus') <> 'IsCodeshared',
 """
 
 POLLS_TO_RECENT_ARRIVALS_SQL = recent_arrivals_sql(f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ({NORMALIZE_POLLS_SQL})")
+
+MONITORING_GAPS_SQL = f"""
+WITH polls AS (
+  SELECT airport_icao, polled_at AT TIME ZONE 'UTC' AS polled_at, {_SQL_GOOD} AS good,
+    to_minutes(CAST(greatest(5, ceil(interval_s / 60.0)) AS BIGINT)) AS half
+  FROM poll_responses),
+gaps AS (
+  SELECT airport_icao, polled_at - half AS gap_end, max(polled_at + half) OVER (
+    PARTITION BY airport_icao ORDER BY polled_at - half ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+  FROM polls WHERE good)
+SELECT airport_icao, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes,
+  (SELECT count(*) FROM polls p WHERE NOT p.good AND p.airport_icao = gaps.airport_icao
+     AND p.polled_at BETWEEN gap_start AND gap_end) AS failed_polls
+FROM gaps WHERE gap_end > gap_start
+"""

@@ -69,7 +69,13 @@ def delay_by_airline(latest: DataFrame, threshold: float | None = None) -> DataF
     return _delay_by(latest, "airline_icao", "airline_name", threshold)
 
 
-def _delay_by(latest: DataFrame, code: str, name: str, threshold: float | None) -> DataFrame:
+def delay_by_airport_and_origin(latest: DataFrame, threshold: float | None = None) -> DataFrame:
+    """The summary of ``delay_by_origin`` for each destination, from latest rows with ``airport_icao``."""
+    return _delay_by(latest, "origin_icao", "origin_name", threshold, within=("airport_icao",))
+
+
+def _delay_by(latest: DataFrame, code: str, name: str, threshold: float | None,
+              within: tuple[str, ...] = ()) -> DataFrame:
     """Delay summary per code with the greatest of its names; a NULL code is one group.
 
     The greatest name is a string maximum, which Spark can only aggregate by
@@ -80,7 +86,7 @@ def _delay_by(latest: DataFrame, code: str, name: str, threshold: float | None)
     folded count.
     """
     d = _delayed(threshold)
-    per_name = latest.groupBy(code, name).agg(
+    per_name = latest.groupBy(*within, code, name).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(d).alias("_late"),
         F.sum("delay_minutes").alias("_sum"),
@@ -88,7 +94,7 @@ def _delay_by(latest: DataFrame, code: str, name: str, threshold: float | None)
         F.max("delay_minutes").alias("_max"),
     )
     total, count = F.sum("_sum"), F.sum("_cnt")
-    return per_name.groupBy(code).agg(
+    return per_name.groupBy(*within, code).agg(
         F.max(name).alias(name),
         F.sum("_n").cast("long").alias("total_flights"),
         F.sum("_late").cast("long").alias("delayed_flights"),

@@ -79,8 +79,11 @@ def recent_arrivals_sql(rows_sql: str) -> str:
     return over_rows_sql(RECENT_ARRIVALS_SQL, rows_sql)
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """Trim flight numbers, lower-case status and bucket, NaN-free delay, UTC date/hour."""
+def stage(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Trim flight numbers, lower-case status and bucket, NaN-free delay, UTC date/hour.
+
+    The columns named in ``carry`` are passed on as they are.
+    """
     return raw.select(
         clean_key("flight_number").alias("flight_number"),
         F.lower("status").alias("status"),
@@ -90,6 +93,7 @@ def stage(raw: DataFrame) -> DataFrame:
         nan_to_null("delay_minutes").alias("delay_minutes"),
         "ingested_at",
         *_dates(),
+        *carry,
     )
 
 
@@ -114,7 +118,7 @@ def _newest_first(keys=FLIGHT_KEY, order=LATEST_ORDER):
 _RUN = 1000
 
 
-def _null_safe_key(keys) -> tuple[list, list]:
+def null_safe_key(keys) -> tuple[list, list]:
     """Non-null columns equivalent to ``keys`` with NULL equal to NULL, and their names.
 
     Plain equality on them partitions, groups and joins like null-safe
@@ -142,7 +146,7 @@ def rank_snapshots(staged: DataFrame, keys=FLIGHT_KEY, order=LATEST_ORDER) -> Da
     """
     cols = staged.columns
     shared_dir(staged.sparkSession)
-    kcols, knames = _null_safe_key(keys)
+    kcols, knames = null_safe_key(keys)
     newest_first = [F.col(c).desc_nulls_last() for c in order]
     distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).select("*", *kcols)
     ranged = (distinct.repartitionByRange(*knames, *newest_first)

@@ -9,14 +9,15 @@ back.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import wire
 from tarmac.functions.expressions import DOCUMENTED_THRESHOLD
-from tarmac.operators import checks, ingest, lake_ops, marts, staging
+from tarmac.operators import checks, codes, history, ingest, lake_ops, marts, staging
+from tarmac.plans import airports, incremental
 from tarmac.plans import refresh as refresh_plan
 from tarmac.schemas import IATA_COLUMNS, SNAPSHOT_COLUMNS, STAGED_COLUMNS
 from tarmac.session import ensure_utc, read_table, run_dir
@@ -83,6 +84,15 @@ def poll_arrival_counts(spark, tables_dir):
     return ingest.poll_counts(_polls(spark, tables_dir))
 
 
+def monitoring_gaps(spark, tables_dir):
+    return ingest.monitoring_gaps(_polls(spark, tables_dir))
+
+
+def multi_airport_marts(spark, tables_dir):
+    """Delay per destination airport and origin, from the polls of all airports."""
+    return airports.refresh_airports(spark, _polls(spark, tables_dir), run_dir(spark, "airports"))
+
+
 def parse_poll_times(spark, tables_dir):
     return ingest.parse_times(_polls(spark, tables_dir))
 
@@ -143,6 +153,10 @@ def rank_snapshots(spark, tables_dir):
     return staging.rank_snapshots(_staged(spark, tables_dir)).select(*STAGED_COLUMNS, "row_num")
 
 
+def flight_change_history(spark, tables_dir):
+    return history.flight_changes(_staged(spark, tables_dir))
+
+
 def latest_arrivals(spark, tables_dir):
     return _latest(spark, tables_dir)
 
@@ -290,6 +304,23 @@ def load_lake_with_iata(spark, tables_dir):
     return tables.read_current(spark, root).select(*cols)
 
 
+def backfill_iata_codes(spark, tables_dir):
+    """Raw table with IATA codes, replaced by one in which older rows have them too."""
+    root = run_dir(spark, "raw_iata")
+    refresh_plan.reload_raw(spark, _lake_lines(spark, tables_dir), root, extra_text=IATA_COLUMNS)
+    raw = tables.read_current(spark, root)
+    lake.write_raw(spark, codes.fill_iata_codes(raw), root)
+    return tables.read_current(spark, root, schema=raw.schema)
+
+
+def incremental_mart_refresh(spark, tables_dir, since=datetime(2026, 3, 1, tzinfo=timezone.utc)):
+    """Delay trend after two refreshes: one of the files closed before ``since``, one of all newer ones."""
+    root, lines = run_dir(spark, "incremental"), _lake_lines(spark, tables_dir)
+    incremental.refresh_new_files(spark, lines.where(F.col("file_modified_at") < F.lit(since)), root)
+    incremental.refresh_new_files(spark, lines, root)
+    return incremental.read_mart(spark, root, "delay_trend")
+
+
 def incremental_raw_load(spark, tables_dir, days=DEFAULT_DAYS):
     """Current raw table replaced in the chosen day partitions only, from the lake."""
     ensure_utc(spark)

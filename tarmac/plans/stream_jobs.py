@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import staging
+from tarmac.plans.refresh import scheduled_refresh
 from tarmac.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from tarmac.session import ensure_utc, run_dir, table_path
 from tarmac.sources import lake, polls, topic
@@ -42,6 +43,14 @@ def land_topic_to_lake(spark, tables_dir):
     return lake.read_lake(spark, f"{run}/lake").select(*SNAPSHOT_COLUMNS)
 
 
+def topic_to_dashboard_marts(spark, tables_dir):
+    """Topic to lake to warehouse; returns the delay distribution, read by its name."""
+    run = run_dir(spark, "topic_to_marts")
+    run_to_end(landing.land(_topic_stream(spark, tables_dir), f"{run}/lake", f"{run}/checkpoint", AVAILABLE_NOW))
+    scheduled_refresh(spark, lake.folder_lines(spark, f"{run}/lake"), f"{run}/warehouse")
+    return spark.table("delay_distribution")
+
+
 def stream_quarantine_bad_messages(spark, tables_dir):
     run = run_dir(spark, "landing")
     messages = _topic_stream(spark, tables_dir)

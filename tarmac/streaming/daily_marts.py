@@ -49,7 +49,7 @@ def _figures(latest: DataFrame) -> DataFrame:
     )
 
 
-def _current(spark: SparkSession, root: str, before: int | None = None) -> dict[date | None, str]:
+def current_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[date | None, str]:
     """Newest version of every day, of micro-batches earlier than ``before`` if given."""
     if not tables.exists(spark, f"{root}/versions"):
         return {}
@@ -63,17 +63,19 @@ def _batch_name(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def _folder(root: str, table: str, version: str, day: date | None) -> str:
+def day_folder(root: str, table: str, version: str, day: date | None) -> str:
     return f"{root}/{table}/{version}/day={day or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def _read(spark: SparkSession, root: str, table: str, days: dict[date | None, str], schema) -> DataFrame:
-    paths = [_folder(root, table, version, day) for day, version in days.items()]
+def read_days(spark: SparkSession, root: str, table: str, days: dict[date | None, str], schema) -> DataFrame:
+    """Rows of the given days, each from its given version."""
+    paths = [day_folder(root, table, version, day) for day, version in days.items()]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.withColumn("day", F.col("scheduled_arrival_date")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+def write_days(df: DataFrame, path: str, day: str = "scheduled_arrival_date") -> None:
+    """Write ``df`` with a folder for each date of the column ``day``."""
+    df.withColumn("day", F.to_date(day)).hint("rebalance", "day").write.partitionBy("day").parquet(path)
 
 
 def _merge_into(root: str):
@@ -88,18 +90,18 @@ def _merge_into(root: str):
             days = {r[0] for r in new.select("scheduled_arrival_date").distinct().collect()}
             if not days:
                 return
-            held = {day: v for day, v in _current(spark, root, batch_id).items() if day in days}
+            held = {day: v for day, v in current_versions(spark, root, batch_id).items() if day in days}
             stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
             version = f"{_batch_name(batch_id)}-{stamp}-{uuid.uuid4().hex[:8]}"
-            _write(latest_per_key(_read(spark, root, "latest", held, STAGED).unionByName(new)), f"{root}/latest/{version}")
+            write_days(latest_per_key(read_days(spark, root, "latest", held, STAGED).unionByName(new)), f"{root}/latest/{version}")
         finally:
             new.unpersist()
         written = dict.fromkeys(days, version)
-        _write(_figures(_read(spark, root, "latest", written, STAGED)), f"{root}/figures/{version}")
+        write_days(_figures(read_days(spark, root, "latest", written, STAGED)), f"{root}/figures/{version}")
         spark.createDataFrame([(version, day) for day in days], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
 
         own.add(version)
-        replaced.append([_folder(root, t, v, day) for t in ("latest", "figures") for day, v in held.items() if v in own])
+        replaced.append([day_folder(root, t, v, day) for t in ("latest", "figures") for day, v in held.items() if v in own])
         if len(replaced) > KEPT_BATCHES:
             for path in replaced.popleft():
                 tables.remove_own_folder(spark, path)
@@ -119,7 +121,7 @@ def maintain_marts(staged: DataFrame, root: str, checkpoint: str, trigger: dict
 
 
 def _all_figures(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "figures", _current(spark, root), FIGURES)
+    return read_days(spark, root, "figures", current_versions(spark, root), FIGURES)
 
 
 def _mean(total: str, count: str):
@@ -152,10 +154,10 @@ def read_currently_delayed(spark: SparkSession, root: str, hours: int = 2) -> Da
 
     Only the days that this window touches are read.
     """
-    days = _current(spark, root)
-    as_of = _read(spark, root, "figures", days, FIGURES).agg(F.unix_micros(F.max("newest")).alias("at"), F.to_date(F.max("newest")).alias("day")).first()
+    days = current_versions(spark, root)
+    as_of = read_days(spark, root, "figures", days, FIGURES).agg(F.unix_micros(F.max("newest")).alias("at"), F.to_date(F.max("newest")).alias("day")).first()
     if as_of["at"] is None:
         return spark.createDataFrame([], STAGED).select(*RECENT_COLUMNS)
     reach = timedelta(days=1 + hours // 24)
     near = {day: v for day, v in days.items() if day is not None and abs(day - as_of["day"]) <= reach}
-    return marts.currently_delayed(_read(spark, root, "latest", near, STAGED), F.timestamp_micros(F.lit(as_of["at"])), hours, hours)
+    return marts.currently_delayed(read_days(spark, root, "latest", near, STAGED), F.timestamp_micros(F.lit(as_of["at"])), hours, hours)

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag
-from tarmac.operators import checks, ingest, lake_ops, marts, staging
+from tarmac.operators import checks, codes, history, ingest, lake_ops, marts, staging
 from tarmac.sources import lake
 from tarmac.functions import wire
-from tarmac.plans import jobs, refresh, stream_jobs
+from tarmac.plans import airports, incremental, jobs, refresh, stream_jobs
 
 SQL = {
     "stage_snapshots": staging.STAGE_SNAPSHOTS_SQL,
@@ -67,6 +67,12 @@ SQL = {
     "stream_quarantine_bad_messages": wire.QUARANTINED_MESSAGES_SQL,
     "stream_latest_from_topic": staging.latest_arrivals_sql(wire.LANDED_ROWS_SQL),
     "rank_snapshots": staging.RANK_SNAPSHOTS_SQL,
+    "monitoring_gaps": ingest.MONITORING_GAPS_SQL,
+    "multi_airport_marts": airports.DELAY_BY_AIRPORT_SQL,
+    "flight_change_history": history.FLIGHT_CHANGES_SQL,
+    "backfill_iata_codes": codes.FILLED_IATA_CODES_SQL,
+    "incremental_mart_refresh": incremental.DELAY_TREND_OF_LAKE_SQL,
+    "topic_to_dashboard_marts": staging.over_rows_sql(marts.DELAY_DISTRIBUTION_SQL, wire.LANDED_ROWS_SQL),
 }
 
 
