@@ -22,6 +22,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 CUT = "\x1f"
 SLICE_CHARS = 200_000
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # never part of a word of letters; an apostrophe can be
 _SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
 
 
@@ -59,22 +60,40 @@ class Encoder:
             start = end
         return b"".join(x.tobytes() for x in ids)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new pieces: words of letters by the vocabulary's merges alone, the others in full."""
-        others = words
+    def _recall(self, words: list[str]) -> None:
+        """Take over what was known before the last time that pieces were forgotten."""
+        self.known.update((w, self.older[w]) for w in words if w in self.older and w not in self.known)
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode new pieces: words of letters by the vocabulary's merges alone, the others in full.
+
+        Signs after a word are encoded apart; such pieces are returned, as only their parts are kept.
+        """
+        signed = {}
+        if self.space is not None:
+            ends = ((w, w.rstrip(SIGNS)) for w in words if w[-1] in SIGNS)
+            signed = {w: (body, w[len(body) :]) for w, body in ends if body.lstrip(" ").isalpha()}
+            words = list({part for w in words for part in signed.get(w, (w,))})
+        self._recall(words)
         if self.space is not None:
-            letters = [w for w in words if w.lstrip(" ").isalpha()]
-            joined = "\n".join(w.lstrip(" ") for w in letters)
-            normal = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
-            merge = self.tokenizer.model.tokenize
-            for word, form in zip(letters, normal, strict=True):
-                if form.isalpha():
-                    if not form.isascii():
-                        form = form.encode().decode("latin-1").translate(_BYTE_CHARS)
-                    ids = [t.id for t in merge(self.space + form if word[0] == " " else form)]
-                    self.known[word] = np.array(ids, self.dtype).tobytes()
-            others = [w for w in words if w not in self.known]
-        self._learn_together(others)
+            self._learn_letters([w for w in words if w not in self.known and w.lstrip(" ").isalpha()])
+        self._learn_together([w for w in words if w not in self.known])
+        return {w: self.known[body] + self.known[tail] for w, (body, tail) in signed.items()}
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters; those that the normalizer turns into something else are left out."""
+        joined = "\n".join(w.lstrip(" ") for w in words)
+        normal = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
+        merge, done, ids, ends = self.tokenizer.model.tokenize, [], [], []
+        for word, form in zip(words, normal, strict=True):
+            if form.isalpha():
+                if not form.isascii():
+                    form = form.encode().decode("latin-1").translate(_BYTE_CHARS)
+                ids += [t.id for t in merge(self.space + form if word[0] == " " else form)]
+                done.append(word)
+                ends.append(len(ids) * self.dtype.itemsize)
+        data = np.array(ids, self.dtype).tobytes()
+        self.known.update(zip(done, (data[a:b] for a, b in zip([0, *ends], ends))))
 
     def _learn_together(self, words: list[str]) -> None:
         """Encode pieces as one text, separated by line breaks, and split the ids by position."""
@@ -96,7 +115,9 @@ class Encoder:
         out: list[bytes] = [b""] * len(texts)
         plain = []
         for i, text in enumerate(texts):
-            if text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
+            parts, gaps = text.split(), text.count(" ") + text.count("\n")
+            # One space or line break between any two words, and no other white space.
+            if parts and len(parts) == gaps + 1 and len("".join(parts)) + gaps == len(text):
                 plain.append(i)
             elif text:
                 out[i] = self._whole(text)
@@ -110,9 +131,8 @@ class Encoder:
             self.known, self.older = {}, self.known
         self.known["\n"] = self._whole("\n")
         new = [w for w in words if w not in self.known]
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        self._learn([w for w in new if w not in self.known])
-        ids = pa.array(map(self.known.__getitem__, words), pa.large_binary()).take(coded.indices)
+        signed = self._learn(new)
+        ids = pa.array([signed[w] if w in signed else self.known[w] for w in words], pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset :][np.asarray(pieces.offsets)]
         data = memoryview(ids.buffers()[2]) if ids.buffers()[2] else b""
         for i, a, b in zip(plain, ends[:-1], ends[1:], strict=True):
