@@ -37,8 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents in sequences of 4096 ids."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
+    """Token pieces of all documents in sequences of 4096 ids, numbered in training order.
+
+    ``docs`` must come straight from files: Spark deals these out by size, so the
+    order in which the rows were written is restored from their names and row numbers.
+    """
+    placed = docs.select("doc_id", "text", "_metadata.file_path", "_metadata.row_index")
+    return packing.pack(placed.orderBy("file_path", "row_index"), tokenizer_file("word_bpe_49k.json"), END_ID)
 
 
 STAGES = [

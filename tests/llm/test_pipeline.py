@@ -1,6 +1,7 @@
 """The corpus pipeline from documents to packed sequences."""
 
 import corpus_pipeline
+from tarmac.llm import packing
 
 
 def test_stages_keep_columns_and_feed_each_other(spark, sf001, scratch):
@@ -19,3 +20,18 @@ def test_stages_on_an_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def test_sequences_follow_the_order_of_several_files(spark, scratch):
+    # Later files are larger, which Spark would read first.
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 1 + id div 100), i -> hash(id, i))) AS text")
+    rows.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/docs"), "").select("doc_id", "sequence_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = {}
+    for r in pieces:
+        parts.setdefault(r.sequence_id // packing.SEQUENCES_PER_PARTITION, set()).add(r.doc_id)
+    assert len(parts) > 1 and [d for k in sorted(parts) for d in sorted(parts[k])] == list(range(6000))
