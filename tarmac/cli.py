@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", default=topic.TOPIC)
     pub.add_argument("--topic-folder")
     pub.add_argument("--quarantine", required=True)
-    pub.add_argument("--report", required=True, help="table of snapshot counts per poll")
+    pub.add_argument("--report", help="where to keep the snapshot counts per poll")
     return p
 
 

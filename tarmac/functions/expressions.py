@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from tarmac.schemas import CORRUPT
 
@@ -42,6 +42,9 @@ _TIME_PATTERN = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSSSSS]XXX"
 
 _MICROS_PER_MINUTE = 60_000_000.0
 
+# Names around a text that is parsed as one object; no data uses them.
+_ITEMS, _END = "tarmac_items", "tarmac_end"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -121,19 +124,26 @@ def is_blank(text: Column | str) -> Column:
 def parse_json_object(text: Column | str, schema: StructType | MapType, options: dict[str, str] | None = None) -> Column:
     """Parse a text that should be exactly one JSON object.
 
-    The text is read as a member of a wrapping object that ends in a marker, so
-    anything after the object, or a second one, hides the marker. The result
-    has the object in ``value`` and is to be used where :func:`is_object` holds;
-    ``_corrupt_record`` is set where any member did not fit the schema.
+    The text is read as the first element of an array that a marker object ends.
+    Anything beside the object, such as a second one or another member, moves the
+    marker or hides it. Where :func:`is_object` holds, :func:`object_of` gives the
+    object; ``_corrupt_record`` is set where any member did not fit the schema.
     """
-    wrapped = StructType([StructField("value", schema), StructField("end", IntegerType()), StructField(CORRUPT, StringType())])
+    element = StructType([*schema.fields, StructField(_END, IntegerType())]) if isinstance(schema, StructType) else schema
+    wrapped = StructType([StructField(_ITEMS, ArrayType(element)), StructField(CORRUPT, StringType())])
     rules = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", **(options or {})}
-    return F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')), wrapped, rules)
+    return F.from_json(F.concat(F.lit(f'{{"{_ITEMS}":['), _col(text), F.lit(f',{{"{_END}":1}}]}}')), wrapped, rules)
+
+
+def object_of(parsed: Column) -> Column:
+    """The object that :func:`parse_json_object` read."""
+    return F.get(parsed[_ITEMS], F.lit(0))
 
 
 def is_object(parsed: Column) -> Column:
     """Whether :func:`parse_json_object` found one object and nothing else."""
-    return F.coalesce(parsed["value"].isNotNull() & (parsed["end"] == 1), F.lit(False))
+    ended = F.get(parsed[_ITEMS], F.lit(1))[_END] == 1
+    return F.coalesce((F.size(parsed[_ITEMS]) == 2) & object_of(parsed).isNotNull() & ended, F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:

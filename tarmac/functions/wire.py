@@ -20,6 +20,7 @@ from tarmac.functions.expressions import (
     iso_utc,
     nan_to_null,
     number,
+    object_of,
     parse_json_object,
     parse_utc,
     sql_parse_utc,
@@ -91,7 +92,7 @@ def decode_events(messages: DataFrame, value_col: str = "value", nan: str = "nul
     objects = F.filter(F.array(decode_text(text, nan)), lambda p: is_object(p))
     return (
         messages.select(*keep, F.explode(objects).alias("_m"))
-        .select(*keep, *typed_snapshot(F.col("_m.value")))
+        .select(*keep, *typed_snapshot(object_of(F.col("_m"))))
     )
 
 

@@ -23,6 +23,7 @@ from tarmac.functions.expressions import (
     is_blank,
     is_object,
     normalize_status,
+    object_of,
     parse_json_object,
     parse_utc,
     status_bucket,
@@ -99,7 +100,7 @@ def element_texts(polls: DataFrame) -> DataFrame:
     keep = [n for n in ("poll_id", "airport_icao", "polled_at", "interval_s") if n in polls.columns]
     # A bad poll explodes a NULL array and yields nothing, so no filter (which
     # Catalyst would push below the parse) is needed.
-    arrivals = F.when(F.col("good"), F.col("_payload.value.arrivals"))
+    arrivals = F.when(F.col("good"), object_of(F.col("_payload"))["arrivals"])
     return c.select(*keep, F.posexplode(arrivals).alias("position", "e"))
 
 
@@ -239,7 +240,7 @@ def select_flight_classes(polls: DataFrame, threshold: float = DEFAULT_THRESHOLD
 def poll_counts(polls: DataFrame, drop_codeshares: bool = False) -> DataFrame:
     """Per poll: usable or not, and how many snapshots it produced (0 included)."""
     c = classify_polls(polls)
-    arrivals = F.col("_payload.value.arrivals")
+    arrivals = object_of(F.col("_payload"))["arrivals"]
     if drop_codeshares:
         arrivals = F.filter(arrivals, lambda e: ~F.get_json_object(e, "$.codeshareStatus").eqNullSafe("IsCodeshared"))
     n = F.when(F.col("good") & arrivals.isNotNull(), F.size(arrivals))

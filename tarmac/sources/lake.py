@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.expressions import is_object, parse_json_object, parse_utc
+from tarmac.functions.expressions import is_object, object_of, parse_json_object, parse_utc
 from tarmac.schemas import CORRUPT, RAW_TABLE, SNAPSHOT, SNAPSHOT_COLUMNS, TIME_COLUMNS, lake_line_schema
 from tarmac.sources import tables
 
@@ -61,7 +61,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", extra_text: tuple[str,
     """
     parsed = parse_json_object(line_col, lake_line_schema(extra_text), {"allowNonNumericNumbers": "false"})
     df = lines.select(*keep, parsed.alias("_p"))
-    p = F.col("_p.value")
+    p = object_of(F.col("_p"))
     typed = {}
     bad = ~is_object(F.col("_p")) | F.col(f"_p.{CORRUPT}").isNotNull()
     for k in SNAPSHOT_COLUMNS + tuple(extra_text):

@@ -72,3 +72,14 @@ def test_round2_halves_away_from_zero_after_scaling(spark):
 def test_poll_window_half_width(spark):
     got = one_col(spark, [60, 300, 301, 900], "int", poll_window_half_width)
     assert got == [5, 5, 6, 15]
+
+
+#: Texts that are not exactly one JSON object, though some begin with one.
+NOT_ONE_OBJECT = ['{"a":1},"b":2', '{"a":1},{"b":2}', '{"a":1} {"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1}],"b":[{"c":2}', '{"a":1},', ',{"a":1}',
+                  '{"a":1', '"a":1', '[{"a":1}]', "[]", "null", "1", "text", "", " ", None, '{"a":1},null', "{'a':1}"]
+
+
+def test_only_one_whole_object_counts(spark):
+    good = ["{}", '{"a":1}', ' {"a": {"b": [1, 2]}}\n', '{"a": NaN}', '{"tarmac": "]}"}']
+    assert one_col(spark, good, "string", X.is_json_object) == [True] * len(good)
+    assert one_col(spark, NOT_ONE_OBJECT, "string", X.is_json_object) == [False] * len(NOT_ONE_OBJECT)

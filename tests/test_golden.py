@@ -142,14 +142,14 @@ def jobs_normalized_count(spark, tables_dir):
     return jobs.normalize_polls(spark, tables_dir).count()
 
 
-def test_refresh_removes_its_copy_of_the_latest_state(spark, scratch):
+def test_refresh_leaves_nothing_outside_its_root(spark, scratch):
     import os
 
     polls = polls_frame(spark, [POLL_1, POLL_2, POLL_3])
     raw = ingest.normalize(polls).select(*SNAPSHOT_COLUMNS)
-    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
-    before = set(os.listdir(f"{root}/tarmac/latest")) if os.path.isdir(f"{root}/tarmac/latest") else set()
+    shared = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    held = lambda: {os.path.join(d, f) for d, _, files in os.walk(shared) for f in files}
+    before = held()
     result = refresh.refresh(spark, raw, scratch)
-    after = set(os.listdir(f"{root}/tarmac/latest"))
-    assert after == before
     assert result.report.count() == 8
+    assert held() == before

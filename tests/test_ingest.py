@@ -26,12 +26,13 @@ def test_empty_polls_give_no_rows_and_count_zero(spark):
 
 def test_bad_polls_are_set_aside_with_reason(spark):
     # Made-up broken responses for the test: a cut-off body, an HTML error page
-    # and an array; the last poll is fine and must still be processed.
+    # an array and an object with more behind it; the fifth poll is fine and must still be processed.
     polls = polls_frame(spark, ['{"arrivals": [', "<html><body>upstream error</body></html>", "[]",
-                                '{"message": "Too many requests"}', '{"arrivals": [%s]}' % element()],
-                        statuses=[200, 500, 200, 429, 200])
+                                '{"message": "Too many requests"}', '{"arrivals": [%s]}' % element(),
+                                '{"arrivals": [%s]},"b":2' % element()],
+                        statuses=[200, 500, 200, 429, 200, 200])
     reasons = {r.poll_id: r.reason for r in ingest.bad_polls(polls).collect()}
-    assert reasons == {1: "unparseable", 2: "http_error", 3: "unparseable", 4: "http_error"}
+    assert reasons == {1: "unparseable", 2: "http_error", 3: "unparseable", 4: "http_error", 6: "unparseable"}
     assert [r.poll_id for r in ingest.normalize(polls).collect()] == [5]
 
 

@@ -27,13 +27,15 @@ def with_(**kw):
 def test_uncommitted_files_are_ignored_and_listed(spark):
     df = lines(spark, [("lake/dt=2026-03-01/part-1.json", with_()),
                        ("lake/dt=2026-03-01/.part-2.json.inprogress", with_()),
+                       ("lake/dt=2026-03-01/.part-2.json.inprogress", with_() + ',"b":2'),
                        ("lake/dt=2026-03-01/.part-2.json.inprogress", '{"flight_number": "QX')])
     assert lake.load_lake_lines(df).count() == 1
     listed = lake_ops.uncommitted_files(df).collect()
-    assert [(r.lines, r.complete_lines) for r in listed] == [(2, 1)]
+    assert [(r.lines, r.complete_lines) for r in listed] == [(3, 1)]
 
 
-@pytest.mark.parametrize("bad", ['{"flight_number": "QX', "[]", with_(ingested_at="TBD"), with_(delay_minutes="x")])
+@pytest.mark.parametrize("bad", ['{"flight_number": "QX', "[]", with_(ingested_at="TBD"), with_(delay_minutes="x"),
+                                 with_() + ',"b":2', with_() + "," + with_()])
 def test_strict_load_fails_on_a_bad_committed_line(spark, scratch, bad):
     # Made-up corrupted lake line for the test.
     df = lines(spark, [("lake/dt=2026-03-01/part-1.json", with_()), ("lake/dt=2026-03-01/part-1.json", bad)])

@@ -20,7 +20,8 @@ def messages(spark, values):
 
 def test_decode_drops_malformed_and_keeps_empty_object(spark):
     # Made-up damaged messages for the test.
-    values = ['{"flight_number":', "null", "", "  ", None, "[]", "{}", '{"flight_number": "QX 1"}']
+    values = ['{"flight_number":', "null", "", "  ", None, "[]", "{}", '{"flight_number": "QX 1"}',
+              '{"flight_number": "QX 1"},"b":2', '{"flight_number": "QX 1"},{"flight_number": "QX 2"}']
     out = wire.decode_events(messages(spark, values), "msg_value", keep=("msg_offset",)).collect()
     assert sorted(r.msg_offset for r in out) == [6, 7]
 
