@@ -32,7 +32,7 @@ def source_targets(sizes: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX
     the total size by mean weight; one that would pass ``max_repeats`` times
     its source's size stops there and the others share the excess. Since a
     source reaches its limit the earlier, the smaller its size for its weight,
-    one pass in that order finds all that do.
+    the first one in that order that stays below gives the rate for all the rest.
     """
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(schedules)
     phases = F.array(*[F.array(*[F.lit(float(w)) for w in s]) for s in schedules])
@@ -48,7 +48,8 @@ def source_targets(sizes: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX
         .withColumn("need", F.col("source_size") / F.col("weight"))
         # Words per unit of weight, were all earlier sources at their limits and no later one.
         .withColumn("rate", (F.sum("source_size").over(everyone) - earlier) / F.sum("weight").over(rest))
-        .withColumn("below", F.when(F.col("rate") * F.col("weight") <= F.col("limit"), F.struct("need", "rate")))
+        .withColumn("place", F.row_number().over(by_need))
+        .withColumn("below", F.when(F.col("rate") * F.col("weight") <= F.col("limit"), F.struct("place", "rate")))
         .withColumn("rate", F.min("below").over(everyone)["rate"])
         .withColumn("target", F.least(F.col("rate") * F.col("weight"), F.col("limit")).cast("double"))
         .select("source", "source_size", "target", "phases")
@@ -68,33 +69,34 @@ def training_positions(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataF
 
     ``docs`` needs ``doc_id``, ``source`` and ``size``, its number of words;
     the columns added are ``source_size``, ``target`` and ``positions``, an
-    array with an element for every repeat, empty for documents left out. A
-    repeat is taken when its middle word lies below the source's target, so
-    each source comes within half a document of it. Documents without words are
-    never taken. NULL is a source like any other; repeated rows count each.
+    array with an element for every repeat, empty for documents left out;
+    columns of these names are replaced. A repeat is taken when its middle word
+    lies below the source's target, so each source comes within half a document
+    of it. Documents without words are never taken. NULL is a source like any
+    other; repeated rows count each.
     """
-    docs = docs.withColumn("mix_order", F.xxhash64(F.lit("mix"), "doc_id", "size"))
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    targets = source_targets(sources.select("source", "source_size")).withColumnRenamed("source", "name")
-    plan = sources.select("source", "n_docs").join(targets, F.col("source").eqNullSafe(F.col("name")))
-    plan = plan.withColumn("n_buckets", F.ceil(F.col("n_docs") / BUCKET_DOCS)).drop("n_docs", "source")
-    # Hashes lie evenly over the 64-bit range: equal slices of it hold about equally many documents.
-    slot = F.floor((F.col("mix_order") / F.lit(2.0**64) + 0.5) * F.col("n_buckets"))
-    placed = docs.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("mix_bucket", slot).drop("name")
-
-    key = [F.coalesce("source", F.lit("")).alias("k"), F.col("source").isNull().alias("no"), F.col("mix_bucket").alias("b")]
-    over = Window.partitionBy("k", "no").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = placed.groupBy(*key).agg(F.sum("size").alias("s")).select("k", "no", "b", F.coalesce(F.sum("s").over(over), F.lit(0)).alias("before_bucket"))
-    within = Window.partitionBy("source", "mix_bucket").orderBy("mix_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Hashes lie evenly over the 64-bit range: equal slices of it hold about equally many documents of a source.
+    n_buckets = max(1, -(-docs.count() // BUCKET_DOCS))
+    order = F.xxhash64(F.lit("mix"), "doc_id", "size")
+    bucket = F.floor((order / F.lit(2.0**64) + 0.5) * n_buckets)
+    key = {"k": F.coalesce("source", F.lit("")), "no": F.col("source").isNull(), "b": bucket}
+    others = [c for c in docs.columns if c not in ("source_size", "target", "positions")]
+    placed = docs.select(F.struct(*others).alias("row"), "doc_id", "size", order.alias("mix_order"), *[c.alias(k) for k, c in key.items()])
+
+    # One row for each source and bucket: running sums and targets need no more room than that.
+    earlier = Window.partitionBy("k", "no").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = placed.groupBy(*key).agg(F.sum("size").alias("bucket_size"))
+    sizes = buckets.groupBy("k", "no").agg(F.sum("bucket_size").alias("source_size"))
+    targets = source_targets(sizes.select(F.when(~F.col("no"), F.col("k")).alias("source"), "source_size"))
+    targets = targets.withColumns({"k": key["k"], "no": key["no"]}).drop("source")
+    plan = buckets.withColumn("before_bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0))).join(targets, ["k", "no"])
+
+    within = Window.partitionBy(*key).orderBy("mix_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before_bucket") + F.col("before") - F.col("size") / 2
     places = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: middle + r * F.col("source_size"))
     taken = F.when(F.col("size") > 0, F.filter(places, lambda x: x < F.col("target"))).otherwise(F.array().cast("array<double>"))
-    return (
-        placed.withColumn("before", F.sum("size").over(within))
-        .join(buckets, (F.coalesce("source", F.lit("")) == F.col("k")) & (F.col("source").isNull() == F.col("no")) & (F.col("mix_bucket") == F.col("b")))
-        .withColumn("positions", F.transform(taken, lambda x: training_position(x / F.col("target"), F.col("phases"))))
-        .drop("k", "no", "b", "before", "before_bucket", "mix_order", "mix_bucket", "n_buckets", "phases")
-    )
+    positions = F.transform(taken, lambda x: training_position(x / F.col("target"), F.col("phases")))
+    return placed.withColumn("before", F.sum("size").over(within)).join(plan, list(key)).select("row.*", "source_size", "target", positions.alias("positions"))
 
 
 def word_count(text: Column) -> Column:

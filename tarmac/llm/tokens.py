@@ -1,10 +1,9 @@
 """Token ids of whole texts, encoded once per distinct word.
 
 Running a byte-pair tokenizer over running text spends most of its time on
-words it has already seen. Texts are cut at single spaces and line breaks that
-stand between two other characters, where such tokenizers always start a new
-word, and every distinct piece is encoded once per worker. Texts with any other
-white space are encoded as a whole, in slices cut at such places too.
+words it has already seen. Such tokenizers never join a character with white
+space that follows it, so texts are cut into pieces there, each a word with the
+white space before it, and every distinct piece is encoded once per worker.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,125 +19,178 @@ import pyarrow.compute as pc
 
 #: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-CUT = "\x1f"
-SLICE_CHARS = 200_000
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: The tokenizers' white space; Python's own classes count four control characters more.
+SPACE = " \t\n\x0b\x0c\r\x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+_REGULAR = re.compile(f"[ \n]?[^{SPACE}](?:.*[^{SPACE}])?", re.DOTALL)
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # never part of a word of letters; an apostrophe can be
-_SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
+#: Sentences without spaces can be cut between a letter and a sign as well.
+_SENTENCE = re.compile("(?<=[ぁ-ゖァ-ヺ一-龥가-힣])(?=[、。！，：；？])")
+LONG_TEXT, LONG_PIECE = 1_000_000, 10_000
+LAST_LETTER = "ԯ"  # letters up to here, Latin to Cyrillic, are letters for every version of Unicode in use
 
 
-class Encoder:
+def pieces(text: str) -> list[str]:
+    """Cut a text into its pieces, each written as a key.
+
+    A word after a single space is its own key; ``" word"`` is one that begins the
+    text and ``"\\nword"`` one after a line break. All other white space stays in
+    front of the word, after one more space.
+    """
+    keys = []
+    for match in _PIECE.finditer(text):
+        piece = match.group()
+        if len(piece) > LONG_PIECE:
+            first, *more = _SENTENCE.split(piece)
+            keys += [_key(first), *(" " + p for p in more)]
+        else:
+            keys.append(_key(piece))
+    return keys
+
+
+def _key(piece: str) -> str:
+    if _REGULAR.fullmatch(piece) and piece[0] in " \n":
+        return piece[1:] if piece[0] == " " else piece
+    return " " + piece
+
+
+def piece_text(key: str) -> str:
+    """The piece that a key stands for."""
+    return key[1:] if key[0] == " " else key if key[0] == "\n" else " " + key
+
+
+def _is_word(key: str) -> bool:
+    """Whether a key consists of letters that stay letters in every normal form; the lower case of İ does not."""
+    letters = key.isalpha() or key[:1] == " " and key[1:].isalpha()
+    return letters and (key.isascii() or max(key) <= LAST_LETTER and "İ" not in key)
+
+
+class PieceMemory:
+    """Values of text pieces, made once per worker by :meth:`learn` and joined to whole texts.
+
+    ``known_chars`` bounds the pieces kept: beyond it, those not seen since the
+    last time are forgotten, which costs time but never changes a value.
+    """
+
+    def __init__(self, known_chars: int = 3_000_000):
+        self.known_chars, self.chars = known_chars, 0
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+
+    def learn(self, keys: list[str]) -> None:
+        """Put the values of new keys into ``known``."""
+        raise NotImplementedError
+
+    def remember(self, keys: set[str]) -> None:
+        """See that ``known`` has the values of all keys; it has None for keys that are no whole pieces."""
+        new = keys.difference(self.known)
+        if self.chars > self.known_chars:
+            self.known, self.older, self.chars, new = {}, self.known, 0, keys
+        self.chars += sum(map(len, new))
+        old = {k: self.older[k] for k in new if k in self.older}
+        self.known.update(old)
+        self.learn_regular(list(new.difference(old)))
+
+    def learn_regular(self, keys: list[str]) -> None:
+        whole = [k for k in keys if k and (k[0] == " " or _REGULAR.fullmatch(k))]
+        if len(whole) < len(keys):
+            self.known.update(dict.fromkeys(set(keys).difference(whole)))
+        self.learn(whole)
+
+    def joined(self, text: str) -> bytes:
+        """Values of a text's pieces one after another."""
+        if len(text) > LONG_TEXT:
+            return b"".join(self._long(text))
+        keys = _quick(text)
+        try:
+            return b"".join(map(self.known.__getitem__, keys))
+        except (TypeError, KeyError):  # other white space than single spaces and line breaks, or forgotten since
+            keys = pieces(text)
+            self.remember(set(keys))
+            return b"".join(map(self.known.__getitem__, keys))
+
+    def _long(self, text: str):
+        """The same for a very long text, some pieces at a time."""
+        found = _PIECE.finditer(text)
+        while part := [m.group() for m in islice(found, 50_000)]:
+            keys = [k for p in part for k in ([_key(p)] if len(p) <= LONG_PIECE else pieces(p))]
+            self.remember(set(keys))
+            yield b"".join(map(self.known.__getitem__, keys))
+
+    def values(self, texts: list[str]) -> list[bytes]:
+        """Joined values of every text."""
+        self.remember({k for t in texts if 0 < len(t) <= LONG_TEXT for k in _quick(t)})
+        return [self.joined(t) if t else b"" for t in texts]
+
+
+def _quick(text: str) -> list[str]:
+    """The keys of a text if it has single spaces and line breaks only."""
+    keys = text.replace("\n", " \n").split(" ")
+    keys[0] = " " + keys[0] if keys[0] else ""
+    return keys
+
+
+class Encoder(PieceMemory):
     """Encodes texts to little-endian unsigned ids with a tokenizer file.
 
-    ``known_words`` bounds the pieces kept with their ids: when it is reached,
-    those not seen since the last time are forgotten, which costs time but never
-    changes an id.
+    The names of special tokens in a text give their ids, as the file says, or are
+    ordinary text with ``plain_names``.
     """
 
-    def __init__(self, path: str, known_words: int = 300_000):
+    def __init__(self, path: str, known_chars: int = 3_000_000, plain_names: bool = False):
+        super().__init__(known_chars)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text cannot smuggle in control ids
+        if plain_names:
+            self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known_words = known_words
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         # What a space before a word adds to it in the vocabulary; None if words of letters are cut up.
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         probe, plain = split(" ab"), split("ab")
         whole = len(probe) == len(plain) == 1 and plain[0][0] == "ab" and probe[0][0].endswith("ab")
         self.space = probe[0][0][:-2] if whole and split("é")[0][0] == "Ã©" else None
 
-    def _whole(self, text: str) -> bytes:
-        """Ids of one text without the word memory, in slices of bounded size."""
-        ids, start = [], 0
-        while start < len(text):
-            cut = _SAFE_CUT.search(text, start + SLICE_CHARS) if len(text) - start > SLICE_CHARS else None
-            end = cut.start() if cut else len(text)
-            ids.append(np.array(self.tokenizer.encode(text[start:end], add_special_tokens=False).ids, self.dtype))
-            start = end
-        return b"".join(x.tobytes() for x in ids)
-
-    def _recall(self, words: list[str]) -> None:
-        """Take over what was known before the last time that pieces were forgotten."""
-        self.known.update((w, self.older[w]) for w in words if w in self.older and w not in self.known)
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Encode new pieces: words of letters by the vocabulary's merges alone, the others in full.
-
-        Signs after a word are encoded apart; such pieces are returned, as only their parts are kept.
-        """
-        signed = {}
-        if self.space is not None:
-            ends = ((w, w.rstrip(SIGNS)) for w in words if w[-1] in SIGNS)
-            signed = {w: (body, w[len(body) :]) for w, body in ends if body.lstrip(" ").isalpha()}
-            words = list({part for w in words for part in signed.get(w, (w,))})
-        self._recall(words)
+    def learn(self, keys: list[str]) -> None:
+        """Encode words of letters by the vocabulary's merges alone, with signs after them apart, and others in full."""
+        signed = []
         if self.space is not None:
-            self._learn_letters([w for w in words if w not in self.known and w.lstrip(" ").isalpha()])
-        self._learn_together([w for w in words if w not in self.known])
-        return {w: self.known[body] + self.known[tail] for w, (body, tail) in signed.items()}
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters; those that the normalizer turns into something else are left out."""
-        joined = "\n".join(w.lstrip(" ") for w in words)
-        normal = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
-        merge, done, ids, ends = self.tokenizer.model.tokenize, [], [], []
-        for word, form in zip(words, normal, strict=True):
-            if form.isalpha():
-                if not form.isascii():
-                    form = form.encode().decode("latin-1").translate(_BYTE_CHARS)
-                ids += [t.id for t in merge(self.space + form if word[0] == " " else form)]
-                done.append(word)
-                ends.append(len(ids) * self.dtype.itemsize)
+            signed = [(k, b) for k in keys if k[-1] in SIGNS and _is_word(b := k.rstrip(SIGNS))]
+            bodies = {b for _, b in signed}.difference(self.known)
+            bodies.update(filter(_is_word, keys))
+            self._learn_letters(list(bodies))
+            tails = {" " + k[len(b) :] for k, b in signed}
+            self._learn_whole(list(tails.difference(self.known)))
+            self.known.update([(k, self.known[b] + self.known[" " + k[len(b) :]]) for k, b in signed])
+        self._learn_whole([k for k in keys if k not in self.known])
+
+    def _learn_letters(self, keys: list[str]) -> None:
+        joined = "\n".join(k.lstrip(" ") for k in keys)
+        forms = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
+        merge, ids, ends = self.tokenizer.model.tokenize, [], []
+        for key, form in zip(keys, forms, strict=True):
+            if not form.isascii():
+                form = form.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids += [t.id for t in merge(form if key[0] == " " else self.space + form)]
+            ends.append(len(ids) * self.dtype.itemsize)
+        self._keep(keys, ids, ends)
+
+    def _learn_whole(self, keys: list[str]) -> None:
+        ids, ends = [], []
+        for encoding in self.tokenizer.encode_batch_fast(list(map(piece_text, keys)), add_special_tokens=False):
+            ids += encoding.ids
+            ends.append(len(ids) * self.dtype.itemsize)
+        self._keep(keys, ids, ends)
+
+    def _keep(self, keys: list[str], ids: list[int], ends: list[int]) -> None:
         data = np.array(ids, self.dtype).tobytes()
-        self.known.update(zip(done, (data[a:b] for a, b in zip([0, *ends], ends))))
-
-    def _learn_together(self, words: list[str]) -> None:
-        """Encode pieces as one text, separated by line breaks, and split the ids by position."""
-        for first in range(0, len(words), 20_000):
-            part = words[first : first + 20_000]
-            encoding = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
-            lengths = np.fromiter(map(len, part), np.int64, len(part))
-            starts = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])
-            at = np.fromiter((x[0] for x in encoding.offsets), np.int64, len(encoding.ids))
-            word = np.searchsorted(starts, at, "right") - 1
-            inside = at < starts[word] + lengths[word]
-            ids, word = np.array(encoding.ids, self.dtype)[inside], word[inside]
-            cuts = np.searchsorted(word, np.arange(len(part) + 1)) * self.dtype.itemsize
-            data = ids.tobytes()
-            self.known.update(zip(part, (data[a:b] for a, b in zip(cuts[:-1], cuts[1:])), strict=True))
+        self.known.update(zip(keys, (data[a:b] for a, b in zip([0, *ends], ends))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as bytes of ``dtype``."""
-        out: list[bytes] = [b""] * len(texts)
-        plain = []
-        for i, text in enumerate(texts):
-            parts, gaps = text.split(), text.count(" ") + text.count("\n")
-            # One space or line break between any two words, and no other white space.
-            if parts and len(parts) == gaps + 1 and len("".join(parts)) + gaps == len(text):
-                plain.append(i)
-            elif text:
-                out[i] = self._whole(text)
-        if not plain:
-            return out
-        marked = [texts[i].replace(" ", CUT + " ").replace("\n", f"{CUT}\n{CUT}") for i in plain]
-        pieces = pc.split_pattern(pa.array(marked, pa.large_string()), CUT)
-        coded = pieces.values.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) + len(words) > self.known_words:
-            self.known, self.older = {}, self.known
-        self.known["\n"] = self._whole("\n")
-        new = [w for w in words if w not in self.known]
-        signed = self._learn(new)
-        ids = pa.array([signed[w] if w in signed else self.known[w] for w in words], pa.large_binary()).take(coded.indices)
-        ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset :][np.asarray(pieces.offsets)]
-        data = memoryview(ids.buffers()[2]) if ids.buffers()[2] else b""
-        for i, a, b in zip(plain, ends[:-1], ends[1:], strict=True):
-            out[i] = bytes(data[a:b])
-        return out
+        return self.values(texts)
 
 
 @lru_cache(maxsize=2)
