@@ -40,10 +40,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Token pieces of all documents in sequences of 4096 ids, numbered in training order.
 
     ``docs`` must come straight from files: Spark deals these out by size, so the
-    order in which the rows were written is restored from their names and row numbers.
+    order in which the rows were written is restored from the files' part numbers and row numbers.
     """
-    placed = docs.select("doc_id", "text", "_metadata.file_path", "_metadata.row_index")
-    return packing.pack(placed.orderBy("file_path", "row_index"), tokenizer_file("word_bpe_49k.json"), END_ID)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long").alias("part")
+    placed = docs.select("doc_id", "text", part, "_metadata.row_index")
+    return packing.pack(placed.orderBy("part", "row_index"), tokenizer_file("word_bpe_49k.json"), END_ID)
 
 
 STAGES = [
