@@ -18,6 +18,7 @@ from tarmac.llm import (
     importance,
     jaccard_join,
     language_id,
+    line_dedup,
     mixing,
     packing,
     passage_dedup,
@@ -98,3 +99,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(fold != 2))
     held_out = F.coalesce(fold == 2, F.lit(False)).alias("held_out")
     return language_id.identify(docs.select("doc_id", held_out, "text"), model)
+
+
+def texts_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that at least ten of them share, as a checksum of what stays."""
+    kept = line_dedup.deduplicated(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
