@@ -22,6 +22,7 @@ from tarmac.llm import (
     mixing,
     packing,
     passage_dedup,
+    phrases,
     secret_scan,
     token_files,
 )
@@ -105,3 +106,8 @@ def texts_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """All documents without the lines that at least ten of them share, as a checksum of what stays."""
     kept = line_dedup.deduplicated(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
