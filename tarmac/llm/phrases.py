@@ -6,10 +6,10 @@ begins exactly the windows that hold it in front, ROLLUP over the four columns o
 window adds up the counts of all shorter phrases, of single words and of the whole
 language at once.
 
-A phrase is no commoner than its rarest word. Words that occur too rarely are found
-first and pad the windows too, which changes no count that matters. They are told
-apart by a bitmap of fixed size: where it fills up, more windows are counted than
-needed, and results stay the same.
+A phrase is no commoner than its rarest word or pair of words. Those that occur too
+rarely are found first, and windows are padded from there on, which changes no count
+that matters. They are told apart by bitmaps of fixed size: where these fill up, more
+windows are counted than needed, and results stay the same.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SEPARATORS = ".,;:!?\n\x0b\x0c\r"
 _PLAIN = str.maketrans({**{chr(c): chr(c + 32) for c in range(65, 91)}, **dict.fromkeys(SEPARATORS, "\n"), "\t": " "})
 _CUT = re.compile(f"[{SEPARATORS}]")
 LONG_TEXT = 1_000_000
-FILTER_BITS = 1 << 24  # 2 MB, whatever the size of the corpus
+WORD_BITS, PAIR_BITS = 1 << 24, 1 << 26  # 2 and 8 MB, whatever the size of the corpus
 BITMAP = 32_768  # bits in one of Spark's bitmaps
 BATCH_WORDS = 4_000_000
 
@@ -77,42 +78,90 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
+def _bitmap(places: DataFrame, size: int) -> bytes:
+    """A bitmap of ``size`` bits in which the numbers of the column ``place`` are set."""
+    parts = places.groupBy((F.col("place") / BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg(F.col("place") % BITMAP).alias("bits"))
+    found = bytearray(size // 8)
+    for part, bits in parts.collect():  # at most size / BITMAP rows
+        found[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = bits
+    return bytes(found)
+
+
 def common_words(docs: DataFrame, least: int) -> bytes:
     """A bitmap with a bit for every word that occurs ``least`` times in a language; others may share it."""
     words = docs.mapInArrow(_count_words, "lang string, word string, n long")
     often = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.crc32(F.concat_ws(" ", "lang", "word").cast("binary")) % FILTER_BITS
-    parts = often.groupBy((place / BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg((place % BITMAP).cast("long")).alias("bits"))
-    found = bytearray(FILTER_BITS // 8)
-    for part, bits in parts.collect():  # at most FILTER_BITS / BITMAP rows
-        found[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = bits
-    return bytes(found)
+    return _bitmap(often.select((F.crc32(F.concat_ws(" ", "lang", "word").cast("binary")) % WORD_BITS).alias("place")), WORD_BITS)
 
 
 class _Codes(dict):
-    """Numbers of a language's words: 2 and up for common ones, 1 for others."""
+    """Numbers of a language's words: 2 and up for common ones, 1 for others, 0 between pieces."""
 
     def __init__(self, lang: str, common: bytes):
         super().__init__({"": -1, "\n": 0})
-        self.lang, self.common, self.words = lang, common, [None, None]
+        self.lang, self.common, self.words, self.hashes = lang, common, [None, None], [0, 0]
 
     def __missing__(self, word: str) -> int:
-        place = zlib.crc32(f"{self.lang} {word}".encode()) % (8 * len(self.common))
+        name = f"{self.lang} {word}".encode()
+        place = zlib.crc32(name) % (8 * len(self.common))
         code = 1
         if self.common[place >> 3] >> (place & 7) & 1:
             code = len(self.words)
             self.words.append(word)
+            self.hashes.append(int.from_bytes(blake2b(name, digest_size=8).digest()))
         self[word] = code
         return code
 
+    def pairs(self, numbers: np.ndarray) -> np.ndarray:
+        """A hash of every number and the next one."""
+        hashes = np.array(self.hashes, np.uint64)[numbers]
+        mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]
+        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], common: bytes) -> Iterator[tuple[_Codes, np.ndarray]]:
+    """The word numbers of many texts of one language at a time, ending in padding."""
+    numbers: dict[str, list[np.ndarray]] = defaultdict(list)
+    codes: dict[str, _Codes] = {}
+
+    def languages() -> Iterator[tuple[_Codes, np.ndarray]]:
+        for lang, found in numbers.items():
+            joined = np.concatenate([*found, np.zeros(LONGEST, np.int64)])
+            yield codes[lang], joined[joined >= 0]
+        numbers.clear()
+        codes.clear()
+
+    waiting = 0
+    for lang, text in _texts(batches):
+        own = codes.get(lang) or codes.setdefault(lang, _Codes(lang, common))
+        tokens = _tokens(text)
+        numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int64, len(tokens)))
+        waiting += len(tokens)
+        if waiting > BATCH_WORDS:
+            yield from languages()
+            waiting = 0
+    yield from languages()
+
+
+def common_pairs(docs: DataFrame, common: bytes, least: int) -> bytes:
+    """A bitmap with a bit for every two neighbouring words that occur ``least`` times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, numbers in _numbered(batches, common):
+            both = (numbers[:-1] > 1) & (numbers[1:] > 1)
+            pairs, n = np.unique(codes.pairs(numbers)[both], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+
+    often = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return _bitmap(often.select(F.pmod("pair", F.lit(PAIR_BITS)).alias("place")), PAIR_BITS)
+
 
-def _windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct windows over word numbers, 0 for padding, with their counts; all windows of padding alone are one."""
-    first = codes[codes != -1]
-    words = np.append(np.where(first > 1, first, 0), np.zeros(LONGEST, np.int64))
-    columns = [words[: len(first)]]
+def _windows(numbers: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows over word numbers, 0 for padding, with their counts; those of rare words are one of padding alone."""
+    n = len(numbers) - LONGEST
+    columns = [np.where(numbers[:n] > 1, numbers[:n], 0)]
     for k in range(1, LONGEST):
-        columns.append(np.where(columns[-1] > 0, words[k : k + len(first)], 0))
+        columns.append(np.where((columns[-1] > 0) & linked[k - 1 : k - 1 + n], numbers[k : k + n], 0))
     started = columns[0] > 0
     columns = [c[started] for c in columns]
     order = np.lexsort(columns[::-1])
@@ -120,38 +169,23 @@ def _windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     new = np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)) if len(order) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(order)))
-    padding = int((first == 1).sum())
-    return np.append(table[:, starts], np.zeros((LONGEST, 1), np.int64), axis=1), np.append(counts, padding)
+    return np.append(table[:, starts], np.zeros((LONGEST, 1), np.int64), axis=1), np.append(counts, (numbers == 1).sum())
 
 
-def count_windows(docs: DataFrame, common: bytes) -> DataFrame:
+def count_windows(docs: DataFrame, common: bytes, pairs: bytes) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``n``: how often each longest window occurs, in part sums."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str, list[np.ndarray]] = defaultdict(list)
-        codes: dict[str, _Codes] = {}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for lang, found in numbers.items():
-                table, counts = _windows(np.concatenate(found))
-                words = pa.array(codes[lang].words, pa.string())
-                for first in range(0, len(counts), 200_000):
-                    part = slice(first, first + 200_000)
-                    columns = [words.take(pa.array(c[part])) for c in table]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns, pa.array(counts[part])], names=["lang", *COLUMNS, "n"])
-            numbers.clear()
-            codes.clear()
-
-        waiting = 0
-        for lang, text in _texts(batches):
-            own = codes.get(lang) or codes.setdefault(lang, _Codes(lang, common))
-            tokens = _tokens(text)
-            numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int64, len(tokens)))
-            waiting += len(tokens)
-            if waiting > BATCH_WORDS:
-                yield from rows()
-                waiting = 0
-        yield from rows()
+        bits = np.frombuffer(pairs, np.uint8)
+        for codes, numbers in _numbered(batches, common):
+            place = codes.pairs(numbers) % np.uint64(8 * len(bits))
+            linked = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1) & (numbers[:-1] > 1) & (numbers[1:] > 1)
+            table, counts = _windows(numbers, linked)
+            words = pa.array(codes.words, pa.string())
+            for first in range(0, len(counts), 200_000):
+                part = slice(first, first + 200_000)
+                columns = [words.take(pa.array(c[part])) for c in table]
+                yield pa.RecordBatch.from_arrays([pa.array([codes.lang] * len(columns[0]), pa.string()), *columns, pa.array(counts[part])], names=["lang", *COLUMNS, "n"])
 
     return docs.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in COLUMNS), "n long"]))
 
@@ -187,7 +221,9 @@ def collocations(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     phrases has no rows.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts, totals = phrase_counts(count_windows(docs, common_words(docs, least)), least)
+    common = common_words(docs, least)
+    windows = count_windows(docs, common, common_pairs(docs, common, least))
+    counts, totals = phrase_counts(windows, least)
     known = counts.select("lang", _joined(F.col("words")).alias("part"), "f")
     phrases = counts.where(F.size("words") > 1).withColumnRenamed("f", "a")
 

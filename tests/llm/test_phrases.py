@@ -39,7 +39,8 @@ def plain(rows, least, inside, best):
 
 @pytest.mark.parametrize("least,best,bits", [(1, 10**6, 1 << 24), (3, 50, 1 << 24), (3, 10**6, 1 << 15)])
 def test_equals_a_plain_version(spark, monkeypatch, least, best, bits):
-    monkeypatch.setattr(phrases, "FILTER_BITS", bits)
+    monkeypatch.setattr(phrases, "WORD_BITS", bits)
+    monkeypatch.setattr(phrases, "PAIR_BITS", bits)
     rng = random.Random(least)
     pool = ["the", "The", "of", "é", "É", "new", "york", "city", "a.", "b,", "\x1f", "\n", "", "\t", "x!y", *map(str, range(30))]
     rows = [(rng.choice(["en", "fr", None]), " ".join(rng.choices(pool, k=rng.randint(0, 60)))) for _ in range(80)]
