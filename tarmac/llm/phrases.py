@@ -36,7 +36,7 @@ _CUT = re.compile(f"[{SEPARATORS}]")
 LONG_TEXT = 1_000_000
 WORD_BITS, PAIR_BITS = 1 << 24, 1 << 26  # 2 and 8 MB, whatever the size of the corpus
 BITMAP = 32_768  # bits in one of Spark's bitmaps
-BATCH_WORDS = 4_000_000
+BATCH_WORDS = 2_000_000
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -126,7 +126,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], common: bytes) -> Iterator[tupl
 
     def languages() -> Iterator[tuple[_Codes, np.ndarray]]:
         for lang, found in numbers.items():
-            joined = np.concatenate([*found, np.zeros(LONGEST, np.int64)])
+            joined = np.concatenate([*found, np.zeros(LONGEST, np.int32)])
             yield codes[lang], joined[joined >= 0]
         numbers.clear()
         codes.clear()
@@ -135,7 +135,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], common: bytes) -> Iterator[tupl
     for lang, text in _texts(batches):
         own = codes.get(lang) or codes.setdefault(lang, _Codes(lang, common))
         tokens = _tokens(text)
-        numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int64, len(tokens)))
+        numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int32, len(tokens)))
         waiting += len(tokens)
         if waiting > BATCH_WORDS:
             yield from languages()
@@ -158,18 +158,21 @@ def common_pairs(docs: DataFrame, common: bytes, least: int) -> bytes:
 
 def _windows(numbers: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct windows over word numbers, 0 for padding, with their counts; those of rare words are one of padding alone."""
-    n = len(numbers) - LONGEST
-    columns = [np.where(numbers[:n] > 1, numbers[:n], 0)]
+    alone = np.bincount(numbers[:-LONGEST][~linked[: len(numbers) - LONGEST]])
+    alone[:1] = 0  # ends of pieces start no window
+    single = np.flatnonzero(alone)
+    at = np.flatnonzero(linked)  # the others have two words at least
+    columns, on = [numbers[at]], np.ones(len(at), bool)
     for k in range(1, LONGEST):
-        columns.append(np.where((columns[-1] > 0) & linked[k - 1 : k - 1 + n], numbers[k : k + n], 0))
-    started = columns[0] > 0
-    columns = [c[started] for c in columns]
+        on &= linked[np.minimum(at + k - 1, len(linked) - 1)]
+        columns.append(np.where(on, numbers[np.minimum(at + k, len(numbers) - 1)], 0))
     order = np.lexsort(columns[::-1])
     table = np.stack([c[order] for c in columns])
     new = np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)) if len(order) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
-    counts = np.diff(np.append(starts, len(order)))
-    return np.append(table[:, starts], np.zeros((LONGEST, 1), np.int64), axis=1), np.append(counts, (numbers == 1).sum())
+    lone = np.zeros((LONGEST, len(single)), numbers.dtype)
+    lone[0] = np.where(single > 1, single, 0)
+    return np.append(table[:, starts], lone, axis=1), np.append(np.diff(np.append(starts, len(order))), alone[single])
 
 
 def count_windows(docs: DataFrame, common: bytes, pairs: bytes) -> DataFrame:
@@ -192,6 +195,7 @@ def count_windows(docs: DataFrame, common: bytes, pairs: bytes) -> DataFrame:
 
 def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases with ``least`` occurrences (``lang``, ``words``, ``f``), and ``n``, all words of each ``lang``."""
+    windows = windows.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))  # far fewer rows for ROLLUP to repeat
     sums = windows.rollup("lang", *COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("gid"))
     # The grouping number has a bit for every column that was summed over, the last column lowest.
     length = sum((F.col("gid") < 2**k).cast("int") for k in range(LONGEST))

@@ -24,6 +24,7 @@ from tarmac.llm import (
     passage_dedup,
     phrases,
     secret_scan,
+    token_alignment,
     token_files,
 )
 from tarmac.llm.graph import stored
@@ -111,3 +112,10 @@ def texts_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 firmest phrases of two to four words in every language."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared"]
+    docs = read_table(spark, tables_dir, "documents")
+    return token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).select(*columns)

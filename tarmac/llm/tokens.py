@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -31,22 +32,33 @@ LONG_TEXT, LONG_PIECE = 1_000_000, 10_000
 LAST_LETTER = "ԯ"  # letters up to here, Latin to Cyrillic, are letters for every version of Unicode in use
 
 
-def pieces(text: str) -> list[str]:
+def _cut(text: str, glued: str = "") -> Iterator[str]:
+    """Words with the white space before them; one that begins with a ``glued`` sign stays with the word before."""
+    held = ""
+    for match in _PIECE.finditer(text):
+        piece = match.group()
+        if held and piece[0] not in glued:
+            yield held
+            held = ""
+        held += piece
+    if held:
+        yield held
+
+
+def pieces(text: str, glued: str = "") -> Iterator[str]:
     """Cut a text into its pieces, each written as a key.
 
     A word after a single space is its own key; ``" word"`` is one that begins the
     text and ``"\\nword"`` one after a line break. All other white space stays in
     front of the word, after one more space.
     """
-    keys = []
-    for match in _PIECE.finditer(text):
-        piece = match.group()
-        if len(piece) > LONG_PIECE:
+    for piece in _cut(text, glued):
+        if len(piece) > LONG_PIECE and not glued:
             first, *more = _SENTENCE.split(piece)
-            keys += [_key(first), *(" " + p for p in more)]
+            yield _key(first)
+            yield from (" " + p for p in more)
         else:
-            keys.append(_key(piece))
-    return keys
+            yield _key(piece)
 
 
 def _key(piece: str) -> str:
@@ -70,9 +82,14 @@ class PieceMemory:
     """Values of text pieces, made once per worker by :meth:`learn` and joined to whole texts.
 
     ``known_chars`` bounds the pieces kept: beyond it, those not seen since the
-    last time are forgotten, which costs time but never changes a value.
+    last time are forgotten, which costs time but never changes a value. With
+    ``after_space`` every text is read as if one space stood before it.
     """
 
+    combine = staticmethod(b"".join)  # makes one value of several
+    after_space = False
+    glued = ""  # white space that a word may end in
+
     def __init__(self, known_chars: int = 3_000_000):
         self.known_chars, self.chars = known_chars, 0
         self.known: dict[str, bytes | None] = {}
@@ -98,39 +115,40 @@ class PieceMemory:
             self.known.update(dict.fromkeys(set(keys).difference(whole)))
         self.learn(whole)
 
-    def joined(self, text: str) -> bytes:
-        """Values of a text's pieces one after another."""
+    def _quick(self, text: str) -> list[str]:
+        """The keys of a text if it has single spaces and line breaks only."""
+        keys = text.replace("\n", " \n").split(" ")
+        if not self.after_space:
+            keys[0] = " " + keys[0] if keys[0] else ""
+        return keys
+
+    def joined(self, text: str):
+        """The combined values of a text's pieces."""
         if len(text) > LONG_TEXT:
-            return b"".join(self._long(text))
-        keys = _quick(text)
+            return self.combine(list(self._long(text)))
         try:
-            return b"".join(map(self.known.__getitem__, keys))
+            return self.combine(map(self.known.__getitem__, self._quick(text)))
         except (TypeError, KeyError):  # other white space than single spaces and line breaks, or forgotten since
-            keys = pieces(text)
+            keys = list(self._pieces(text))
             self.remember(set(keys))
-            return b"".join(map(self.known.__getitem__, keys))
+            return self.combine(map(self.known.__getitem__, keys))
+
+    def _pieces(self, text: str) -> Iterator[str]:
+        return pieces(" " + text if self.after_space else text, self.glued)
 
     def _long(self, text: str):
-        """The same for a very long text, some pieces at a time."""
-        found = _PIECE.finditer(text)
-        while part := [m.group() for m in islice(found, 50_000)]:
-            keys = [k for p in part for k in ([_key(p)] if len(p) <= LONG_PIECE else pieces(p))]
+        """Values of a very long text, some pieces at a time."""
+        found = self._pieces(text)
+        while keys := list(islice(found, 50_000)):
             self.remember(set(keys))
-            yield b"".join(map(self.known.__getitem__, keys))
+            yield self.combine(map(self.known.__getitem__, keys))
 
-    def values(self, texts: list[str]) -> list[bytes]:
-        """Joined values of every text."""
-        self.remember({k for t in texts if 0 < len(t) <= LONG_TEXT for k in _quick(t)})
+    def values(self, texts: list[str]) -> list:
+        """The combined values of every text; an empty one has none."""
+        self.remember({k for t in texts if 0 < len(t) <= LONG_TEXT for k in self._quick(t)})
         return [self.joined(t) if t else b"" for t in texts]
 
 
-def _quick(text: str) -> list[str]:
-    """The keys of a text if it has single spaces and line breaks only."""
-    keys = text.replace("\n", " \n").split(" ")
-    keys[0] = " " + keys[0] if keys[0] else ""
-    return keys
-
-
 class Encoder(PieceMemory):
     """Encodes texts to little-endian unsigned ids with a tokenizer file.
 
