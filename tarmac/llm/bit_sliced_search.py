@@ -11,6 +11,8 @@ lift into the result are scored exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,9 +26,20 @@ DIGITS = 7  # binary digits of each component that the index sums up
 BLOCK = 65_536  # vectors in a block of the index
 QUERIES = 2_048  # queries that a task puts to a block
 
+LARGE = 2**16  # components from here on do not go into bitmaps
+
 Bits = np.ndarray
 
 
+def _scaled(x: float) -> int:
+    """floor(1024 * x), also where that is no longer a double."""
+    return math.floor(SCALE * x) if abs(x) < 2.0**900 else SCALE * int(x)
+
+
+def _bounded(score: int) -> int:
+    return max(-(2**63) + 1, min(2**63 - 1, score))
+
+
 class BitSlicedBlock:
     """Bitmaps of the leading digits of all components of a block of integer vectors."""
 
@@ -89,7 +102,9 @@ def highest_products(embeddings: DataFrame, is_query: str, k: int = 10) -> DataF
     for which the SQL condition ``is_query`` holds; each is held against every
     other row of its length, ties going to the smaller ``vec_id``. Vectors that
     are NULL, empty, or hold NULL or non-finite components take no part. A
-    repeated row is a candidate of its own.
+    repeated row is a candidate of its own. Vectors with a component of 65,536 or
+    more are scored one by one; a product beyond 64 bits counts as the nearest
+    number that fits.
     """
     rows = embeddings.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding", F.expr(is_query).alias("asks"))
     rows = stored(rows.withColumn("node", F.monotonically_increasing_id()))
@@ -99,22 +114,30 @@ def highest_products(embeddings: DataFrame, is_query: str, k: int = 10) -> DataF
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
         ids, node = table.column("vec_id").to_numpy(), table.column("node").to_numpy()
-        values = np.floor(SCALE * matrix(table.column("embedding")))
-        if np.abs(values).max() >= 2**26:
-            raise ValueError("vector components beyond 65,536 are not supported")
-        values, asks = values.astype(np.int64), table.column("query").to_numpy(zero_copy_only=False)
+        raw = matrix(table.column("embedding"))
+        large = (np.abs(raw) >= LARGE).any(axis=1)
+        values = np.floor(SCALE * np.where(large[:, None], 0, raw)).astype(np.int64)
+        whole = {i: [_scaled(x) for x in raw[i].tolist()] for i in np.flatnonzero(large).tolist()}
+        product = lambda q, i: _bounded(sum(a * b for a, b in zip(whole.get(q) or values[q].tolist(), whole.get(i) or values[i].tolist(), strict=True)))
+        asks = table.column("query").to_numpy(zero_copy_only=False)
         out = [np.zeros((0, 3), np.int64)]
-        if not asks.all():
-            ids_in, node_in = ids[~asks], node[~asks]
-            block = BitSlicedBlock(values[~asks])
-            for q in np.flatnonzero(asks):
+        index, apart = np.flatnonzero(~asks & ~large), np.flatnonzero(~asks & large)
+        block = BitSlicedBlock(values[index]) if len(index) else None
+        for q in np.flatnonzero(asks).tolist():
+            own = apart
+            at, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if large[q]:
+                own = np.flatnonzero(~asks)
+            elif block:
                 at, scores = block.top(values[q], k + 1)
-                at, scores = at[node_in[at] != node[q]], scores[node_in[at] != node[q]]
-                best = np.lexsort((ids_in[at], -scores))[:k]
-                out.append(np.stack([np.full(len(best), q), at[best], scores[best]], axis=1))
+                at = index[at]
+            at = np.append(at, own)
+            scores = np.append(scores, np.array([product(q, i) for i in own.tolist()], np.int64))
+            at, scores = at[node[at] != node[q]], scores[node[at] != node[q]]
+            best = np.lexsort((ids[at], -scores))[:k]
+            out.append(np.stack([np.full(len(best), q), at[best], scores[best]], axis=1))
         query, at, score = np.concatenate(out).T
-        own = np.flatnonzero(~asks)[at]
-        return pa.table({"query_node": node[query], "query_id": ids[query], "vec_id": ids[own], "score": score})
+        return pa.table({"query_node": node[query], "query_id": ids[query], "vec_id": ids[at], "score": score})
 
     columns = ["vec_id", "node", "embedding", F.size("embedding").alias("size")]
     block = lambda n: F.pmod(F.xxhash64("node"), F.lit(n)).cast("int")

@@ -235,11 +235,17 @@ def _aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
+@lru_cache(maxsize=1)  # a worker keeps its memory of words between tasks
+def _word_memory(first: str, second: str, folder: str | None = None) -> WordLinks:
+    aligner = _aligner(first, second)
+    return WordScores(aligner, PairTable(folder)) if folder else WordLinks(aligner)
+
+
 def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
     """``pair`` (first id * 2**24 + second id), ``n``, the number of documents that hold it linked, and whether that is the ``best`` of its first id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordLinks(_aligner(first, second))
+        memory = _word_memory(first, second)
         found, waiting = [np.zeros(0, np.int64)], 0
 
         def rows() -> pa.RecordBatch:
@@ -281,7 +287,7 @@ def align_documents(docs: DataFrame, first: str, second: str) -> DataFrame:
     folder = folder if ":" in folder else f"file://{os.path.abspath(folder)}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordScores(_aligner(first, second), PairTable(folder))
+        memory = _word_memory(first, second, folder)
         for batch in batches:
             for part in text_slices(batch, "text", 2_000_000):
                 counts, hashes = np.zeros((part.num_rows, len(COUNTS)), np.int64), [""] * part.num_rows
