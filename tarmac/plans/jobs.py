@@ -19,7 +19,7 @@ from tarmac.functions.expressions import DOCUMENTED_THRESHOLD
 from tarmac.operators import checks, codes, history, ingest, lake_ops, marts, staging
 from tarmac.plans import airports, incremental
 from tarmac.plans import refresh as refresh_plan
-from tarmac.schemas import IATA_COLUMNS, SNAPSHOT_COLUMNS, STAGED_COLUMNS
+from tarmac.schemas import IATA_COLUMNS, RAW_TABLE_IATA, SNAPSHOT_COLUMNS, STAGED_COLUMNS
 from tarmac.session import ensure_utc, read_table, run_dir
 from tarmac.sources import lake, tables, topic
 
@@ -300,17 +300,15 @@ def reload_raw_from_lake(spark, tables_dir):
 def load_lake_with_iata(spark, tables_dir):
     root = run_dir(spark, "raw_iata")
     refresh_plan.reload_raw(spark, _lake_lines(spark, tables_dir), root, extra_text=IATA_COLUMNS)
-    cols = [*SNAPSHOT_COLUMNS, *IATA_COLUMNS, lake.RAW_PARTITION]
-    return tables.read_current(spark, root).select(*cols)
+    return lake.read_raw(spark, root, RAW_TABLE_IATA)
 
 
 def backfill_iata_codes(spark, tables_dir):
     """Raw table with IATA codes, replaced by one in which older rows have them too."""
     root = run_dir(spark, "raw_iata")
     refresh_plan.reload_raw(spark, _lake_lines(spark, tables_dir), root, extra_text=IATA_COLUMNS)
-    raw = tables.read_current(spark, root)
-    lake.write_raw(spark, codes.fill_iata_codes(raw), root)
-    return tables.read_current(spark, root, schema=raw.schema)
+    lake.write_raw(spark, codes.fill_iata_codes(lake.read_raw(spark, root, RAW_TABLE_IATA)), root)
+    return lake.read_raw(spark, root, RAW_TABLE_IATA)
 
 
 def incremental_mart_refresh(spark, tables_dir, since=datetime(2026, 3, 1, tzinfo=timezone.utc)):

@@ -76,6 +76,7 @@ STAGED = StructType(
 )
 
 IATA_COLUMNS = ("origin_iata", "airline_iata")
+RAW_TABLE_IATA = StructType([*SNAPSHOT.fields, *(StructField(c, StringType(), True) for c in IATA_COLUMNS), RAW_TABLE.fields[-1]])
 
 
 def _text_struct(*names: str) -> StructType:

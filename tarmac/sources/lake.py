@@ -13,7 +13,6 @@ origin and bucket filters and day filters prune whole folders.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -21,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import is_object, object_of, parse_json_object, parse_utc
-from tarmac.schemas import CORRUPT, RAW_TABLE, SNAPSHOT, SNAPSHOT_COLUMNS, TIME_COLUMNS, lake_line_schema
-from tarmac.sources import tables
+from tarmac.schemas import CORRUPT, RAW_TABLE, SNAPSHOT_COLUMNS, TIME_COLUMNS, lake_line_schema
+from tarmac.sources import day_tables
 
 RAW_PARTITION = "ingested_date"
 RAW_CLUSTER = ("origin_icao", "status_bucket")
@@ -118,64 +117,27 @@ def clustered(raw: DataFrame) -> DataFrame:
 
 
 def write_raw(spark: SparkSession, raw: DataFrame, root: str) -> str:
-    """Replace the whole raw table at ``root``; returns the published version path."""
+    """Replace the whole raw table at ``root``; returns the path of the published manifest."""
     cols = [*SNAPSHOT_COLUMNS, *[c for c in raw.columns if c not in SNAPSHOT_COLUMNS and c != RAW_PARTITION], RAW_PARTITION]
-    return tables.replace_table(spark, clustered(raw.select(*cols)), root, partition_by=(RAW_PARTITION,))
+    return day_tables.replace_all(spark, clustered(raw.select(*cols)), root, RAW_PARTITION)
 
 
 def read_raw(spark: SparkSession, root: str, schema=RAW_TABLE) -> DataFrame:
     """The current raw table; ``ingested_date`` is the partition column."""
-    return tables.read_current(spark, root, schema=schema)
+    return day_tables.read(spark, root, schema)
 
 
 def load_days(spark: SparkSession, lake_rows: DataFrame, root: str, days: Iterable) -> str:
-    """Replace only the chosen ingestion-day partitions of the raw table.
-
-    ``lake_rows`` are typed committed lake rows from every ``dt`` folder
-    (late files hold older days). Dynamic partition overwrite rewrites the
-    chosen days that received rows, leaving all other days untouched; a chosen
-    day that received none is emptied with a static partition overwrite of no
-    rows. The chosen days' rows are kept in memory between counting them (one
-    row per day reaches the driver) and writing them, so the lake is parsed
-    once. A rerun with the same days gives the same table.
+    """Replace only the chosen ingestion-day partitions of the raw table, all at once.
+
+    ``lake_rows`` are typed committed lake rows from every ``dt`` folder (late
+    files hold older days). The chosen days are written to new folders; readers see
+    them together when the new manifest is published, and a chosen day without
+    rows leaves the table. A rerun with the same days gives the same table.
     """
-    day_list = [d if isinstance(d, date) else date.fromisoformat(str(d)) for d in days]
-    path = tables.current_version(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no raw table under {root}")
-    rows = lake_rows.where(F.col(RAW_PARTITION).isin(*[F.lit(d) for d in day_list])) \
-        .select(*SNAPSHOT_COLUMNS, RAW_PARTITION)
-    rows = rows.persist()
-    try:
-        loaded = {r[0] for r in rows.groupBy(RAW_PARTITION).count().collect()}
-        if loaded:
-            (clustered(rows).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(RAW_PARTITION).parquet(path))
-    finally:
-        rows.unpersist()
-    empty = [d for d in day_list if d not in loaded]
-    if empty:
-        _clear_partitions(spark, path, empty)
-    return path
-
-
-def _clear_partitions(spark: SparkSession, path: str, days: list) -> None:
-    """Empty the given day partitions of the raw table at ``path``."""
-    name = f"tarmac_raw_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_TABLE.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({RAW_PARTITION}) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nothing = spark.createDataFrame([], SNAPSHOT)
-        view = f"{name}_none"
-        nothing.createOrReplaceTempView(view)
-        for d in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({RAW_PARTITION} = DATE'{d.isoformat()}') "
-                      f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM {view}")
-        spark.catalog.dropTempView(view)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    chosen = [d if isinstance(d, date) else date.fromisoformat(str(d)) for d in days]
+    rows = lake_rows.where(F.col(RAW_PARTITION).isin(*[F.lit(d) for d in chosen])).select(*SNAPSHOT_COLUMNS, RAW_PARTITION)
+    return day_tables.replace_days(spark, clustered(rows), root, RAW_PARTITION, chosen)
 
 
 _SQL_LINE = "CASE WHEN json_valid(line) THEN line END"

@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, target = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(target) if entry.isDirectory()]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job created itself (never one passed in by a caller)."""
     fs, target = _file_system(spark, path)

@@ -7,7 +7,7 @@ import pytest
 
 from helpers import bag
 from tarmac.operators import lake_ops
-from tarmac.sources import lake, tables
+from tarmac.sources import day_tables, lake, tables
 
 LINE = {"flight_number": "QX 1", "status": "arrived", "airline_name": "Qair", "origin_name": "Qton",
         "scheduled_arrival_utc": "2026-03-01T10:05:00+00:00", "revised_arrival_utc": None,
@@ -77,6 +77,27 @@ def test_incremental_load_replaces_only_chosen_days(spark, scratch):
     assert got == [("2026-03-01", "arrived"), ("2026-03-01", "arrived")]
 
 
+def test_readers_see_the_table_before_or_after_a_load(spark, scratch):
+    day = lambda d, status: ("lake/dt=2026-03-05/p.json", with_(ingested_at=f"2026-03-0{d}T01:00:00+00:00", status=status))
+    root = f"{scratch}/raw"
+    lake.write_raw(spark, lake.load_lake_lines(lines(spark, [day(1, "a"), day(2, "a"), day(3, "a"), ("lake/dt=2026-03-05/p.json", with_(ingested_at=None, status="a"))])), root)
+    before, listed = lake.read_raw(spark, root), day_tables.manifest(spark, root)
+    lake.load_days(spark, lake.load_lake_lines(lines(spark, [day(1, "b"), day(4, "b")])), root, ["2026-03-01", "2026-03-02", "2026-03-04"])
+    held = lambda df: sorted((str(r.ingested_date), r.status) for r in df.collect())
+    assert held(before) == [("2026-03-01", "a"), ("2026-03-02", "a"), ("2026-03-03", "a"), ("None", "a")]
+    assert held(lake.read_raw(spark, root)) == [("2026-03-01", "b"), ("2026-03-03", "a"), ("2026-03-04", "b"), ("None", "a")]
+    now = day_tables.manifest(spark, root)
+    assert {d for d in now if now[d] == listed.get(d)} == {"ingested_date=2026-03-03", "ingested_date=__HIVE_DEFAULT_PARTITION__"}
+    # A bad line fails the load after some days may have been written; the table stays as it was.
+    with pytest.raises(Exception):
+        lake.load_days(spark, lake.load_lake_lines(lines(spark, [day(3, "c"), ("lake/dt=2026-03-05/p.json", "[]")])), root, ["2026-03-03"])
+    assert day_tables.manifest(spark, root) == now
+    lake.load_days(spark, lake.load_lake_lines(lines(spark, [])), root, ["2026-03-01", "2026-03-03", "2026-03-04"])
+    assert held(lake.read_raw(spark, root)) == [("None", "a")]
+    lake.write_raw(spark, lake.load_lake_lines(lines(spark, [])), root)
+    assert lake.read_raw(spark, root).count() == 0
+
+
 def test_compaction_keeps_every_line_in_its_folder(spark, scratch):
     items = [(f"lake/dt=2026-03-0{d}/part-{k}.json", with_(flight_number=f"QX {d}{k}")) for d in (1, 2) for k in range(5)]
     items += [("lake/dt=2026-03-01/part-0.json", with_(flight_number="QX 10"))]
