@@ -6,10 +6,12 @@ begins exactly the windows that hold it in front, ROLLUP over the four columns o
 window adds up the counts of all shorter phrases, of single words and of the whole
 language at once.
 
-A phrase is no commoner than its rarest word or pair of words. Those that occur too
-rarely are found first, and windows are padded from there on, which changes no count
-that matters. They are told apart by bitmaps of fixed size: where these fill up, more
-windows are counted than needed, and results stay the same.
+A phrase is no commoner than any part of it. Words that occur too rarely are found
+first, then pairs of the common words, then longer phrases of common pairs, and
+windows are padded from the first rare phrase on, which changes no count that
+matters. These rounds count 32-bit hashes in tables of fixed size and keep the common
+ones in bitmaps of fixed size: where hashes meet or bitmaps fill up, more windows are
+counted than needed, and results stay the same.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -30,16 +32,21 @@ from tarmac.llm.tokens import text_slices
 
 LONGEST = 4
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
-SEPARATORS = ".,;:!?\n\x0b\x0c\r"
-_PLAIN = str.maketrans({**{chr(c): chr(c + 32) for c in range(65, 91)}, **dict.fromkeys(SEPARATORS, "\n"), "\t": " "})
-_CUT = re.compile(f"[{SEPARATORS}]")
+SEPARATORS = b".,;:!?\n\x0b\x0c\r"
+END = b"\xff"  # stands for a separator; no UTF-8 text holds this byte
+_PLAIN = bytes.maketrans(SEPARATORS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(SEPARATORS) + b" abcdefghijklmnopqrstuvwxyz")
+_CUT = re.compile(b"[" + SEPARATORS + b"]")
 LONG_TEXT = 1_000_000
 WORD_BITS, PAIR_BITS = 1 << 24, 1 << 26  # 2 and 8 MB, whatever the size of the corpus
 BITMAP = 32_768  # bits in one of Spark's bitmaps
 BATCH_WORDS = 2_000_000
+LOW = 20  # bits of a hash that tell places in a table apart; the other 12 number the tables
+MOST = 4095  # counts stop here
 
+Hashes = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def _parts(text: str) -> Iterator[str]:
+
+def _parts(text: bytes) -> Iterator[bytes]:
     """A text in parts of bounded size, cut where no phrase can span."""
     start = 0
     while len(text) - start > LONG_TEXT and (cut := _CUT.search(text, start + LONG_TEXT)):
@@ -48,34 +55,49 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _tokens(text: str) -> list[str]:
-    """Lower-case words, a line break after each piece, and empty texts between repeated spaces."""
-    return f"{text}\n".translate(_PLAIN).replace("\n", " \n ").split(" ")
+def _tokens(text: bytes) -> list[bytes]:
+    """Lower-case words, and ``END`` after each piece."""
+    return (text.translate(_PLAIN) + END).replace(END, b" \xff ").split()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for rows in text_slices(batch, "text"):
-            for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist(), strict=True):
+            for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").cast(pa.binary()).to_pylist(), strict=True):
                 if text:
                     yield from ((lang, part) for part in _parts(text))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(lang: str, word: bytes) -> int:
+    return zlib.crc32(word, zlib.crc32(f"{lang} ".encode()))
+
+
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Hashes:
     """Words of each language with their counts, combined as far as memory allows."""
     counts: dict[str, Counter] = defaultdict(Counter)
 
-    def rows() -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            del found[""], found["\n"]
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()), "word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+    def found() -> Hashes:
+        for lang, words in counts.items():
+            del words[END]
+            yield np.array([_place(lang, w) for w in words], np.uint32), np.array(list(words.values()), np.int64)
         counts.clear()
 
     for lang, text in _texts(batches):
         counts[lang].update(_tokens(text))
         if sum(map(len, counts.values())) > 500_000:
-            yield from rows()
-    yield from rows()
+            yield from found()
+    yield from found()
+
+
+def _tables(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counts of distinct hashes by the table that they belong to, four bytes for each."""
+    hashes, at = np.unique(hashes, return_inverse=True)
+    n = np.minimum(np.bincount(at, n, len(hashes)), MOST).astype(np.uint32)
+    entries = hashes & np.uint32((1 << LOW) - 1) | n << np.uint32(LOW)
+    table, first = np.unique(hashes >> np.uint32(LOW), return_index=True)
+    offsets = pa.py_buffer((4 * np.append(first, len(hashes))).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(table), [None, offsets, pa.py_buffer(entries)])
+    return pa.RecordBatch.from_arrays([pa.array(table.astype(np.int32)), packed], names=["table", "counts"])
 
 
 def _bitmap(places: DataFrame, size: int) -> bytes:
@@ -87,110 +109,182 @@ def _bitmap(places: DataFrame, size: int) -> bytes:
     return bytes(found)
 
 
-def common_words(docs: DataFrame, least: int) -> bytes:
-    """A bitmap with a bit for every word that occurs ``least`` times in a language; others may share it."""
-    words = docs.mapInArrow(_count_words, "lang string, word string, n long")
-    often = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return _bitmap(often.select((F.crc32(F.concat_ws(" ", "lang", "word").cast("binary")) % WORD_BITS).alias("place")), WORD_BITS)
+def common(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Hashes], least: int, size: int) -> bytes:
+    """A bitmap of ``size`` bits with one for each hash that is counted ``least`` times; others may share it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, n in hashes(batches):
+            if len(found):
+                yield _tables(found, n)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, current = np.zeros(1 << LOW, np.uint32), None
+
+        def often() -> pa.RecordBatch:
+            places = np.flatnonzero(sums >= min(least, MOST)) + ((current or 0) << LOW)
+            return pa.RecordBatch.from_arrays([pa.array(places % size)], names=["place"])
+
+        for batch in batches:
+            for table, counts in zip(batch.column("table").to_pylist(), batch.column("counts"), strict=True):
+                if table != current:
+                    if current is not None:
+                        yield often()
+                    sums[:], current = 0, table
+                entries = np.frombuffer(counts.as_buffer(), np.uint32)
+                at = entries & np.uint32((1 << LOW) - 1)
+                sums[at] = np.minimum(sums[at] + (entries >> np.uint32(LOW)), MOST)
+        if current is not None:
+            yield often()
+
+    tables = rows.mapInArrow(count, "table int, counts binary").repartition("table").sortWithinPartitions("table")
+    return _bitmap(tables.mapInArrow(add, "place long"), size)
+
+
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint32(8 * len(bits))
+    return bits[place >> np.uint32(3)] >> (place & np.uint32(7)).astype(np.uint8) & 1 == 1
 
 
 class _Codes(dict):
     """Numbers of a language's words: 2 and up for common ones, 1 for others, 0 between pieces."""
 
-    def __init__(self, lang: str, common: bytes):
-        super().__init__({"": -1, "\n": 0})
-        self.lang, self.common, self.words, self.hashes = lang, common, [None, None], [0, 0]
+    def __init__(self, lang: str, bits: bytes):
+        super().__init__({END: 0})
+        self.lang, self.bits, self.words = lang, bits, [None, None]
 
-    def __missing__(self, word: str) -> int:
-        name = f"{self.lang} {word}".encode()
-        place = zlib.crc32(name) % (8 * len(self.common))
+    def __missing__(self, word: bytes) -> int:
+        place = _place(self.lang, word) % (8 * len(self.bits))
         code = 1
-        if self.common[place >> 3] >> (place & 7) & 1:
+        if self.bits[place >> 3] >> (place & 7) & 1:
             code = len(self.words)
             self.words.append(word)
-            self.hashes.append(int.from_bytes(blake2b(name, digest_size=8).digest()))
         self[word] = code
         return code
 
-    def pairs(self, numbers: np.ndarray) -> np.ndarray:
-        """A hash of every number and the next one."""
-        hashes = np.array(self.hashes, np.uint64)[numbers]
-        mixed = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]
-        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
+CODED = "lang string, words array<string>, hashes binary, size long, numbers binary"
 
-def _numbered(batches: Iterator[pa.RecordBatch], common: bytes) -> Iterator[tuple[_Codes, np.ndarray]]:
-    """The word numbers of many texts of one language at a time, ending in padding."""
-    numbers: dict[str, list[np.ndarray]] = defaultdict(list)
-    codes: dict[str, _Codes] = {}
 
-    def languages() -> Iterator[tuple[_Codes, np.ndarray]]:
-        for lang, found in numbers.items():
-            joined = np.concatenate([*found, np.zeros(LONGEST, np.int32)])
-            yield codes[lang], joined[joined >= 0]
-        numbers.clear()
-        codes.clear()
+def number_words(docs: DataFrame, bits: bytes) -> DataFrame:
+    """Many texts of one language in each row: the common words, a hash for each, and the texts as word numbers, compressed."""
 
-    waiting = 0
-    for lang, text in _texts(batches):
-        own = codes.get(lang) or codes.setdefault(lang, _Codes(lang, common))
-        tokens = _tokens(text)
-        numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int32, len(tokens)))
-        waiting += len(tokens)
-        if waiting > BATCH_WORDS:
-            yield from languages()
-            waiting = 0
-    yield from languages()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[str, list[np.ndarray]] = defaultdict(list)
+        codes: dict[str, _Codes] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, found in numbers.items():
+                words, joined = codes[lang].words, np.concatenate(found)
+                hashes = b"".join(blake2b(f"{lang} ".encode() + (w or b""), digest_size=8).digest() for w in words)
+                column = pa.ListArray.from_arrays([0, len(words)], pa.array(words, pa.string()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]), column, pa.array([hashes]), pa.array([len(joined)]), pa.array([pa.compress(joined, "zstd", asbytes=True)])],
+                    names=["lang", "words", "hashes", "size", "numbers"])
+            numbers.clear()
+            codes.clear()
+
+        waiting = 0
+        for lang, text in _texts(batches):
+            own = codes.get(lang) or codes.setdefault(lang, _Codes(lang, bits))
+            tokens = _tokens(text)
+            numbers[lang].append(np.fromiter(map(own.__getitem__, tokens), np.int32, len(tokens)))
+            waiting += len(tokens)
+            if waiting > BATCH_WORDS:
+                yield from rows()
+                waiting = 0
+        yield from rows()
+
+    return docs.mapInArrow(run, CODED)
+
+
+class _Phrases:
+    """Hashes of the phrases that start at each word of one row of numbered texts."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        numbers = np.frombuffer(pa.decompress(row["numbers"].as_buffer(), 4 * row["size"].as_py(), "zstd"), np.int32)
+        self.numbers = np.append(numbers, np.zeros(LONGEST, np.int32))  # ends in padding
+        self.words = np.frombuffer(row["hashes"].as_buffer(), np.uint64)[self.numbers]
+        self.mixed = {1: self.words}
+        for k in range(2, LONGEST + 1):
+            mixed = self.mixed[k - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[k - 1 :]
+            self.mixed[k] = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+    def hashes(self, k: int) -> np.ndarray:
+        return (self.mixed[k] >> np.uint64(32)).astype(np.uint32)
+
+    def known(self) -> np.ndarray:
+        """Where two common words follow each other."""
+        return (self.numbers[:-1] > 1) & (self.numbers[1:] > 1)
+
+    def paired(self, pairs: np.ndarray) -> np.ndarray:
+        """Where a common pair starts."""
+        return self.known() & _has(pairs, self.hashes(2))
+
+
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Scalar], _Phrases]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield row, _Phrases(row)
+
+
+def _once(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return hashes, np.ones(len(hashes), np.int64)
 
 
-def common_pairs(docs: DataFrame, common: bytes, least: int) -> bytes:
+def common_pairs(coded: DataFrame, least: int) -> bytes:
     """A bitmap with a bit for every two neighbouring words that occur ``least`` times."""
+    return common(coded, lambda batches: (_once(p.hashes(2)[p.known()]) for _, p in _phrases(batches)), least, PAIR_BITS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, numbers in _numbered(batches, common):
-            both = (numbers[:-1] > 1) & (numbers[1:] > 1)
-            pairs, n = np.unique(codes.pairs(numbers)[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
 
-    often = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return _bitmap(often.select(F.pmod("pair", F.lit(PAIR_BITS)).alias("place")), PAIR_BITS)
+def common_longer(coded: DataFrame, pairs: bytes, least: int) -> bytes:
+    """A bitmap with a bit for every phrase of three or more words, all pairs common, that occurs ``least`` times."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Hashes:
+        bits = np.frombuffer(pairs, np.uint8)
+        for _, p in _phrases(batches):
+            paired = on = p.paired(bits)
+            for k in range(3, LONGEST + 1):
+                on = on[:-1] & paired[k - 2 :]
+                yield _once(p.hashes(k)[on])
 
+    return common(coded, hashes, least, PAIR_BITS)
 
-def _windows(numbers: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct windows over word numbers, 0 for padding, with their counts; those of rare words are one of padding alone."""
-    alone = np.bincount(numbers[:-LONGEST][~linked[: len(numbers) - LONGEST]])
+
+def _windows(p: _Phrases, pairs: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows over word numbers, 0 for padding, with their counts; those of rare words are padding alone."""
+    size = len(p.numbers) - LONGEST
+    columns, on = [p.numbers[:size].astype(np.int64)], p.paired(pairs)[:size]
+    alone = np.bincount(columns[0][~on])
     alone[:1] = 0  # ends of pieces start no window
     single = np.flatnonzero(alone)
-    at = np.flatnonzero(linked)  # the others have two words at least
-    columns, on = [numbers[at]], np.ones(len(at), bool)
-    for k in range(1, LONGEST):
-        on &= linked[np.minimum(at + k - 1, len(linked) - 1)]
-        columns.append(np.where(on, numbers[np.minimum(at + k, len(numbers) - 1)], 0))
-    order = np.lexsort(columns[::-1])
+    at = np.flatnonzero(on)  # the others have two words at least
+    columns = [columns[0][at], p.numbers[at + 1].astype(np.int64)]
+    on = np.ones(len(at), bool)
+    for k in range(3, LONGEST + 1):
+        on &= (p.numbers[at + k - 1] > 1) & _has(longer, p.hashes(k)[at])
+        columns.append(np.where(on, p.numbers[at + k - 1], 0))
+    order = np.lexsort((columns[2] << 32 | columns[3], columns[0] << 32 | columns[1]))
     table = np.stack([c[order] for c in columns])
     new = np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)) if len(order) else np.zeros(0, bool)
     starts = np.flatnonzero(new)
-    lone = np.zeros((LONGEST, len(single)), numbers.dtype)
+    lone = np.zeros((LONGEST, len(single)), np.int64)
     lone[0] = np.where(single > 1, single, 0)
     return np.append(table[:, starts], lone, axis=1), np.append(np.diff(np.append(starts, len(order))), alone[single])
 
 
-def count_windows(docs: DataFrame, common: bytes, pairs: bytes) -> DataFrame:
+def count_windows(coded: DataFrame, pairs: bytes, longer: bytes) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``n``: how often each longest window occurs, in part sums."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(pairs, np.uint8)
-        for codes, numbers in _numbered(batches, common):
-            place = codes.pairs(numbers) % np.uint64(8 * len(bits))
-            linked = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1) & (numbers[:-1] > 1) & (numbers[1:] > 1)
-            table, counts = _windows(numbers, linked)
-            words = pa.array(codes.words, pa.string())
+        for row, p in _phrases(batches):
+            table, counts = _windows(p, np.frombuffer(pairs, np.uint8), np.frombuffer(longer, np.uint8))
             for first in range(0, len(counts), 200_000):
                 part = slice(first, first + 200_000)
-                columns = [words.take(pa.array(c[part])) for c in table]
-                yield pa.RecordBatch.from_arrays([pa.array([codes.lang] * len(columns[0]), pa.string()), *columns, pa.array(counts[part])], names=["lang", *COLUMNS, "n"])
+                columns = [row["words"].values.take(pa.array(c[part])) for c in table]
+                yield pa.RecordBatch.from_arrays([pa.array([row["lang"].as_py()] * len(columns[0]), pa.string()), *columns, pa.array(counts[part])], names=["lang", *COLUMNS, "n"])
 
-    return docs.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in COLUMNS), "n long"]))
+    return coded.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in COLUMNS), "n long"]))
 
 
 def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -225,9 +319,9 @@ def collocations(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     phrases has no rows.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    common = common_words(docs, least)
-    windows = count_windows(docs, common, common_pairs(docs, common, least))
-    counts, totals = phrase_counts(windows, least)
+    coded = stored(number_words(docs, common(docs, _word_hashes, least, WORD_BITS)))
+    pairs = common_pairs(coded, least)
+    counts, totals = phrase_counts(count_windows(coded, pairs, common_longer(coded, pairs, least)), least)
     known = counts.select("lang", _joined(F.col("words")).alias("part"), "f")
     phrases = counts.where(F.size("words") > 1).withColumnRenamed("f", "a")
 
