@@ -118,25 +118,22 @@ def common(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Hashes]
                 yield _tables(found, n)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, current = np.zeros(1 << LOW, np.uint32), None
-
-        def often() -> pa.RecordBatch:
-            places = np.flatnonzero(sums >= min(least, MOST)) + ((current or 0) << LOW)
-            return pa.RecordBatch.from_arrays([pa.array(places % size)], names=["place"])
-
+        sums, current, enough = np.zeros(1 << LOW, np.uint32), None, min(least, MOST)
         for batch in batches:
+            found = [np.zeros(0, np.int64)]
             for table, counts in zip(batch.column("table").to_pylist(), batch.column("counts"), strict=True):
                 if table != current:
-                    if current is not None:
-                        yield often()
                     sums[:], current = 0, table
                 entries = np.frombuffer(counts.as_buffer(), np.uint32)
                 at = entries & np.uint32((1 << LOW) - 1)
-                sums[at] = np.minimum(sums[at] + (entries >> np.uint32(LOW)), MOST)
-        if current is not None:
-            yield often()
-
-    tables = rows.mapInArrow(count, "table int, counts binary").repartition("table").sortWithinPartitions("table")
+                before = sums[at]
+                sums[at] = after = np.minimum(before + (entries >> np.uint32(LOW)), MOST)
+                found.append(at[(before < enough) & (after >= enough)].astype(np.int64) + (table << LOW))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found) % size)], names=["place"])
+
+    # A given number of partitions, since small shuffles would otherwise be merged into one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables = rows.mapInArrow(count, "table int, counts binary").repartition(partitions, "table").sortWithinPartitions("table")
     return _bitmap(tables.mapInArrow(add, "place long"), size)
 
 
