@@ -2,6 +2,7 @@
 
 - ``refresh``: rebuild views, marts and checks from a raw snapshot table.
 - ``scheduled-refresh``: reload the raw table from the landed lake folder (or a lake-line table), then refresh.
+- ``refresh-new-files``: load only the lake files that no earlier run has loaded, and update the days they touch.
 - ``land``: run the landing stream from a Kafka topic (or a topic folder) into the lake.
 - ``publish``: publish stored poll responses as topic messages.
 
@@ -17,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tarmac.plans import publish as batch_publish
-from tarmac.plans import refresh
+from tarmac.plans import incremental, refresh
 from tarmac.session import ensure_utc
 from tarmac.sources import lake, polls, topic
 from tarmac.streaming import landing
@@ -31,12 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--raw", required=True, help="Parquet raw snapshot table")
     r.add_argument("--root", required=True, help="output folder of the marts")
     r.add_argument("--fail-on-checks", action="store_true")
-    s = sub.add_parser("scheduled-refresh", help="reload raw from the lake, then refresh")
-    source = s.add_mutually_exclusive_group(required=True)
-    source.add_argument("--lake", help="lake folder that the landing stream writes")
-    source.add_argument("--lake-lines", help="Parquet table of lake lines")
-    s.add_argument("--root", required=True)
-    s.add_argument("--fail-on-checks", action="store_true")
+    for name, text in (("scheduled-refresh", "reload raw from the lake, then refresh"),
+                       ("refresh-new-files", "load new lake files and update the days they touch")):
+        s = sub.add_parser(name, help=text)
+        source = s.add_mutually_exclusive_group(required=True)
+        source.add_argument("--lake", help="lake folder that the landing stream writes")
+        source.add_argument("--lake-lines", help="Parquet table of lake lines")
+        s.add_argument("--root", required=True)
+        s.add_argument("--fail-on-checks", action="store_true")
     land = sub.add_parser("land", help="land topic messages into the lake")
     land.add_argument("--servers", help="Kafka bootstrap servers")
     land.add_argument("--topic", default=topic.TOPIC)
@@ -57,18 +60,21 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = ensure_utc(spark or SparkSession.builder.appName(f"tarmac-{args.command}").getOrCreate())
-    if args.command in ("refresh", "scheduled-refresh"):
+    if args.command in ("refresh", "scheduled-refresh", "refresh-new-files"):
         try:
             if args.command == "refresh":
                 result = refresh.refresh(spark, spark.read.parquet(args.raw), args.root,
                                          raise_on_failure=args.fail_on_checks)
             else:
                 lines = lake.folder_lines(spark, args.lake) if args.lake else spark.read.parquet(args.lake_lines)
-                result = refresh.scheduled_refresh(spark, lines, args.root,
-                                                   raise_on_failure=args.fail_on_checks)
+                job = refresh.scheduled_refresh if args.command == "scheduled-refresh" else incremental.refresh_new_files
+                result = job(spark, lines, args.root, raise_on_failure=args.fail_on_checks)
         except refresh.ChecksFailed as exc:
             print(exc, file=sys.stderr)
             return 1
+        if result is None:
+            print("no new lake files")
+            return 0
         result.report.orderBy("check_id").show(truncate=False)
         return 0
     if args.command == "land":

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, polls_frame
+from tarmac import cli
 from tarmac.operators import codes
 from tarmac.plans import airports, incremental
 from tarmac.sources import tables
@@ -52,6 +53,16 @@ def test_each_run_loads_only_new_files(spark, scratch):
     assert trend(spark) == {(1, 2, 15.0), (2, 1, 8.0)}
 
 
+def test_command_line_loads_new_files_once(spark, scratch, capsys):
+    files(spark, [line("QX 1", 3, 5.0)]).write.parquet(f"{scratch}/lines")
+    call = ["refresh-new-files", "--lake-lines", f"{scratch}/lines", "--root", f"{scratch}/warehouse"]
+    assert cli.main(call, spark) == 0
+    assert trend(spark) == {(1, 1, 5.0)}
+    assert cli.main(call, spark) == 0
+    assert "no new lake files" in capsys.readouterr().out
+    assert incremental.read_raw(spark, f"{scratch}/warehouse").count() == 1
+
+
 def test_no_files_at_all(spark, scratch):
     assert incremental.refresh_new_files(spark, files(spark, ["x"]).limit(0), scratch) is None
     assert spark.table("delay_trend").count() == 0
