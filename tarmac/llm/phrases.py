@@ -12,6 +12,9 @@ windows are padded from the first rare phrase on, which changes no count that
 matters. These rounds count 32-bit hashes in tables of fixed size and keep the common
 ones in bitmaps of fixed size: where hashes meet or bitmaps fill up, more windows are
 counted than needed, and results stay the same.
+
+What tasks exchange is sorted and compressed first: hashes as the steps between them,
+windows as text in which neighbours begin alike.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +44,9 @@ LONG_TEXT = 1_000_000
 WORD_BITS, PAIR_BITS = 1 << 24, 1 << 26  # 2 and 8 MB, whatever the size of the corpus
 BITMAP = 32_768  # bits in one of Spark's bitmaps
 BATCH_WORDS = 2_000_000
-LOW = 20  # bits of a hash that tell places in a table apart; the other 12 number the tables
-MOST = 4095  # counts stop here
+BATCH_HASHES = 4_000_000
+LOW = 22  # bits of a hash that tell places in a table apart; the other 10 number the tables
+MOST = 1023  # counts of hashes stop here
 
 Hashes = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -89,15 +94,29 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Hashes:
     yield from found()
 
 
-def _tables(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Counts of distinct hashes by the table that they belong to, four bytes for each."""
-    hashes, at = np.unique(hashes, return_inverse=True)
-    n = np.minimum(np.bincount(at, n, len(hashes)), MOST).astype(np.uint32)
-    entries = hashes & np.uint32((1 << LOW) - 1) | n << np.uint32(LOW)
-    table, first = np.unique(hashes >> np.uint32(LOW), return_index=True)
-    offsets = pa.py_buffer((4 * np.append(first, len(hashes))).astype(np.int32))
-    packed = pa.Array.from_buffers(pa.binary(), len(table), [None, offsets, pa.py_buffer(entries)])
-    return pa.RecordBatch.from_arrays([pa.array(table.astype(np.int32)), packed], names=["table", "counts"])
+def _packed(numbers: np.ndarray) -> list[bytes]:
+    """32-bit numbers as four compressed strings of bytes, since high bytes vary less than low ones."""
+    return [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T]
+
+
+def _unpacked(packed: list[bytes], size: int) -> np.ndarray:
+    return np.stack([np.frombuffer(pa.decompress(part, size, "zstd"), np.uint8) for part in packed], axis=1).view("<u4").ravel()
+
+
+def _tables(counted: np.ndarray) -> pa.RecordBatch:
+    """Hashes with their counts in the low 16 bits, summed up and packed by the table that they belong to."""
+    counted.sort()
+    hashes = counted >> np.uint64(16)
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    n = np.minimum(np.add.reduceat(counted & np.uint64(0xFFFF), starts), MOST)
+    hashes = hashes[starts]
+    table, first = np.unique(hashes >> np.uint64(LOW), return_index=True)
+    place = hashes & np.uint64((1 << LOW) - 1)
+    steps = np.append(place[:1], place[1:] - place[:-1])
+    steps[first] = place[first]
+    packed = [_packed(part) for part in np.split(steps | n << np.uint64(LOW), first[1:])]
+    sizes = np.diff(np.append(first, len(hashes)))
+    return pa.RecordBatch.from_arrays([pa.array(table.astype(np.int32)), pa.array(sizes), pa.array(packed, pa.list_(pa.binary()))], names=["table", "size", "counts"])
 
 
 def _bitmap(places: DataFrame, size: int) -> bytes:
@@ -113,27 +132,33 @@ def common(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Hashes]
     """A bitmap of ``size`` bits with one for each hash that is counted ``least`` times; others may share it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for found, n in hashes(batches):
-            if len(found):
-                yield _tables(found, n)
+            waiting.append(found.astype(np.uint64) << np.uint64(16) | np.minimum(n, MOST).astype(np.uint64))
+            size += len(found)
+            if size > BATCH_HASHES:
+                yield _tables(np.concatenate(waiting))
+                waiting, size = [], 0
+        if size:
+            yield _tables(np.concatenate(waiting))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, current, enough = np.zeros(1 << LOW, np.uint32), None, min(least, MOST)
+        sums, current, enough = np.zeros(1 << LOW, np.uint16), None, min(least, MOST)
         for batch in batches:
             found = [np.zeros(0, np.int64)]
-            for table, counts in zip(batch.column("table").to_pylist(), batch.column("counts"), strict=True):
+            for table, entries, counts in zip(*(batch.column(c).to_pylist() for c in ("table", "size", "counts")), strict=True):
                 if table != current:
                     sums[:], current = 0, table
-                entries = np.frombuffer(counts.as_buffer(), np.uint32)
-                at = entries & np.uint32((1 << LOW) - 1)
+                steps = _unpacked(counts, entries)
+                at = np.cumsum(steps & np.uint32((1 << LOW) - 1), dtype=np.int64)
                 before = sums[at]
-                sums[at] = after = np.minimum(before + (entries >> np.uint32(LOW)), MOST)
-                found.append(at[(before < enough) & (after >= enough)].astype(np.int64) + (table << LOW))
+                sums[at] = after = np.minimum(before + (steps >> np.uint32(LOW)), MOST)
+                found.append(at[(before < enough) & (after >= enough)] + (table << LOW))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found) % size)], names=["place"])
 
     # A given number of partitions, since small shuffles would otherwise be merged into one task.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tables = rows.mapInArrow(count, "table int, counts binary").repartition(partitions, "table").sortWithinPartitions("table")
+    tables = rows.mapInArrow(count, "table int, size long, counts array<binary>").repartition(partitions, "table").sortWithinPartitions("table")
     return _bitmap(tables.mapInArrow(add, "place long"), size)
 
 
@@ -159,7 +184,7 @@ class _Codes(dict):
         return code
 
 
-CODED = "lang string, words array<string>, hashes binary, size long, numbers binary"
+CODED = "lang string, words array<string>, hashes binary, size long, numbers array<binary>"
 
 
 def number_words(docs: DataFrame, bits: bytes) -> DataFrame:
@@ -175,7 +200,7 @@ def number_words(docs: DataFrame, bits: bytes) -> DataFrame:
                 hashes = b"".join(blake2b(f"{lang} ".encode() + (w or b""), digest_size=8).digest() for w in words)
                 column = pa.ListArray.from_arrays([0, len(words)], pa.array(words, pa.string()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), column, pa.array([hashes]), pa.array([len(joined)]), pa.array([pa.compress(joined, "zstd", asbytes=True)])],
+                    [pa.array([lang]), column, pa.array([hashes]), pa.array([len(joined)]), pa.array([_packed(joined)], pa.list_(pa.binary()))],
                     names=["lang", "words", "hashes", "size", "numbers"])
             numbers.clear()
             codes.clear()
@@ -198,9 +223,10 @@ class _Phrases:
     """Hashes of the phrases that start at each word of one row of numbered texts."""
 
     def __init__(self, row: dict[str, pa.Scalar]):
-        numbers = np.frombuffer(pa.decompress(row["numbers"].as_buffer(), 4 * row["size"].as_py(), "zstd"), np.int32)
+        numbers = _unpacked(row["numbers"].as_py(), row["size"].as_py()).view(np.int32)
         self.numbers = np.append(numbers, np.zeros(LONGEST, np.int32))  # ends in padding
-        self.words = np.frombuffer(row["hashes"].as_buffer(), np.uint64)[self.numbers]
+        self.own = np.frombuffer(row["hashes"].as_buffer(), np.uint64)
+        self.words = self.own[self.numbers]
         self.mixed = {1: self.words}
         for k in range(2, LONGEST + 1):
             mixed = self.mixed[k - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[k - 1 :]
@@ -226,7 +252,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.S
 
 
 def _once(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes, np.ones(len(hashes), np.int64)
+    return hashes, np.ones(len(hashes), np.uint16)
 
 
 def common_pairs(coded: DataFrame, least: int) -> bytes:
@@ -271,22 +297,47 @@ def _windows(p: _Phrases, pairs: np.ndarray, longer: np.ndarray) -> tuple[np.nda
 
 
 def count_windows(coded: DataFrame, pairs: bytes, longer: bytes) -> DataFrame:
-    """``lang``, ``w1`` to ``w4`` and ``n``: how often each longest window occurs, in part sums."""
+    """``lang``, ``words`` (joined by spaces, without padding) and ``n``: how often each longest window occurs, in part sums."""
+    partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, p in _phrases(batches):
             table, counts = _windows(p, np.frombuffer(pairs, np.uint8), np.frombuffer(longer, np.uint8))
-            for first in range(0, len(counts), 200_000):
-                part = slice(first, first + 200_000)
-                columns = [row["words"].values.take(pa.array(c[part])) for c in table]
-                yield pa.RecordBatch.from_arrays([pa.array([row["lang"].as_py()] * len(columns[0]), pa.string()), *columns, pa.array(counts[part])], names=["lang", *COLUMNS, "n"])
+            mixed = np.zeros(len(counts), np.uint64)
+            for c in table:
+                mixed = (mixed ^ p.own[c]) * np.uint64(0xD6E8FEB86659FD93)
+                mixed ^= mixed >> np.uint64(32)
+            part = (mixed % np.uint64(partitions)).astype(np.int32)
+            order = np.argsort(part, kind="stable")  # windows stay sorted within a part
+            part, first = np.unique(part[order], return_index=True)
+            cuts = np.append(first, len(order))
+            words = [row["words"].values.take(pa.array(c[order])) for c in table]
+            words[0] = words[0].fill_null("")  # rows without any word would vanish
+            joined = pc.binary_join_element_wise(*words, " ", null_handling="skip")
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), joined), "\n").cast(pa.binary()).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["lang"].as_py()] * len(part), pa.string()), pa.array(part), pa.array(list(map(len, texts)), pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()), pa.array(np.diff(cuts)),
+                 pa.array([_packed(c) for c in np.split(counts[order], first[1:])][: len(part)], pa.list_(pa.binary()))],
+                names=["lang", "part", "chars", "windows", "size", "counts"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                text = pa.array([pa.decompress(row["windows"], row["chars"], "zstd", asbytes=True)], pa.string())
+                lang = pa.array([row["lang"]] * row["size"], pa.string())
+                counts = _unpacked(row["counts"], row["size"]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([lang, pc.split_pattern(text, "\n").values, pa.array(counts)], names=["lang", "words", "n"])
 
-    return coded.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in COLUMNS), "n long"]))
+    packed = coded.mapInArrow(count, "lang string, part int, chars long, windows binary, size long, counts array<binary>")
+    return packed.repartitionById(partitions, "part").mapInArrow(unpack, "lang string, words string, n long")
 
 
 def phrase_counts(windows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases with ``least`` occurrences (``lang``, ``words``, ``f``), and ``n``, all words of each ``lang``."""
-    windows = windows.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))  # far fewer rows for ROLLUP to repeat
+    windows = windows.groupBy("lang", "words").agg(F.sum("n").alias("n"))  # far fewer rows for ROLLUP to repeat
+    words = F.split(F.nullif("words", F.lit("")), " ")
+    windows = windows.select("lang", *[F.get(words, F.lit(k)).alias(c) for k, c in enumerate(COLUMNS)], "n")
     sums = windows.rollup("lang", *COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("gid"))
     # The grouping number has a bit for every column that was summed over, the last column lowest.
     length = sum((F.col("gid") < 2**k).cast("int") for k in range(LONGEST))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tarmac.llm import phrases, queries
@@ -58,3 +59,9 @@ def test_stored_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text").collect()]
     expected = plain(rows, 30, 80, 2000)
     assert expected and {tuple(r) for r in queries.frequent_phrases(spark, sf001).collect()} == expected
+
+
+def test_counted_hashes_are_small():
+    hashes = np.random.default_rng(1).integers(0, 1 << 32, 1_000_000).astype(np.uint64)
+    packed = phrases._tables(hashes << np.uint64(16) | np.uint64(1))
+    assert sum(len(part) for parts in packed.column("counts").to_pylist() for part in parts) < 2.2 * len(hashes)
