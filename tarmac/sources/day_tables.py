@@ -52,11 +52,17 @@ def replace_days(spark: SparkSession, rows: DataFrame, root: str, column: str, d
     return _add(spark, rows, root, column, {k: v for k, v in manifest(spark, root).items() if k not in gone})
 
 
-def read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The current version; it stays readable as it is while later ones are written."""
+def read(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The current version; it stays readable as it is while later ones are written.
+
+    Without a schema the files' own is taken, which needs at least one day.
+    """
     found = manifest(spark, root)
-    if not found:
+    if not found and schema is not None:
         return spark.createDataFrame([], schema)
     base = f"{root.rstrip('/')}/days"
     paths = [f"{base}/version={version}/{day}" for day, version in found.items()]
-    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+    reader = spark.read.option("basePath", base)
+    if schema is None:
+        return reader.parquet(*paths).drop("version")
+    return reader.schema(schema).parquet(*paths).select(*schema.names)

@@ -79,10 +79,14 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, fmt: str = "par
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read the current version of a published table."""
+    """Read the current version of a published table, also of one in daily folders."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
+    if exists(spark, f"{root.rstrip('/')}/days"):
+        from tarmac.sources import day_tables  # which imports this module
+
+        return day_tables.read(spark, root, schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
