@@ -7,7 +7,8 @@ same product of the two matrices of tokens by groups links all tokens that share
 group. Matrices are kept as compressed rows and multiplied row by row.
 
 Both tokenizers start anew at spaces and line breaks, so the matrices of a text fall apart into
-blocks, one for each word. Every distinct word is aligned once per worker.
+blocks, one for each word. Every distinct word is aligned once per worker, and every text
+once in all: its linked pairs of ids are stored, and scored when all texts have been counted.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from tarmac.session import run_dir
 MARK = "▁"  # stands for a space in the second tokenizer's vocabulary
 IDS = 1 << 24  # more than a vocabulary has; a pair of ids is one number
 TABLE_PAIRS = 4_000_000  # pairs that a worker keeps in memory at once
-COUNTS = ("n_a", "n_b", "n_groups", "n_shared", "n_links", "n_best", "count_sum")
+SIZES = ("n_a", "n_b", "n_groups", "n_shared", "n_links")
+SCORES = ("n_best", "count_sum")
 
 
 class Rows(NamedTuple):
@@ -144,8 +146,8 @@ def group_texts(x: Alignment) -> list[bytes]:
     return joined(sides, x.group_word, ";").cast(pa.binary()).to_pylist()
 
 
-class WordLinks(PieceMemory):
-    """The linked pairs of ids of every word, and a mark for words that the tokenizers read differently."""
+class WordAlignments(PieceMemory):
+    """The linked pairs of ids of every word, the text of its groups, and ``SIZES`` followed by a mark for words read differently."""
 
     after_space = True
 
@@ -154,17 +156,23 @@ class WordLinks(PieceMemory):
         self.aligner, self.glued = aligner, aligner.glued
 
     @staticmethod
-    def combine(values) -> tuple[bytes, bytes]:
-        pairs, marks = zip(*values, strict=True)
-        return b"".join(pairs), b"".join(marks)
+    def combine(values) -> tuple[bytes, bytes, bytes]:
+        pairs, groups, sizes = zip(*values, strict=True)
+        return b"".join(pairs), b";".join(groups), b"".join(sizes)
 
     def learn(self, keys: list[str]) -> None:
-        if keys:
-            x = self.aligner.align(keys)
-            row, column = x.overlap
-            data, cuts = (x.a[row] * IDS + x.b[column]).tobytes(), 8 * np.searchsorted(row, x.a_word)
-            marks = [b"" if ok else b"x" for ok in x.same]
-            self.known.update(zip(keys, zip((data[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)), marks, strict=True), strict=True))
+        if not keys:
+            return
+        x = self.aligner.align(keys)
+        row, column = x.overlap
+        cuts = np.searchsorted(row, x.a_word)
+        shared = np.diff(np.searchsorted(x.shared[0], x.a_word))
+        numbers = np.stack([np.diff(x.a_word), np.diff(x.b_word), np.diff(x.group_word), shared, np.diff(cuts), ~x.same], axis=1)
+        pairs, sizes = (x.a[row] * IDS + x.b[column]).tobytes(), numbers.astype(np.int64).tobytes()
+        size, cuts = 8 * numbers.shape[1], (8 * cuts).tolist()
+        own_pairs = (pairs[i:j] for i, j in zip(cuts, cuts[1:]))
+        own_sizes = (sizes[i : i + size] for i in range(0, len(sizes), size))
+        self.known.update(zip(keys, zip(own_pairs, group_texts(x), own_sizes, strict=True), strict=True))
 
 
 class PairTable:
@@ -203,67 +211,69 @@ class PairTable:
         return n[back], best[back]
 
 
-class WordScores(WordLinks):
-    """For every word the text of its groups, and ``COUNTS`` followed by a mark for words read differently."""
+@lru_cache(maxsize=1)  # a worker keeps its memory of words between tasks
+def _word_memory(first: str, second: str) -> WordAlignments:
+    return WordAlignments(Aligner(first, second))
 
-    def __init__(self, aligner: Aligner, table: PairTable):
-        super().__init__(aligner)
-        self.table = table
 
-    @staticmethod
-    def combine(values) -> tuple[bytes, bytes]:
-        groups, counts = zip(*values, strict=True)
-        return b";".join(groups), b"".join(counts)
+@lru_cache(maxsize=1)
+def _pair_table(folder: str) -> PairTable:
+    return PairTable(folder)
 
-    def learn(self, keys: list[str]) -> None:
-        if not keys:
-            return
-        x = self.aligner.align(keys)
-        row, column = x.overlap
-        n, best = self.table.look_up(x.a[row] * IDS + x.b[column])
-        cuts = np.searchsorted(row, x.a_word)
-        total = lambda values: np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[cuts])
-        shared = np.diff(np.searchsorted(x.shared[0], x.a_word))
-        numbers = [np.diff(x.a_word), np.diff(x.b_word), np.diff(x.group_word), shared, np.diff(cuts), total(best), total(n), ~x.same]
-        data = np.stack(numbers, axis=1).astype(np.int64).tobytes()
-        size = 8 * len(numbers)
-        self.known.update(zip(keys, zip(group_texts(x), (data[i : i + size] for i in range(0, len(data), size)), strict=True), strict=True))
 
+def _pack(pairs: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct pairs, all second ids before all first ones, in 16 bits if they fit, and how often each occurs."""
+    distinct, n = np.unique(pairs, return_counts=True)
+    halves = np.stack([distinct % IDS, distinct // IDS]).astype("<u4")
+    narrow = halves.astype("<u2") if halves.size and halves.max() < 1 << 16 else halves
+    return narrow.tobytes(), n.astype("<u4").tobytes()
 
-@lru_cache(maxsize=1)
-def _aligner(first: str, second: str) -> Aligner:
-    return Aligner(first, second)
 
+def _unpack(pairs: list[bytes], repeats: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of several texts one after another, how often each occurs, and where each text's pairs start."""
+    found = [np.zeros(0, np.int64)]
+    for data, n in zip(pairs, repeats, strict=True):
+        second, first = np.frombuffer(data, "<u2" if len(data) == len(n) else "<u4").reshape(2, -1).astype(np.int64)
+        found.append(first * IDS + second)
+    starts = np.append(0, np.cumsum([len(x) for x in found[1:]])).astype(np.int64)
+    return np.concatenate(found), np.frombuffer(b"".join(repeats), "<u4").astype(np.int64), starts
 
-@lru_cache(maxsize=1)  # a worker keeps its memory of words between tasks
-def _word_memory(first: str, second: str, folder: str | None = None) -> WordLinks:
-    aligner = _aligner(first, second)
-    return WordScores(aligner, PairTable(folder)) if folder else WordLinks(aligner)
 
-
-def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """``pair`` (first id * 2**24 + second id), ``n``, the number of documents that hold it linked, and whether that is the ``best`` of its first id."""
+def align_texts(docs: DataFrame, first: str, second: str) -> DataFrame:
+    """``doc_id``, ``SIZES`` and ``groups_sha256`` of every text, with its linked ``pairs`` of ids and their ``repeats``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _word_memory(first, second)
-        found, waiting = [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            for part in text_slices(batch, "text", 2_000_000):
+                sizes, hashes = np.zeros((part.num_rows, len(SIZES)), np.int64), [""] * part.num_rows
+                packed = [(b"", b"")] * part.num_rows
+                for i, value in enumerate(memory.values([t or "" for t in part.column("text").to_pylist()])):
+                    if value:
+                        total = np.frombuffer(value[2], np.int64).reshape(-1, len(SIZES) + 1).sum(axis=0)
+                        if not total[-1]:
+                            sizes[i], hashes[i] = total[:-1], hashlib.sha256(value[1]).hexdigest()
+                            packed[i] = _pack(np.frombuffer(value[0], np.int64))
+                pairs, repeats = (pa.array(x, pa.binary()) for x in zip(*packed, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *map(pa.array, sizes.T.copy()), pa.array(hashes, pa.string()), pairs, repeats],
+                    names=["doc_id", *SIZES, "groups_sha256", "pairs", "repeats"],
+                )
+
+    schema = ", ".join(["doc_id long", *(f"{c} long" for c in SIZES), "groups_sha256 string, pairs binary, repeats binary"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
-        def rows() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
+def linked_pairs(aligned: DataFrame) -> DataFrame:
+    """``pair`` (first id * 2**24 + second id), ``n``, the number of documents that hold it linked, and whether that is the ``best`` of its first id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 2_000_000):
-                for value in memory.values([t or "" for t in part.column("text").to_pylist()]):
-                    if value and not value[1]:
-                        found.append(np.unique(np.frombuffer(value[0], np.int64)))
-                        waiting += len(found[-1])
-                    if waiting > 4_000_000:
-                        yield rows()
-                        found, waiting = [np.zeros(0, np.int64)], 0
-        yield rows()
-
-    pairs = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            for part in text_slices(batch, "pairs", 16_000_000):
+                found, *_ = _unpack(part.column("pairs").to_pylist(), part.column("repeats").to_pylist())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(found, return_counts=True))], names=["pair", "n"])
+
+    pairs = aligned.select("pairs", "repeats").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     # A first id has no more rows here than the second vocabulary has ids.
     highest = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / IDS)))
     return pairs.withColumn("best", F.col("n") == highest)
@@ -282,21 +292,22 @@ def align_documents(docs: DataFrame, first: str, second: str) -> DataFrame:
     the two read as different bytes, has no tokens: zeros and an empty text.
     Repeated rows count each.
     """
-    folder = run_dir(docs.sparkSession, "linked-pairs")
-    linked_pairs(docs, first, second).repartitionByRange("pair").sortWithinPartitions("pair").write.parquet(folder)
+    spark = docs.sparkSession
+    texts, folder = run_dir(spark, "aligned-texts"), run_dir(spark, "linked-pairs")
+    align_texts(docs, first, second).write.parquet(texts)
+    aligned = spark.read.parquet(texts)
+    linked_pairs(aligned).repartitionByRange("pair").sortWithinPartitions("pair").write.parquet(folder)
     folder = folder if ":" in folder else f"file://{os.path.abspath(folder)}"
+    kept = ["doc_id", *SIZES, "groups_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _word_memory(first, second, folder)
+        table = _pair_table(folder)
         for batch in batches:
-            for part in text_slices(batch, "text", 2_000_000):
-                counts, hashes = np.zeros((part.num_rows, len(COUNTS)), np.int64), [""] * part.num_rows
-                for i, value in enumerate(memory.values([t or "" for t in part.column("text").to_pylist()])):
-                    if value:
-                        total = np.frombuffer(value[1], np.int64).reshape(-1, len(COUNTS) + 1).sum(axis=0)
-                        if not total[-1]:
-                            counts[i], hashes[i] = total[:-1], hashlib.sha256(value[0]).hexdigest()
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, counts.T.copy()), pa.array(hashes, pa.string())], names=["doc_id", *COUNTS, "groups_sha256"])
-
-    schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), "groups_sha256 string"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+            for part in text_slices(batch, "pairs", 4_000_000):
+                pairs, repeats, starts = _unpack(part.column("pairs").to_pylist(), part.column("repeats").to_pylist())
+                n, best = table.look_up(pairs)
+                scores = [np.diff(np.append(0, np.cumsum(x * repeats))[starts]) for x in (best, n)]
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), *map(pa.array, scores)], names=[*kept, *SCORES])
+
+    schema = ", ".join(["doc_id long", *(f"{c} long" for c in SIZES), "groups_sha256 string", *(f"{c} long" for c in SCORES)])
+    return aligned.mapInArrow(run, schema)

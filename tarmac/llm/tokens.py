@@ -12,7 +12,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,8 @@ class PieceMemory:
         self.learn_regular(list(new.difference(old)))
 
     def learn_regular(self, keys: list[str]) -> None:
-        whole = [k for k in keys if k and (k[0] == " " or _REGULAR.fullmatch(k))]
+        bare = map(str.strip, keys, repeat(SPACE))  # a key without white space at its ends needs no closer look
+        whole = [k for k, b in zip(keys, bare, strict=True) if k and (b == k or k[0] == " " or _REGULAR.fullmatch(k))]
         if len(whole) < len(keys):
             self.known.update(dict.fromkeys(set(keys).difference(whole)))
         self.learn(whole)
@@ -122,12 +124,12 @@ class PieceMemory:
             keys[0] = " " + keys[0] if keys[0] else ""
         return keys
 
-    def joined(self, text: str):
-        """The combined values of a text's pieces."""
+    def joined(self, text: str, quick: list[str]):
+        """The combined values of a text's pieces; ``quick`` are its keys if it has single spaces and line breaks only."""
         if len(text) > LONG_TEXT:
             return self.combine(list(self._long(text)))
         try:
-            return self.combine(map(self.known.__getitem__, self._quick(text)))
+            return self.combine(map(self.known.__getitem__, quick))
         except (TypeError, KeyError):  # other white space than single spaces and line breaks, or forgotten since
             keys = list(self._pieces(text))
             self.remember(set(keys))
@@ -145,8 +147,9 @@ class PieceMemory:
 
     def values(self, texts: list[str]) -> list:
         """The combined values of every text; an empty one has none."""
-        self.remember({k for t in texts if 0 < len(t) <= LONG_TEXT for k in self._quick(t)})
-        return [self.joined(t) if t else b"" for t in texts]
+        quick = [self._quick(t) if 0 < len(t) <= LONG_TEXT else [] for t in texts]
+        self.remember(set().union(*quick))
+        return [self.joined(t, keys) if t else b"" for t, keys in zip(texts, quick, strict=True)]
 
 
 class Encoder(PieceMemory):
@@ -173,38 +176,39 @@ class Encoder(PieceMemory):
 
     def learn(self, keys: list[str]) -> None:
         """Encode words of letters by the vocabulary's merges alone, with signs after them apart, and others in full."""
-        signed = []
         if self.space is not None:
-            signed = [(k, b) for k in keys if k[-1] in SIGNS and _is_word(b := k.rstrip(SIGNS))]
-            bodies = {b for _, b in signed}.difference(self.known)
-            bodies.update(filter(_is_word, keys))
-            self._learn_letters(list(bodies))
-            tails = {" " + k[len(b) :] for k, b in signed}
-            self._learn_whole(list(tails.difference(self.known)))
-            self.known.update([(k, self.known[b] + self.known[" " + k[len(b) :]]) for k, b in signed])
+            bodies = map(str.rstrip, keys, repeat(SIGNS))
+            words = [(k, b) for k, b in zip(keys, bodies, strict=True) if b.isalpha() and b.isascii() or _is_word(b)]
+            self._learn_letters(list({b for _, b in words}.difference(self.known)))
+            signed = [(k, b, " " + k[len(b) :]) for k, b in words if len(b) < len(k)]
+            self._learn_whole(list({tail for _, _, tail in signed}.difference(self.known)))
+            self.known.update([(k, self.known[b] + self.known[tail]) for k, b, tail in signed])
         self._learn_whole([k for k in keys if k not in self.known])
 
     def _learn_letters(self, keys: list[str]) -> None:
-        joined = "\n".join(k.lstrip(" ") for k in keys)
-        forms = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split()
-        merge, ids, ends = self.tokenizer.model.tokenize, [], []
-        for key, form in zip(keys, forms, strict=True):
-            if not form.isascii():
-                form = form.encode().decode("latin-1").translate(BYTE_CHARS)
-            ids += [t.id for t in merge(form if key[0] == " " else self.space + form)]
-            ends.append(len(ids) * self.dtype.itemsize)
-        self._keep(keys, ids, ends)
+        merge, token_id = self.tokenizer.model.tokenize, attrgetter("id")
+        for start in range(0, len(keys), 10_000):
+            some = keys[start : start + 10_000]
+            joined = "\n".join(some).replace(" ", "")
+            if self.tokenizer.normalizer:
+                joined = self.tokenizer.normalizer.normalize_str(joined)
+            if not joined.isascii():
+                joined = "\n".join(f if f.isascii() else f.encode().decode("latin-1").translate(BYTE_CHARS) for f in joined.split())
+            forms = [f if k[0] == " " else self.space + f for k, f in zip(some, joined.split(), strict=True)]
+            tokens = list(map(merge, forms))
+            ids = np.fromiter(map(token_id, chain.from_iterable(tokens)), self.dtype)
+            self._keep(some, ids, np.cumsum(list(map(len, tokens))))
 
     def _learn_whole(self, keys: list[str]) -> None:
         ids, ends = [], []
         for encoding in self.tokenizer.encode_batch_fast(list(map(piece_text, keys)), add_special_tokens=False):
             ids += encoding.ids
-            ends.append(len(ids) * self.dtype.itemsize)
-        self._keep(keys, ids, ends)
+            ends.append(len(ids))
+        self._keep(keys, np.array(ids, self.dtype), np.array(ends, np.int64))
 
-    def _keep(self, keys: list[str], ids: list[int], ends: list[int]) -> None:
-        data = np.array(ids, self.dtype).tobytes()
-        self.known.update(zip(keys, (data[a:b] for a, b in zip([0, *ends], ends))))
+    def _keep(self, keys: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
+        self.known.update(zip(keys, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as bytes of ``dtype``."""
@@ -218,8 +222,9 @@ def encoder(path: str) -> Encoder:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, chars: int = 4_000_000):
-    """Consecutive row slices of about ``chars`` characters in a text column, NULL counting as none."""
-    sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    """Consecutive row slices of about ``chars`` characters in a text column, or bytes in a binary one, NULL counting as none."""
+    length = pc.binary_length if pa.types.is_binary(batch.column(column).type) else pc.utf8_length
+    sizes = np.cumsum(pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         limit = (sizes[start - 1] if start else 0) + chars

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.functions import col, udf
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -86,3 +87,16 @@ def test_very_long_text_and_empty_table(spark):
     long, short = sorted(aligned(docs).collect())
     assert long.n_links > 3900 * short.n_links and long.n_groups > 3900 * short.n_groups
     assert aligned(docs.limit(0)).count() == 0
+
+
+def test_every_text_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @udf("string")
+    def text(i):
+        read.add(1)
+        return f"text of number {i}"
+
+    docs = spark.range(50).select(col("id").alias("doc_id"), text("id").alias("text"))
+    assert aligned(docs).count() == 50
+    assert read.value == 50
