@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         lengths, ids = [], []
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
-                for rows in text_slices(batch, "text"):
+                for rows in text_slices(batch, "text", 400_000):  # words just split are still in the processor's cache
                     texts = [t or "" for t in rows.column("text").to_pylist()]
                     for data in enc.encode(texts):
                         out.write(data + end)
