@@ -120,7 +120,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, open_
 
         number = 0
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 100_000):  # words just split are still in the processor's cache
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, data in zip(part.column("doc_id").to_pylist(), enc.encode(texts), strict=True):
                     ids = np.append(np.frombuffer(data, enc.dtype), np.array(end_id, enc.dtype))

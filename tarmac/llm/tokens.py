@@ -8,6 +8,7 @@ white space before it, and every distinct piece is encoded once per worker.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 #: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_WORD_BYTES = "".join(chr(b if b in b" \n" else BYTE_CHARS.get(b, b)) for b in range(256))  # the same between words that stay apart
 #: The tokenizers' white space; Python's own classes count four control characters more.
 SPACE = " \t\n\x0b\x0c\r\x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -173,6 +175,10 @@ class Encoder(PieceMemory):
         probe, plain = split(" ab"), split("ab")
         whole = len(probe) == len(plain) == 1 and plain[0][0] == "ab" and probe[0][0].endswith("ab")
         self.space = probe[0][0][:-2] if whole and split("é")[0][0] == "Ã©" else None
+        self.lines_join = self.space == "" and [w for w, _ in split("ab\ncd")] == ["ab", "cd"]  # a line break is like a space
+
+    def _quick(self, text: str) -> list[str]:
+        return super()._quick(text.replace("\n", " ") if self.lines_join else text)
 
     def learn(self, keys: list[str]) -> None:
         """Encode words of letters by the vocabulary's merges alone, with signs after them apart, and others in full."""
@@ -193,8 +199,10 @@ class Encoder(PieceMemory):
             if self.tokenizer.normalizer:
                 joined = self.tokenizer.normalizer.normalize_str(joined)
             if not joined.isascii():
-                joined = "\n".join(f if f.isascii() else f.encode().decode("latin-1").translate(BYTE_CHARS) for f in joined.split())
-            forms = [f if k[0] == " " else self.space + f for k, f in zip(some, joined.split(), strict=True)]
+                joined = codecs.charmap_decode(joined.encode(), "strict", _WORD_BYTES)[0]
+            forms = joined.split()
+            if self.space:
+                forms = [f if k[0] == " " else self.space + f for k, f in zip(some, forms, strict=True)]
             tokens = list(map(merge, forms))
             ids = np.fromiter(map(token_id, chain.from_iterable(tokens)), self.dtype)
             self._keep(some, ids, np.cumsum(list(map(len, tokens))))
@@ -208,7 +216,7 @@ class Encoder(PieceMemory):
 
     def _keep(self, keys: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         data, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
-        self.known.update(zip(keys, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        self.known.update(zip(keys, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as bytes of ``dtype``."""
