@@ -11,7 +11,10 @@ SHINGLE = 5
 
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of the words of a text in lower case, split at ASCII white space."""
-    words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    spaced = F.lower(text)
+    for other in "\t\n\x0b\x0c\r":  # a single space is split at without a regular expression
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    words = F.filter(F.split(spaced, " "), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.graph import stored
@@ -126,18 +126,23 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(content)], names=["band", "content"])
 
     bands = _hashed(docs).mapInArrow(sign, "band long, content long")
-    mixed = bands.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("band")
-    candidates = stored(bands.join(mixed, "band").select("content").distinct())
+    candidates = stored(_differing(bands, "content", "band").select("content").distinct())
     texts = docs.select(F.explode(_lines(F.col("text"))).alias("text")).withColumn("content", F.xxhash64(word_hashes(F.col("text"))))
     texts = texts.join(candidates, "content", "left_semi").groupBy("content").agg(F.min("text").alias("text"))
     links = link_counts(stored(texts.select(F.col("content").alias("doc_id"), "text")))
     return links.where("n_links > 0").select(F.col("doc_id").alias("content"), F.col("class_id").alias("group"))
 
 
+def _differing(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Rows whose key has several values in a column, with ``lowest``, the smallest of them; a join would make ``rows`` twice."""
+    same = Window.partitionBy(key)
+    ends = {"lowest": F.min(column).over(same), "highest": F.max(column).over(same)}
+    return rows.withColumns(ends).where("lowest <> highest").drop("highest")
+
+
 def _shared(found: DataFrame) -> DataFrame:
     """Passages whose content several documents have, with ``class_id``, the smallest id among them."""
-    owners = found.groupBy("content").agg(F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last"))
-    return found.join(owners.where("class_id <> last").drop("last"), "content")
+    return _differing(found, "doc_id", "content").withColumnRenamed("lowest", "class_id")
 
 
 def _joined(doc_id: int, found: np.ndarray) -> Iterator[tuple[int, int, int]]:
